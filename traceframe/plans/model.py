@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traceframe import config
-from traceframe.operators import messages, turns
-from traceframe.sources import tables, transcripts
+from traceframe.operators import lifecycle, messages, turns
+from traceframe.sources import hook_events, tables, transcripts
 
 
 class TranscriptModel:
@@ -74,3 +74,37 @@ class TranscriptModel:
     @cached_property
     def main_parsed(self) -> DataFrame:
         return self.parsed.filter(F.col("agent_id").isNull())
+
+
+class EventModel:
+    """Hook events of one store: parsed, typed, flagged, lifecycle."""
+
+    def __init__(self, events: DataFrame, namespace: str = config.DEFAULT_NAMESPACE,
+                 chunk_seconds: int = config.EVENT_CHUNK_SECONDS):
+        self.raw = events
+        self.namespace = namespace
+        self.chunk_seconds = chunk_seconds
+
+    @classmethod
+    def load(cls, spark: SparkSession, root: str, **kw) -> "EventModel":
+        return cls(tables.hook_events(spark, root), **kw)
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return hook_events.parse(self.raw)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return hook_events.typed(self.parsed)
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        return lifecycle.with_flags(self.events, self.namespace)
+
+    @cached_property
+    def lifecycle(self) -> DataFrame:
+        return lifecycle.turn_lifecycle(self.flagged, self.chunk_seconds)
+
+    @cached_property
+    def turned(self) -> DataFrame:
+        return lifecycle.event_turns(self.flagged, self.chunk_seconds)
