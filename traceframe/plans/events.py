@@ -16,7 +16,7 @@ from traceframe.sources import hook_events as H
 from traceframe.sources import tables
 
 
-def hook_event_typed(spark: SparkSession, root: str) -> DataFrame:
+def hook_event_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Usable hook events, one per event id, with the typed columns."""
     return EventModel.load(spark, root).events.select(*H.TYPED_COLUMNS)
 

@@ -191,8 +191,8 @@ def turns_legacy(spark: SparkSession, root: str) -> DataFrame:
     return turn_ops.legacy_turns(m.parsed, m.chunk_lines)
 
 
-def transcript_lines_indexed(spark: SparkSession, root: str) -> DataFrame:
-    """The indexed line table (published columns), computed without writing."""
+def transcript_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Whole ingest: repeats dropped, usable lines numbered per file and parsed, with a validity flag."""
     m = TranscriptModel.load(spark, root)
     return m.parsed.select("session_id", "agent_id", "file_path", "line_no", "raw", "valid", "msg_type", "ts")
 
