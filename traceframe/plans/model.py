@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from traceframe import config
 from traceframe.operators import lifecycle, messages, turns
+from traceframe.plans.stage import materialize
 from traceframe.sources import hook_events, tables, transcripts
 
 
@@ -37,7 +38,7 @@ class TranscriptModel:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return transcripts.parse_lines(self.indexed)
+        return materialize(transcripts.parse_lines(self.indexed))
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -45,7 +46,7 @@ class TranscriptModel:
 
     @cached_property
     def bounded(self) -> DataFrame:
-        return turns.turn_boundaries(self.classified, self.chunk_lines)
+        return materialize(turns.turn_boundaries(self.classified, self.chunk_lines))
 
     @cached_property
     def generations(self) -> DataFrame:
@@ -89,6 +90,13 @@ class EventModel:
     def load(cls, spark: SparkSession, root: str, **kw) -> "EventModel":
         return cls(tables.hook_events(spark, root), **kw)
 
+    @classmethod
+    def from_events(cls, typed: DataFrame, **kw) -> "EventModel":
+        """Model over events that are already distinct and typed (see ``hook_events.typed``)."""
+        m = cls(typed, **kw)
+        m.__dict__["events"] = typed
+        return m
+
     @cached_property
     def parsed(self) -> DataFrame:
         return hook_events.parse(self.raw)
@@ -99,11 +107,11 @@ class EventModel:
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return lifecycle.with_flags(self.events, self.namespace)
+        return materialize(lifecycle.with_flags(self.events, self.namespace))
 
     @cached_property
     def lifecycle(self) -> DataFrame:
-        return lifecycle.turn_lifecycle(self.flagged, self.chunk_seconds)
+        return materialize(lifecycle.turn_lifecycle(self.flagged, self.chunk_seconds))
 
     @cached_property
     def turned(self) -> DataFrame:

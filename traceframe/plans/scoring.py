@@ -33,6 +33,12 @@ def score_writes(spark: SparkSession, root: str) -> DataFrame:
     return S.score_writes(inv, S.resolve_targets(inv, m.flagged, m.lifecycle, m.chunk_seconds))
 
 
+def current_scores_of(invocations: DataFrame, m: EventModel) -> DataFrame:
+    """Current scores of the feedback runs ``invocations`` resolved against the events of ``m``."""
+    writes = S.score_writes(invocations, S.resolve_targets(invocations, m.flagged, m.lifecycle, m.chunk_seconds))
+    return S.current_scores(writes)
+
+
 def score_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current value of each score: the last write per (name, target) wins."""
     cur = S.current_scores(score_writes(spark, root))

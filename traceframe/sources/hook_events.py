@@ -29,9 +29,13 @@ def dedupe(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def parse(events: DataFrame) -> DataFrame:
-    """Distinct events with ``v`` (VARIANT), ``reject_reason`` (NULL when usable) and typed fields."""
-    d = dedupe(events).withColumn("v", J.parse_json_strict("payload"))
+def parse(events: DataFrame, distinct: bool = True) -> DataFrame:
+    """Distinct events with ``v`` (VARIANT), ``reject_reason`` (NULL when usable) and typed fields.
+
+    ``distinct=False`` skips the de-duplication, for input that is already
+    distinct (a stream de-duplicates with its own state).
+    """
+    d = (dedupe(events) if distinct else events).withColumn("v", J.parse_json_strict("payload"))
     v = F.col("v")
     is_obj = J.is_json_object_text(F.col("payload"), v)
     name = J.string_at(v, "$.hook_event_name")
