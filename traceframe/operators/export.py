@@ -249,7 +249,7 @@ def truncate_json_strings(json_text: str | Column, n: int = config.MAX_TEXT_CHAR
             if t is None:
                 return None
             try:
-                return json.dumps(_cut_strings(json.loads(t), n), ensure_ascii=False)
+                return json.dumps(_cut_strings(json.loads(t), n), ensure_ascii=False, separators=(",", ":"))
             except ValueError:
                 return t
         return texts.map(one)

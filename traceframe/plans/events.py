@@ -160,3 +160,75 @@ def traced_sessions(spark: SparkSession, root: str, default_mode: str | None = N
     fallback = F.lit(default_mode is not None and default_mode.strip().lower() == "all")
     j = sessions.join(policy, "cwd", "left")
     return j.select("session_id", "cwd", F.coalesce("traced", fallback).alias("traced"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what some
+# of the jobs above return; the test suite compares the jobs with it.
+
+# Usable hook events: one per event id, payload a JSON object with a non-empty
+# string event name and a session id (session_id, else sessionId).
+VALID_EVENTS_SQL = """
+WITH d AS (SELECT DISTINCT event_id, received_at, payload FROM hook_events),
+o AS (SELECT * FROM d WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+e AS (
+  SELECT event_id, received_at, payload,
+    CASE WHEN json_type(payload, '$.hook_event_name') = 'VARCHAR'
+         THEN json_extract_string(payload, '$.hook_event_name') END AS hook_event_name,
+    coalesce(
+      nullif(CASE WHEN json_type(payload, '$.session_id') = 'VARCHAR'
+                  THEN json_extract_string(payload, '$.session_id') END, ''),
+      nullif(CASE WHEN json_type(payload, '$.sessionId') = 'VARCHAR'
+                  THEN json_extract_string(payload, '$.sessionId') END, '')) AS session_id
+  FROM o)
+SELECT * FROM e WHERE coalesce(hook_event_name, '') <> '' AND session_id IS NOT NULL
+"""
+
+HOOK_EVENT_COUNTS_SQL = f"""
+WITH v AS ({VALID_EVENTS_SQL})
+SELECT hook_event_name, count(*) AS n_events, count(DISTINCT session_id) AS n_sessions
+FROM v GROUP BY hook_event_name
+"""
+
+MAIN_AGENT_EVENTS_SQL = f"""
+WITH v AS ({VALID_EVENTS_SQL}),
+a AS (SELECT *,
+        coalesce(nullif(json_extract_string(payload, '$.agent_id'), ''),
+                 nullif(json_extract_string(payload, '$.agent_type'), '')) IS NOT NULL AS sub
+      FROM v)
+SELECT event_id, session_id, hook_event_name FROM a
+WHERE NOT (hook_event_name IN ('UserPromptSubmit', 'PostToolUse') AND sub)
+"""
+
+VALID_STOPS_SQL = f"""
+WITH v AS ({VALID_EVENTS_SQL})
+SELECT event_id, session_id, received_at,
+       json_extract_string(payload, '$.transcript_path') AS transcript_path,
+       json_extract_string(payload, '$.last_assistant_message') AS last_assistant_message
+FROM v
+WHERE hook_event_name = 'Stop'
+  AND coalesce(TRY_CAST(json_extract(payload, '$.stop_hook_active') AS BOOLEAN), false) = false
+  AND coalesce(json_extract_string(payload, '$.transcript_path'), '') <> ''
+"""
+
+PATH_BASENAME_SQL = f"""
+WITH v AS ({VALID_EVENTS_SQL}),
+p AS (SELECT json_extract_string(payload, '$.transcript_path') AS path FROM v
+      UNION SELECT json_extract_string(payload, '$.agent_transcript_path') FROM v)
+SELECT path, regexp_replace(path, '^.*/', '') AS name FROM p WHERE path IS NOT NULL
+"""
+
+# Tracing decision per project: an override of true/false wins, else the
+# owner's default 'all' means traced.  White space is Unicode White_Space.
+_UWS = ("[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+        "\\x{202F}\\x{205F}\\x{3000}]")
+INGESTION_POLICY_SQL = f"""
+WITH s AS (
+  SELECT cwd,
+    lower(regexp_replace(trace_override, '^{_UWS}+|{_UWS}+$', '', 'g')) AS o,
+    lower(regexp_replace(user_default, '^{_UWS}+|{_UWS}+$', '', 'g')) AS d
+  FROM project_settings)
+SELECT cwd,
+  CASE WHEN o IN ('true', 'false') THEN o = 'true' ELSE coalesce(d = 'all', false) END AS traced,
+  CASE WHEN o IN ('true', 'false') THEN 'override' ELSE 'default' END AS rule
+FROM s
+"""

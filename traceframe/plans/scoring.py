@@ -91,3 +91,29 @@ def session_feedback(spark: SparkSession, root: str) -> DataFrame:
                     F.col("sv").isNotNull().alias("scored"),
                     F.coalesce("nt", F.lit(0)).cast("bigint").alias("n_turn_scores"),
                     F.coalesce("tn", F.lit(0)).cast("bigint").alias("turn_net"))
+
+
+# Reference SQL (DuckDB) for parse_feedback_args: trim Unicode white space,
+# first token up/down in any case, the trimmed rest is the comment.
+_UWS = ("[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
+        "\\x{202F}\\x{205F}\\x{3000}]")
+_NOT_UWS = "[^" + _UWS[1:]
+PARSE_FEEDBACK_ARGS_SQL = f"""
+WITH s AS (
+  SELECT invocation_id, regexp_replace(coalesce(args, ''), '^{_UWS}+|{_UWS}+$', '', 'g') AS s
+  FROM feedback_invocations),
+t AS (
+  SELECT invocation_id, s,
+    regexp_extract(s, '^({_NOT_UWS}+)', 1) AS tok,
+    regexp_replace(regexp_extract(s, '(?s)^{_NOT_UWS}+{_UWS}+(.*)$', 1), '^{_UWS}+|{_UWS}+$', '', 'g') AS rest
+  FROM s),
+e AS (
+  SELECT *, CASE WHEN s = '' THEN 'missing direction'
+                 WHEN lower(tok) NOT IN ('up', 'down') THEN 'unknown direction ''' || tok || '''' END AS error
+  FROM t)
+SELECT invocation_id,
+  CASE WHEN error IS NULL THEN lower(tok) END AS direction,
+  CASE WHEN error IS NULL THEN nullif(rest, '') END AS comment,
+  error
+FROM e
+"""
