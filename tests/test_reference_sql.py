@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from conftest import norm
-from traceframe.plans import events, scoring
+from traceframe.plans import events, scoring, transcripts
 
 CASES = [
     ("hook_event_counts", events.hook_event_counts, events.HOOK_EVENT_COUNTS_SQL),
@@ -13,6 +13,12 @@ CASES = [
     ("path_basename", events.path_basename, events.PATH_BASENAME_SQL),
     ("ingestion_policy", events.ingestion_policy, events.INGESTION_POLICY_SQL),
     ("parse_feedback_args", scoring.parse_feedback_args, scoring.PARSE_FEEDBACK_ARGS_SQL),
+    ("transcript_ingest", transcripts.transcript_ingest, transcripts.TRANSCRIPT_INGEST_SQL),
+    ("message_classification", transcripts.message_classification, transcripts.MESSAGE_CLASSIFICATION_SQL),
+    ("turn_boundaries", transcripts.turn_boundaries, transcripts.TURN_BOUNDARIES_SQL),
+    ("generations", transcripts.generations, transcripts.GENERATIONS_SQL),
+    ("turns", transcripts.turns, transcripts.TURNS_SQL),
+    ("tool_calls", transcripts.tool_calls, transcripts.TOOL_CALLS_SQL),
 ]
 TABLES = ("transcript_lines", "hook_events", "feedback_invocations", "project_settings", "state_entries")
 

@@ -199,3 +199,228 @@ def transcript_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def read_lines_table(spark: SparkSession, root: str) -> DataFrame:
     return tables.transcript_lines(spark, root)
+
+
+# Reference SQL (DuckDB, input tables as views under their names) stating
+# what the transcript jobs return, written independently of the Spark plans;
+# the test suite compares the jobs with it.
+
+# Numbered lines: blank rows dropped, the longest text per (file, position)
+# kept, line_no the rank by position, validity = the text is one JSON object.
+TRANSCRIPT_INGEST_SQL = f"""
+WITH nb AS (
+  SELECT * FROM transcript_lines WHERE NOT regexp_full_match(raw, '{config.WS}*')),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY file_path, byte_pos ORDER BY length(raw) DESC, raw DESC, session_id DESC) AS k
+  FROM nb),
+n AS (
+  SELECT session_id, file_path, byte_pos, raw,
+         row_number() OVER (PARTITION BY file_path ORDER BY byte_pos) - 1 AS line_no
+  FROM best WHERE k = 1),
+j AS (
+  SELECT *, CASE WHEN json_valid(raw) THEN raw END AS j0 FROM n),
+p AS (
+  SELECT *, coalesce(json_type(j0) = 'OBJECT', false) AS valid FROM j)
+SELECT session_id,
+  nullif(regexp_extract(file_path, '(?:^|/)agent-([^/]*)\\.jsonl$', 1), '') AS agent_id,
+  file_path, line_no, raw, valid,
+  CASE WHEN json_type(j, '$.type') = 'VARCHAR' THEN json_extract_string(j, '$.type') END AS msg_type,
+  try_cast(try_cast(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) AS TIMESTAMP) AS ts
+FROM (SELECT *, CASE WHEN valid THEN j0 END AS j FROM p)
+"""
+
+# Valid lines with their message kind.
+_CLASSIFIED_SQL = f"""
+WITH i AS ({TRANSCRIPT_INGEST_SQL}),
+v AS (SELECT * FROM i WHERE valid),
+c AS (
+  SELECT *, json_type(raw, '$.message.content') AS ck FROM v)
+SELECT *,
+  CASE WHEN msg_type = 'assistant' THEN 'assistant'
+       WHEN msg_type = 'user' THEN
+         CASE WHEN ck = 'VARCHAR' THEN 'human'
+              WHEN ck = 'ARRAY' THEN
+                CASE WHEN list_contains(json_extract_string(raw, '$.message.content[*].type'), 'tool_result')
+                     THEN 'tool_result' ELSE 'human' END
+              ELSE 'other' END
+       ELSE 'other' END AS kind
+FROM c
+"""
+
+MESSAGE_CLASSIFICATION_SQL = f"""
+SELECT file_path, line_no, session_id, kind FROM ({_CLASSIFIED_SQL})
+"""
+
+# Turn openers (first human line, missing/null promptId, or a promptId that
+# differs from the previous human line's) and the running turn key.
+_BOUNDED_SQL = f"""
+WITH c AS ({_CLASSIFIED_SQL}),
+h AS (
+  SELECT file_path, line_no,
+    CASE WHEN json_type(raw, '$.promptId') IN ('NULL') OR json_type(raw, '$.promptId') IS NULL THEN NULL
+         ELSE json_extract(raw, '$.promptId')::VARCHAR END AS pid,
+    row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS hn
+  FROM c WHERE kind = 'human'),
+hp AS (
+  SELECT *, lag(pid) OVER (PARTITION BY file_path ORDER BY line_no) AS ppid FROM h),
+o AS (
+  SELECT file_path, line_no, (hn = 1 OR pid IS NULL OR ppid IS NULL OR pid <> ppid) AS is_opener FROM hp)
+SELECT c.*, coalesce(o.is_opener, false) AS is_opener,
+  max(CASE WHEN o.is_opener THEN c.line_no END) OVER (PARTITION BY c.file_path ORDER BY c.line_no
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS turn_key
+FROM c LEFT JOIN o ON c.file_path = o.file_path AND c.line_no = o.line_no
+"""
+
+TURN_BOUNDARIES_SQL = f"""
+SELECT file_path, line_no, session_id, kind, turn_key, is_opener FROM ({_BOUNDED_SQL})
+"""
+
+# Content blocks of assistant chunks in (line, block) order per response, with
+# the position of each block after runs of adjacent text blocks are merged.
+_GENERATION_BLOCKS_SQL = f"""
+WITH b AS ({_BOUNDED_SQL}),
+a AS (
+  SELECT session_id, agent_id, file_path, turn_key, line_no, ts, raw,
+    json_extract_string(raw, '$.message.id') AS msg_id, ck
+  FROM b WHERE kind = 'assistant' AND turn_key IS NOT NULL),
+blk AS (
+  SELECT a.*, unnest(json_extract(raw, '$.message.content[*]')) AS blk,
+         generate_subscripts(json_extract(raw, '$.message.content[*]'), 1) - 1 AS bpos
+  FROM a WHERE ck = 'ARRAY'
+  UNION ALL
+  SELECT a.*, NULL::JSON AS blk, 0 AS bpos FROM a WHERE ck = 'VARCHAR'),
+t AS (
+  SELECT *, CASE WHEN blk IS NOT NULL AND json_type(blk, '$.type') = 'VARCHAR'
+                 THEN json_extract_string(blk, '$.type') END AS btype FROM blk),
+o AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY file_path, turn_key, msg_id ORDER BY line_no, bpos) AS k,
+    coalesce(lag(btype) OVER (PARTITION BY file_path, turn_key, msg_id ORDER BY line_no, bpos) = 'text', false) AS prev_text
+  FROM t),
+m AS (
+  SELECT *, sum(CASE WHEN btype = 'text' AND prev_text THEN 0 ELSE 1 END)
+      OVER (PARTITION BY file_path, turn_key, msg_id ORDER BY line_no, bpos ROWS UNBOUNDED PRECEDING) - 1 AS mpos
+  FROM o)
+SELECT * FROM m
+"""
+
+_MERGED_BLOCKS_SQL = f"""
+SELECT file_path, turn_key, msg_id, mpos, min(btype) AS btype,
+  string_agg(coalesce(json_extract_string(blk, '$.text'), ''), '' ORDER BY line_no, bpos) AS text,
+  min(CASE WHEN btype = 'tool_use' THEN json_extract_string(blk, '$.id') END) AS tool_id,
+  min(CASE WHEN btype = 'tool_use' THEN json_extract_string(blk, '$.name') END) AS tool_name,
+  min(CASE WHEN btype = 'tool_use' THEN json_extract(blk, '$.input')::VARCHAR END) AS input
+FROM ({_GENERATION_BLOCKS_SQL}) GROUP BY file_path, turn_key, msg_id, mpos
+"""
+
+# One row per model response of a turn (with its file).
+_GENERATIONS_BY_FILE_SQL = f"""
+WITH b AS ({_BOUNDED_SQL}),
+a AS (
+  SELECT session_id, agent_id, file_path, turn_key, line_no, ts, raw,
+    json_extract_string(raw, '$.message.id') AS msg_id
+  FROM b WHERE kind = 'assistant' AND turn_key IS NOT NULL),
+g AS (
+  SELECT file_path, turn_key, msg_id, min(session_id) AS session_id, min(agent_id) AS agent_id,
+    min(line_no) AS first_line,
+    arg_min_null(json_extract_string(raw, '$.message.model'), line_no) AS model_raw,
+    arg_max_null(TRY_CAST(json_extract_string(raw, '$.message.usage.input_tokens') AS BIGINT), line_no) AS input_tokens,
+    arg_max_null(TRY_CAST(json_extract_string(raw, '$.message.usage.output_tokens') AS BIGINT), line_no) AS output_tokens,
+    arg_max_null(json_extract_string(raw, '$.message.stop_reason'), line_no) AS stop_reason,
+    arg_min_null(ts, line_no) AS start_ts, arg_max_null(ts, line_no) AS end_ts
+  FROM a GROUP BY file_path, turn_key, msg_id),
+c AS ({_GENERATION_BLOCKS_SQL}),
+tx AS (
+  SELECT file_path, turn_key, msg_id,
+    string_agg(text, chr(10) ORDER BY mpos) FILTER (WHERE btype = 'text') AS text,
+    count(*) FILTER (WHERE btype = 'tool_use') AS n_tool_uses
+  FROM ({_MERGED_BLOCKS_SQL}) GROUP BY file_path, turn_key, msg_id),
+th AS (
+  SELECT file_path, turn_key, msg_id,
+    nullif(string_agg(coalesce(json_extract_string(blk, '$.thinking'), ''), chr(10) ORDER BY line_no, bpos)
+           FILTER (WHERE btype = 'thinking'), '') AS thinking
+  FROM c GROUP BY file_path, turn_key, msg_id)
+SELECT g.session_id, g.agent_id, g.turn_key,
+  CAST(row_number() OVER (PARTITION BY g.file_path, g.turn_key ORDER BY g.first_line) AS INTEGER) AS call_index,
+  CAST(count(*) OVER (PARTITION BY g.file_path, g.turn_key) AS INTEGER) AS call_total,
+  g.msg_id, regexp_replace(g.model_raw, '-[0-9]{{8}}$', '') AS model,
+  coalesce(tx.text, '') AS text, th.thinking, g.input_tokens, g.output_tokens, g.stop_reason,
+  g.start_ts, g.end_ts, CAST(coalesce(tx.n_tool_uses, 0) AS INTEGER) AS n_tool_uses, g.file_path
+FROM g LEFT JOIN tx ON g.file_path = tx.file_path AND g.turn_key = tx.turn_key AND g.msg_id IS NOT DISTINCT FROM tx.msg_id
+LEFT JOIN th ON g.file_path = th.file_path AND g.turn_key = th.turn_key AND g.msg_id IS NOT DISTINCT FROM th.msg_id
+"""
+
+# One row per model response of a turn.
+GENERATIONS_SQL = f"""
+SELECT * EXCLUDE (file_path) FROM ({_GENERATIONS_BY_FILE_SQL})
+"""
+
+# Text cut to 50 000 code points with the marker naming the cut count.
+_MARK = "chr(10) || chr(10) || '[...truncated, ' || (length({x}) - 50000)::VARCHAR || ' more chars]'"
+
+def _cut(x: str) -> str:
+    return f"CASE WHEN length({x}) > 50000 THEN substring({x}, 1, 50000) || {_MARK.format(x=x)} ELSE {x} END"
+
+# One row per answered turn.
+TURNS_SQL = f"""
+WITH b AS ({_BOUNDED_SQL}),
+op AS (
+  SELECT session_id, agent_id, file_path, line_no AS turn_key, ts AS user_ts,
+    CASE WHEN ck = 'VARCHAR' THEN {_cut("json_extract_string(raw, '$.message.content')")}
+         WHEN ck = 'ARRAY' THEN json_extract(raw, '$.message.content')::VARCHAR END AS user_text
+  FROM b WHERE is_opener),
+lo AS (SELECT file_path, max(line_no) AS last_opener FROM b WHERE is_opener GROUP BY file_path),
+ch AS (
+  SELECT file_path, turn_key,
+    bool_or(coalesce(json_extract_string(raw, '$.message.stop_reason') = 'end_turn', false)) AS any_end,
+    bool_or(json_exists(raw, '$.message.stop_reason')) AS any_key
+  FROM b WHERE kind = 'assistant' AND turn_key IS NOT NULL GROUP BY file_path, turn_key),
+g AS ({_GENERATIONS_BY_FILE_SQL}),
+pg AS (
+  SELECT file_path AS f2, turn_key AS t2, max(call_index) AS n_calls, arg_max(text, call_index) AS final_raw
+  FROM g GROUP BY file_path, turn_key),
+j AS (
+  SELECT op.*, ch.any_end, ch.any_key, lo.last_opener FROM op
+  JOIN ch ON op.file_path = ch.file_path AND op.turn_key = ch.turn_key
+  JOIN lo ON op.file_path = lo.file_path)
+SELECT j.session_id, j.agent_id, j.turn_key,
+  CAST(row_number() OVER (PARTITION BY j.file_path ORDER BY j.turn_key) AS INTEGER) AS turn_number,
+  j.user_text, j.user_ts, CAST(pg.n_calls AS INTEGER) AS n_calls, {_cut("pg.final_raw")} AS final_text,
+  (j.any_end OR (j.turn_key <> j.last_opener AND NOT j.any_key)) AS is_complete
+FROM j JOIN pg ON j.file_path = pg.f2 AND j.turn_key = pg.t2
+"""
+
+# Tool uses with the first result of their id in the same turn.
+TOOL_CALLS_SQL = f"""
+WITH c AS ({_GENERATION_BLOCKS_SQL}),
+mb AS ({_MERGED_BLOCKS_SQL}),
+g AS ({_GENERATIONS_BY_FILE_SQL}),
+uses AS (
+  SELECT mb.file_path, mb.turn_key, mb.msg_id, mb.mpos AS pos, mb.tool_id, mb.tool_name, mb.input
+  FROM mb WHERE btype = 'tool_use'),
+b AS ({_BOUNDED_SQL}),
+rl AS (
+  SELECT file_path, turn_key, line_no, ts, raw,
+    unnest(json_extract(raw, '$.message.content[*]')) AS blk,
+    generate_subscripts(json_extract(raw, '$.message.content[*]'), 1) AS bpos
+  FROM b WHERE kind = 'tool_result' AND turn_key IS NOT NULL),
+r AS (
+  SELECT *, json_extract_string(blk, '$.tool_use_id') AS rid,
+    CASE WHEN json_type(blk, '$.content') = 'VARCHAR' THEN json_extract_string(blk, '$.content')
+         WHEN json_type(blk, '$.content') = 'ARRAY' THEN
+           coalesce(array_to_string(list_transform(
+             list_filter(json_extract(blk, '$.content[*]'), lambda x: json_extract_string(x, '$.type') = 'text'),
+             lambda x: coalesce(json_extract_string(x, '$.text'), '')), ' '), '') END AS output,
+    TRY_CAST(json_extract_string(raw, '$.toolUseResult.durationMs') AS BIGINT) AS duration_ms,
+    json_extract_string(raw, '$.toolUseResult.agentId') AS result_agent_id,
+    row_number() OVER (PARTITION BY file_path, turn_key, json_extract_string(blk, '$.tool_use_id')
+                       ORDER BY line_no, bpos) AS k
+  FROM rl WHERE json_extract_string(blk, '$.type') = 'tool_result'),
+fr AS (SELECT * FROM r WHERE k = 1 AND rid IS NOT NULL)
+SELECT g.session_id, g.agent_id, g.turn_key, g.call_index, CAST(u.pos AS INTEGER) AS pos,
+  u.tool_id AS tool_use_id, u.tool_name AS name, u.input, fr.output, fr.ts AS result_ts,
+  fr.duration_ms, fr.result_agent_id
+FROM uses u
+JOIN g ON u.file_path = g.file_path AND u.turn_key = g.turn_key AND u.msg_id IS NOT DISTINCT FROM g.msg_id
+LEFT JOIN fr ON u.file_path = fr.file_path AND u.turn_key = fr.turn_key AND u.tool_id = fr.rid
+"""
