@@ -13,6 +13,12 @@ CASES = [
     ("path_basename", events.path_basename, events.PATH_BASENAME_SQL),
     ("ingestion_policy", events.ingestion_policy, events.INGESTION_POLICY_SQL),
     ("parse_feedback_args", scoring.parse_feedback_args, scoring.PARSE_FEEDBACK_ARGS_SQL),
+    ("feedback_commands", events.feedback_commands, events.FEEDBACK_COMMANDS_SQL),
+    ("turn_lifecycle", events.turn_lifecycle, events.TURN_LIFECYCLE_SQL),
+    ("last_substantive", events.last_substantive, events.LAST_SUBSTANTIVE_SQL),
+    ("active_by_cwd", events.active_by_cwd, events.ACTIVE_BY_CWD_SQL),
+    ("tool_durations", events.tool_durations, events.TOOL_DURATIONS_SQL),
+    ("session_state", events.session_state, events.SESSION_STATE_SQL),
     ("transcript_ingest", transcripts.transcript_ingest, transcripts.TRANSCRIPT_INGEST_SQL),
     ("message_classification", transcripts.message_classification, transcripts.MESSAGE_CLASSIFICATION_SQL),
     ("turn_boundaries", transcripts.turn_boundaries, transcripts.TURN_BOUNDARIES_SQL),

@@ -232,3 +232,146 @@ SELECT cwd,
   CASE WHEN o IN ('true', 'false') THEN 'override' ELSE 'default' END AS rule
 FROM s
 """
+
+_WS = config.WS
+# Typed fields and lifecycle flags of usable events.
+_FLAGGED_SQL = f"""
+WITH v AS ({VALID_EVENTS_SQL}),
+t AS (
+  SELECT event_id, received_at, session_id, hook_event_name,
+    json_extract_string(payload, '$.cwd') AS cwd,
+    json_extract_string(payload, '$.prompt') AS prompt,
+    json_extract_string(payload, '$.tool_use_id') AS tool_use_id,
+    json_extract_string(payload, '$.tool_name') AS tool_name,
+    json_extract_string(payload, '$.transcript_path') AS transcript_path,
+    json_extract_string(payload, '$.agent_transcript_path') AS agent_transcript_path,
+    json_extract_string(payload, '$.agent_id') AS agent_id,
+    json_extract_string(payload, '$.agent_type') AS agent_type,
+    json_extract_string(payload, '$.trigger') AS trigger,
+    json_extract_string(payload, '$.compact_summary') AS compact_summary,
+    CASE WHEN json_type(payload, '$.tool_response.agentId') = 'VARCHAR'
+         THEN json_extract_string(payload, '$.tool_response.agentId') END AS response_agent_id,
+    coalesce(TRY_CAST(json_extract(payload, '$.stop_hook_active') AS BOOLEAN), false) AS stop_active,
+    coalesce(nullif(json_extract_string(payload, '$.agent_id'), ''),
+             nullif(json_extract_string(payload, '$.agent_type'), '')) IS NOT NULL AS sub
+  FROM v),
+f AS (
+  SELECT *,
+    hook_event_name = 'UserPromptSubmit' AND NOT sub AS is_claim,
+    coalesce(regexp_matches(prompt, '^{_WS}*/(?:tracing:)?(feedback|journey)(?:{_WS}|\\z)'), false) AS fb,
+    hook_event_name = 'Stop' AND NOT stop_active AND coalesce(transcript_path, '') <> '' AS is_valid_stop
+  FROM t)
+SELECT *, is_claim AND NOT fb AS is_real_prompt,
+  CASE WHEN is_claim AND NOT fb THEN 'prompt' WHEN is_valid_stop THEN 'stop'
+       WHEN hook_event_name = 'StopFailure' THEN 'failure' WHEN hook_event_name = 'SessionEnd' THEN 'end' END AS lc_kind
+FROM f
+"""
+_FEEDBACK_MATCH_SQL = f"""
+SELECT event_id, session_id,
+  coalesce(regexp_matches(prompt, '^{_WS}*/(?:tracing:)?(feedback|journey)(?:{_WS}|\\z)'), false) AS is_feedback,
+  regexp_extract(prompt, '^{_WS}*/(?:tracing:)?(feedback|journey)(?:{_WS}|\\z)', 1) AS cmd0
+FROM ({_FLAGGED_SQL}) WHERE hook_event_name = 'UserPromptSubmit'
+"""
+# Prompt events flagged as feedback / journey commands (default namespace).
+FEEDBACK_COMMANDS_SQL = f"""
+SELECT event_id, session_id, is_feedback, CASE WHEN is_feedback THEN cmd0 END AS command FROM ({_FEEDBACK_MATCH_SQL})
+"""
+# Outcome of each real prompt by the next lifecycle event of its session.
+_LIFECYCLE_SQL = f"""
+WITH lc AS (SELECT * FROM ({_FLAGGED_SQL}) WHERE lc_kind IS NOT NULL),
+n AS (
+  SELECT *, lead(lc_kind) OVER w AS nk, lead(received_at) OVER w AS nts, lead(event_id) OVER w AS nid
+  FROM lc WINDOW w AS (PARTITION BY session_id ORDER BY received_at, event_id)),
+p AS (SELECT * FROM n WHERE lc_kind = 'prompt')
+SELECT event_id AS prompt_event_id, session_id,
+  row_number() OVER (PARTITION BY session_id ORDER BY received_at, event_id) AS prompt_no,
+  received_at AS opened_at,
+  CASE nk WHEN 'stop' THEN 'completed' WHEN 'failure' THEN 'failed' WHEN 'prompt' THEN 'interrupted_by_prompt'
+          WHEN 'end' THEN 'interrupted_by_session_end' ELSE 'open' END AS status,
+  nts AS closed_at, nid AS closer_event_id
+FROM p
+"""
+# Outcome of each real prompt.
+TURN_LIFECYCLE_SQL = f"""
+SELECT prompt_event_id, session_id, prompt_no, opened_at, status, closed_at FROM ({_LIFECYCLE_SQL})
+"""
+# Per session, the substantive prompt closed last.
+LAST_SUBSTANTIVE_SQL = f"""
+WITH s AS (
+  SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY closed_at DESC, closer_event_id DESC) AS k
+  FROM ({_LIFECYCLE_SQL})
+  WHERE status IN ('completed', 'interrupted_by_prompt', 'interrupted_by_session_end'))
+SELECT session_id, prompt_event_id, prompt_no, closed_at FROM s WHERE k = 1
+"""
+# Sequential replay of claims and releases per cwd, as window functions.
+ACTIVE_BY_CWD_SQL = f"""
+WITH e AS (
+  SELECT * FROM ({_FLAGGED_SQL})
+  WHERE cwd IS NOT NULL AND (is_claim OR hook_event_name = 'SessionEnd')),
+o AS (
+  SELECT *,
+    last_value(CASE WHEN is_claim THEN session_id END IGNORE NULLS) OVER w AS claim_owner,
+    last_value(CASE WHEN is_claim THEN received_at END IGNORE NULLS) OVER w AS claim_ts,
+    count(CASE WHEN is_claim THEN 1 END) OVER w AS claim_no,
+    row_number() OVER (PARTITION BY cwd ORDER BY received_at DESC, event_id DESC) AS from_end
+  FROM e WINDOW w AS (PARTITION BY cwd ORDER BY received_at, event_id ROWS UNBOUNDED PRECEDING)),
+r AS (
+  SELECT cwd, claim_no, bool_or(NOT is_claim AND session_id = claim_owner) AS rel
+  FROM o WHERE claim_no > 0 GROUP BY cwd, claim_no)
+SELECT o.cwd, CASE WHEN r.rel THEN NULL ELSE o.claim_owner END AS owner, o.claim_ts AS claimed_at, r.rel AS released
+FROM o JOIN r ON o.cwd = r.cwd AND o.claim_no = r.claim_no
+WHERE o.from_end = 1
+"""
+# Turn start for post-tool events, and the latest pre-tool event since then.
+TOOL_DURATIONS_SQL = f"""
+WITH f AS ({_FLAGGED_SQL}),
+post AS (SELECT * FROM f WHERE hook_event_name = 'PostToolUse' AND NOT sub),
+ts AS (
+  SELECT post.event_id,
+    (SELECT max((p.received_at, p.event_id)) FROM f p
+     WHERE p.session_id = post.session_id AND p.is_real_prompt
+       AND (p.received_at, p.event_id) <= (post.received_at, post.event_id)) AS turn_start
+  FROM post),
+pre AS (
+  SELECT post.event_id,
+    (SELECT max((q.received_at, q.event_id)) FROM f q JOIN ts ON ts.event_id = post.event_id
+     WHERE q.session_id = post.session_id AND q.hook_event_name = 'PreToolUse'
+       AND q.tool_use_id = post.tool_use_id
+       AND (q.received_at, q.event_id) <= (post.received_at, post.event_id)
+       AND (ts.turn_start IS NULL OR (q.received_at, q.event_id) > ts.turn_start)) AS pre_pos
+  FROM post)
+SELECT post.event_id, post.session_id, post.tool_use_id, post.tool_name,
+  coalesce(pre.pre_pos[1], post.received_at) AS start_ts, post.received_at AS end_ts,
+  (epoch_ms(post.received_at) - epoch_ms(coalesce(pre.pre_pos[1], post.received_at)))::BIGINT AS duration_ms
+FROM post JOIN pre ON post.event_id = pre.event_id
+"""
+# Final state per session.
+SESSION_STATE_SQL = f"""
+WITH f AS ({_FLAGGED_SQL}),
+lc AS ({_LIFECYCLE_SQL}),
+ls AS ({LAST_SUBSTANTIVE_SQL}),
+base AS (
+  SELECT session_id, max(received_at) AS updated, bool_or(hook_event_name = 'SessionEnd') AS ended,
+    max((received_at, event_id)) FILTER (WHERE is_valid_stop) AS last_stop
+  FROM f GROUP BY session_id),
+pend AS (
+  SELECT p.session_id, count(*) AS n FROM f p
+  WHERE p.hook_event_name = 'PreToolUse' AND NOT EXISTS (
+    SELECT 1 FROM f q WHERE q.session_id = p.session_id AND q.hook_event_name = 'PostToolUse'
+      AND q.tool_use_id = p.tool_use_id AND (q.received_at, q.event_id) > (p.received_at, p.event_id))
+  GROUP BY p.session_id),
+subs AS (
+  SELECT s.session_id, count(*) AS n FROM f s JOIN base b ON s.session_id = b.session_id
+  WHERE s.hook_event_name = 'SubagentStop' AND coalesce(s.agent_transcript_path, '') <> ''
+    AND (b.last_stop IS NULL OR (s.received_at, s.event_id) > b.last_stop)
+  GROUP BY s.session_id),
+l AS (
+  SELECT session_id, count(*) AS n, max(CASE WHEN status = 'open' THEN prompt_event_id END) AS open_id
+  FROM lc GROUP BY session_id)
+SELECT base.session_id, coalesce(l.n, 0)::BIGINT AS n_real_prompts, l.open_id AS open_prompt_event_id,
+  ls.prompt_event_id AS last_substantive_prompt_event_id,
+  coalesce(pend.n, 0)::BIGINT AS pending_tool_starts, coalesce(subs.n, 0)::BIGINT AS pending_subagents,
+  base.ended, base.updated
+FROM base LEFT JOIN l USING (session_id) LEFT JOIN ls USING (session_id)
+LEFT JOIN pend USING (session_id) LEFT JOIN subs USING (session_id)
+"""
