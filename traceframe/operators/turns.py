@@ -103,6 +103,10 @@ def generations(bounded: DataFrame) -> DataFrame:
                       J.is_present(v, "$.message.stop_reason").alias("has_stop_key"),
                       _line_blocks().alias("line_blocks")))
     last = F.struct("input_tokens", "output_tokens", "cache_read", "cache_creation", "stop_reason")
+    # One shuffle by turn serves the merge per message id, the call numbering
+    # per turn and the per-turn summaries built on top; a turn's chunks are a
+    # bounded share of its file, so a long session still spreads over tasks.
+    chunks = chunks.repartition("file_path", "turn_key")
     g = (chunks.groupBy("file_path", "turn_key", "msg_id")
          .agg(F.min("session_id").alias("session_id"), F.min("agent_id").alias("agent_id"),
               F.min("line_no").alias("first_line"),
