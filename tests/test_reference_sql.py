@@ -25,6 +25,16 @@ CASES = [
     ("generations", transcripts.generations, transcripts.GENERATIONS_SQL),
     ("turns", transcripts.turns, transcripts.TURNS_SQL),
     ("tool_calls", transcripts.tool_calls, transcripts.TOOL_CALLS_SQL),
+    ("transcript_quarantine", transcripts.transcript_quarantine, transcripts.TRANSCRIPT_QUARANTINE_SQL),
+    ("transcript_end_line", transcripts.transcript_end_line, transcripts.TRANSCRIPT_END_LINE_SQL),
+    ("user_text", transcripts.user_text, transcripts.USER_TEXT_SQL),
+    ("tool_result_text", transcripts.tool_result_text, transcripts.TOOL_RESULT_TEXT_SQL),
+    ("last_turn", transcripts.last_turn, transcripts.LAST_TURN_SQL),
+    ("session_usage_totals", transcripts.session_usage_totals, transcripts.SESSION_USAGE_TOTALS_SQL),
+    ("strip_model_suffix", transcripts.strip_model_suffix, transcripts.STRIP_MODEL_SUFFIX_SQL),
+    ("safe_watermark", transcripts.safe_watermark, transcripts.SAFE_WATERMARK_SQL),
+    ("tools_per_generation", transcripts.tools_per_generation, transcripts.TOOLS_PER_GENERATION_SQL),
+    ("hook_event_quarantine", events.hook_event_quarantine, events.HOOK_EVENT_QUARANTINE_SQL),
 ]
 TABLES = ("transcript_lines", "hook_events", "feedback_invocations", "project_settings", "state_entries")
 

@@ -375,3 +375,21 @@ SELECT base.session_id, coalesce(l.n, 0)::BIGINT AS n_real_prompts, l.open_id AS
 FROM base LEFT JOIN l USING (session_id) LEFT JOIN ls USING (session_id)
 LEFT JOIN pend USING (session_id) LEFT JOIN subs USING (session_id)
 """
+
+# Unusable hook payloads with the first reason that applies.
+HOOK_EVENT_QUARANTINE_SQL = f"""
+WITH d AS (SELECT DISTINCT event_id, received_at, payload FROM hook_events),
+j AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM d),
+o AS (SELECT *, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS obj FROM j),
+k AS (
+  SELECT *,
+    CASE WHEN json_type(obj, '$.hook_event_name') = 'VARCHAR' THEN json_extract_string(obj, '$.hook_event_name') END AS nm,
+    coalesce(
+      nullif(CASE WHEN json_type(obj, '$.session_id') = 'VARCHAR' THEN json_extract_string(obj, '$.session_id') END, ''),
+      nullif(CASE WHEN json_type(obj, '$.sessionId') = 'VARCHAR' THEN json_extract_string(obj, '$.sessionId') END, '')) AS sid
+  FROM o)
+SELECT event_id, received_at, payload,
+  CASE WHEN j IS NULL THEN 'malformed' WHEN obj IS NULL THEN 'not_object'
+       WHEN coalesce(nm, '') = '' THEN 'no_event_name' WHEN sid IS NULL THEN 'no_session' END AS reason
+FROM k WHERE j IS NULL OR obj IS NULL OR coalesce(nm, '') = '' OR sid IS NULL
+"""

@@ -424,3 +424,87 @@ FROM uses u
 JOIN g ON u.file_path = g.file_path AND u.turn_key = g.turn_key AND u.msg_id IS NOT DISTINCT FROM g.msg_id
 LEFT JOIN fr ON u.file_path = fr.file_path AND u.turn_key = fr.turn_key AND u.tool_id = fr.rid
 """
+
+# Numbered lines that are not JSON objects, with the reason.
+TRANSCRIPT_QUARANTINE_SQL = f"""
+SELECT session_id, file_path, line_no, raw,
+  CASE WHEN json_valid(raw) THEN 'not_object' ELSE 'malformed' END AS reason
+FROM ({TRANSCRIPT_INGEST_SQL}) WHERE NOT valid
+"""
+
+# Per file: last line index (-1 without counted lines), line and invalid counts.
+TRANSCRIPT_END_LINE_SQL = f"""
+WITH f AS (SELECT file_path, min(session_id) AS session_id FROM transcript_lines GROUP BY file_path),
+s AS (SELECT file_path, max(line_no) AS e, count(*) AS n, count(*) FILTER (WHERE NOT valid) AS bad
+      FROM ({TRANSCRIPT_INGEST_SQL}) GROUP BY file_path)
+SELECT f.file_path, f.session_id, coalesce(s.e, -1)::BIGINT AS end_line, coalesce(s.n, 0)::BIGINT AS n_lines,
+  coalesce(s.bad, 0)::BIGINT AS n_invalid
+FROM f LEFT JOIN s USING (file_path)
+"""
+
+# Prompt text of every turn opener.
+USER_TEXT_SQL = f"""
+SELECT file_path, line_no AS turn_key,
+  CASE WHEN ck = 'VARCHAR' THEN {_cut("json_extract_string(raw, '$.message.content')")}
+       WHEN ck = 'ARRAY' THEN json_extract(raw, '$.message.content')::VARCHAR END AS text,
+  ck = 'VARCHAR' AS is_string
+FROM ({_BOUNDED_SQL}) WHERE is_opener
+"""
+
+# Tool result blocks flattened to text.
+TOOL_RESULT_TEXT_SQL = f"""
+WITH r AS (
+  SELECT file_path, line_no, unnest(json_extract(raw, '$.message.content[*]')) AS blk,
+         generate_subscripts(json_extract(raw, '$.message.content[*]'), 1) - 1 AS block_pos
+  FROM ({_CLASSIFIED_SQL}) WHERE kind = 'tool_result')
+SELECT file_path, line_no, block_pos::INTEGER AS block_pos, json_extract_string(blk, '$.tool_use_id') AS tool_use_id,
+  CASE WHEN json_type(blk, '$.content') = 'VARCHAR' THEN json_extract_string(blk, '$.content')
+       WHEN json_type(blk, '$.content') = 'ARRAY' THEN
+         coalesce(array_to_string(list_transform(
+           list_filter(json_extract(blk, '$.content[*]'), lambda x: json_extract_string(x, '$.type') = 'text'),
+           lambda x: coalesce(json_extract_string(x, '$.text'), '')), ' '), '') END AS text
+FROM r WHERE json_extract_string(blk, '$.type') = 'tool_result'
+"""
+
+# Last answered turn of each main session file.
+LAST_TURN_SQL = f"""
+SELECT session_id, arg_max(turn_key, turn_key) AS turn_key, arg_max(turn_number, turn_key) AS turn_number,
+  arg_max(n_calls, turn_key) AS n_calls, arg_max(is_complete, turn_key) AS is_complete
+FROM ({TURNS_SQL}) WHERE agent_id IS NULL GROUP BY session_id
+"""
+
+# Token usage per session and normalised model.
+SESSION_USAGE_TOTALS_SQL = f"""
+SELECT session_id, model, count(*) AS n_generations,
+  count(DISTINCT (coalesce(agent_id, ''), turn_key)) AS n_turns,
+  sum(coalesce(input_tokens, 0))::BIGINT AS input_tokens, sum(coalesce(output_tokens, 0))::BIGINT AS output_tokens
+FROM ({GENERATIONS_SQL}) GROUP BY session_id, model
+"""
+
+# Distinct raw model names of assistant chunks with the date suffix removed.
+STRIP_MODEL_SUFFIX_SQL = f"""
+SELECT json_extract_string(raw, '$.message.model') AS model_raw,
+  regexp_replace(json_extract_string(raw, '$.message.model'), '-[0-9]{{8}}$', '') AS model, count(*) AS n_chunks
+FROM ({_CLASSIFIED_SQL})
+WHERE kind = 'assistant' AND json_type(raw, '$.message.model') = 'VARCHAR'
+GROUP BY ALL
+"""
+
+# Last safe line of each main file: trailing lines that are not JSON objects are held back.
+SAFE_WATERMARK_SQL = f"""
+WITH i AS ({TRANSCRIPT_INGEST_SQL})
+SELECT session_id, coalesce(max(line_no) FILTER (WHERE valid), -1)::BIGINT AS watermark,
+  (coalesce(max(line_no), -1) - coalesce(max(line_no) FILTER (WHERE valid), -1))::BIGINT AS held_back
+FROM i WHERE agent_id IS NULL GROUP BY session_id
+"""
+
+# Names and ids of the tools each generation called, in merged block order.
+TOOLS_PER_GENERATION_SQL = f"""
+WITH mb AS ({_MERGED_BLOCKS_SQL}),
+t AS (SELECT file_path, turn_key, msg_id, list(tool_name ORDER BY mpos) AS names, list(tool_id ORDER BY mpos) AS ids
+      FROM mb WHERE btype = 'tool_use' GROUP BY ALL),
+g AS ({_GENERATIONS_BY_FILE_SQL})
+SELECT g.session_id, g.agent_id, g.turn_key, g.call_index, coalesce(t.names, []) AS tool_names,
+  coalesce(t.ids, []) AS tool_ids
+FROM g LEFT JOIN t ON g.file_path = t.file_path AND g.turn_key = t.turn_key AND g.msg_id IS NOT DISTINCT FROM t.msg_id
+"""
