@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from conftest import norm
-from traceframe.plans import events, scoring, transcripts
+from traceframe.plans import events, scoring, state, transcripts
 
 CASES = [
     ("hook_event_counts", events.hook_event_counts, events.HOOK_EVENT_COUNTS_SQL),
@@ -35,6 +35,14 @@ CASES = [
     ("safe_watermark", transcripts.safe_watermark, transcripts.SAFE_WATERMARK_SQL),
     ("tools_per_generation", transcripts.tools_per_generation, transcripts.TOOLS_PER_GENERATION_SQL),
     ("hook_event_quarantine", events.hook_event_quarantine, events.HOOK_EVENT_QUARANTINE_SQL),
+    ("session_entries", state.session_entries, state.SESSION_ENTRIES_SQL),
+    ("session_prune", state.session_prune, state.SESSION_PRUNE_SQL),
+    ("cwd_gc", state.cwd_gc, state.CWD_GC_SQL),
+    ("incremental_lines", state.incremental_lines, state.INCREMENTAL_LINES_SQL),
+    ("skip_to_end", state.skip_to_end, state.SKIP_TO_END_SQL),
+    ("turn_numbers", state.turn_numbers, state.TURN_NUMBERS_SQL),
+    ("next_checkpoint", state.next_checkpoint, state.NEXT_CHECKPOINT_SQL),
+    ("session_progress", state.session_progress, state.SESSION_PROGRESS_SQL),
 ]
 TABLES = ("transcript_lines", "hook_events", "feedback_invocations", "project_settings", "state_entries")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from traceframe.operators import checkpoints as C
 from traceframe.plans.model import TranscriptModel
+from traceframe.plans.transcripts import TRANSCRIPT_INGEST_SQL, TURNS_SQL
 from traceframe.sources import tables
 from traceframe.sources import transcripts as S
 
@@ -50,7 +51,8 @@ def _new_turns(m: TranscriptModel, cps: DataFrame) -> DataFrame:
     from traceframe.operators.ordered import row_number_chunked, value_chunk
 
     t = C.with_checkpoint(m.turns, cps).filter(F.col("turn_key") > F.col("last_line"))
-    t = row_number_chunked(t, ["file_path"], ["turn_key"], value_chunk("turn_key", config.LINE_CHUNK_LINES), "rank")
+    # The checkpoint belongs to the session, so numbering continues per session.
+    t = row_number_chunked(t, ["session_id"], ["turn_key"], value_chunk("turn_key", config.LINE_CHUNK_LINES), "rank")
     return t.withColumn("new_turn_number", (F.col("turn_count") + F.col("rank")).cast("bigint"))
 
 
@@ -107,3 +109,99 @@ def cwd_gc(spark: SparkSession, root: str, now: datetime | None = None) -> DataF
                                                       F.lit(True).alias("k"))
     m = C.cwd_map(state).join(kept, "session_id", "left")
     return m.select("cwd", "session_id", F.coalesce("k", F.lit(False)).alias("kept"))
+
+# Reference SQL (DuckDB, input tables as views under their names) stating
+# what the state jobs return; the test suite compares the jobs with it.
+
+_NUM = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+# Every entry at its key's latest snapshot, with the checkpoint fields read from it.
+_LATEST_ENTRIES_SQL = f"""
+WITH d AS (SELECT DISTINCT entry_key, snapshot_at, entry_json FROM state_entries),
+l AS (SELECT * FROM d QUALIFY snapshot_at = max(snapshot_at) OVER (PARTITION BY entry_key)),
+j AS (SELECT *, CASE WHEN json_valid(entry_json) AND json_type(entry_json) = 'OBJECT' THEN entry_json END AS o FROM l),
+s AS (SELECT *, NOT starts_with(entry_key, '_') AND coalesce(json_type(o, '$.last_line') IN {_NUM}, false) AS is_session
+      FROM j)
+SELECT entry_key, snapshot_at, entry_json, is_session,
+  CASE WHEN is_session THEN trunc(json_extract(o, '$.last_line')::DOUBLE)::BIGINT ELSE -1 END AS last_line,
+  CASE WHEN is_session AND json_type(o, '$.turn_count') IN {_NUM}
+       THEN trunc(json_extract(o, '$.turn_count')::DOUBLE)::BIGINT ELSE 0 END AS turn_count,
+  CASE WHEN is_session THEN try_cast(try_cast(nullif(CASE WHEN json_type(o, '$.updated') = 'VARCHAR'
+       THEN json_extract_string(o, '$.updated') END, '') AS TIMESTAMPTZ) AS TIMESTAMP) END AS updated,
+  CASE WHEN is_session THEN json_extract_string(o, '$.last_substantive_trace_id') END AS last_substantive_trace_id,
+  CASE WHEN is_session THEN json_extract_string(o, '$.current_trace_id') END AS current_trace_id
+FROM s
+"""
+# State entries read as session checkpoints.
+SESSION_ENTRIES_SQL = f"""
+SELECT entry_key, is_session, last_line, turn_count, updated, last_substantive_trace_id, current_trace_id
+FROM ({_LATEST_ENTRIES_SQL})
+"""
+# Session entries kept by the 24-hour rule, now = latest snapshot.
+SESSION_PRUNE_SQL = f"""
+WITH e AS ({_LATEST_ENTRIES_SQL}), n AS (SELECT max(snapshot_at) AS now FROM state_entries)
+SELECT entry_key, updated, coalesce(updated, TIMESTAMP '1970-01-01') >= n.now - INTERVAL 24 HOURS AS kept
+FROM e, n WHERE is_session
+"""
+# cwd mappings whose session survives the prune.
+CWD_GC_SQL = f"""
+WITH p AS ({SESSION_PRUNE_SQL}),
+m AS (SELECT entry_json FROM ({_LATEST_ENTRIES_SQL}) WHERE entry_key = '_active_by_cwd'),
+kv AS (SELECT e.key AS cwd, json_extract_string(e.value, '$') AS session_id FROM m, json_each(m.entry_json) e)
+SELECT kv.cwd, kv.session_id, coalesce(p.kept, false) AS kept FROM kv LEFT JOIN p ON p.entry_key = kv.session_id
+"""
+# Checkpoint of every session that has a main file.
+_MAIN_CHECKPOINTS_SQL = f"""
+WITH s AS (SELECT DISTINCT session_id FROM transcript_lines
+           WHERE NOT regexp_matches(file_path, '(?:^|/)agent-[^/]*\\.jsonl$')),
+e AS (SELECT * FROM ({_LATEST_ENTRIES_SQL}) WHERE is_session)
+SELECT s.session_id, coalesce(e.last_line, -1) AS last_line, coalesce(e.turn_count, 0) AS turn_count, e.updated
+FROM s LEFT JOIN e ON e.entry_key = s.session_id
+"""
+# Main-file lines above the session's checkpoint.
+INCREMENTAL_LINES_SQL = f"""
+SELECT i.session_id, i.line_no, i.raw, c.last_line AS checkpoint
+FROM ({TRANSCRIPT_INGEST_SQL}) i JOIN ({_MAIN_CHECKPOINTS_SQL}) c ON i.session_id = c.session_id
+WHERE i.agent_id IS NULL AND i.line_no > c.last_line
+"""
+# Start line for sessions never seen: skip to the end unless the log has one line.
+SKIP_TO_END_SQL = f"""
+WITH c AS ({_MAIN_CHECKPOINTS_SQL}),
+e AS (SELECT session_id, max(line_no) AS end_line FROM ({TRANSCRIPT_INGEST_SQL}) WHERE agent_id IS NULL
+      GROUP BY session_id),
+j AS (SELECT c.session_id, c.last_line, coalesce(e.end_line, -1)::BIGINT AS end_line FROM c LEFT JOIN e USING (session_id))
+SELECT session_id, last_line, end_line,
+  CASE WHEN last_line = -1 AND end_line > 0 THEN end_line ELSE last_line END AS start_line,
+  (CASE WHEN last_line = -1 AND end_line > 0 THEN end_line ELSE last_line END) <> last_line AS skipped
+FROM j
+"""
+# Turns above the checkpoint, numbered after the stored turn count.
+TURN_NUMBERS_SQL = f"""
+WITH c AS ({_MAIN_CHECKPOINTS_SQL}),
+t AS (SELECT t.session_id, t.turn_key, c.turn_count FROM ({TURNS_SQL}) t JOIN c USING (session_id)
+      WHERE t.agent_id IS NULL AND t.turn_key > c.last_line)
+SELECT session_id, turn_key,
+  (turn_count + row_number() OVER (PARTITION BY session_id ORDER BY turn_key))::BIGINT AS turn_number
+FROM t
+"""
+_PROGRESS_SQL = f"""
+WITH c AS ({_MAIN_CHECKPOINTS_SQL}),
+n AS (SELECT session_id, count(*) AS n_new, max(line_no) AS max_line, max(ts) AS max_ts
+      FROM ({INCREMENTAL_LINES_SQL.replace('i.raw,', 'i.raw, i.ts,')}) GROUP BY session_id),
+t AS (SELECT session_id, count(*) AS emitted FROM ({TURN_NUMBERS_SQL}) GROUP BY session_id)
+SELECT c.session_id, c.last_line AS old_last_line, c.turn_count AS old_turn_count, c.updated AS old_updated,
+  coalesce(t.emitted, 0)::BIGINT AS emitted, coalesce(n.n_new, 0)::BIGINT AS n_new_lines, n.max_line, n.max_ts
+FROM c LEFT JOIN n USING (session_id) LEFT JOIN t USING (session_id)
+"""
+# Checkpoint after a trace-building run: advances only if a turn was emitted.
+NEXT_CHECKPOINT_SQL = f"""
+SELECT session_id, old_last_line, CASE WHEN emitted > 0 THEN max_line ELSE old_last_line END AS last_line,
+  CASE WHEN emitted > 0 THEN old_turn_count + emitted ELSE old_turn_count END AS turn_count, emitted
+FROM ({_PROGRESS_SQL})
+"""
+# How far tracing got per session.
+SESSION_PROGRESS_SQL = f"""
+SELECT session_id, CASE WHEN emitted > 0 THEN max_line ELSE old_last_line END AS last_line,
+  CASE WHEN emitted > 0 THEN old_turn_count + emitted ELSE old_turn_count END AS turn_count, n_new_lines,
+  CASE WHEN emitted > 0 THEN max_ts ELSE old_updated END AS updated
+FROM ({_PROGRESS_SQL})
+"""
