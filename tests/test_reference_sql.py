@@ -43,6 +43,12 @@ CASES = [
     ("turn_numbers", state.turn_numbers, state.TURN_NUMBERS_SQL),
     ("next_checkpoint", state.next_checkpoint, state.NEXT_CHECKPOINT_SQL),
     ("session_progress", state.session_progress, state.SESSION_PROGRESS_SQL),
+    ("feedback_targets", scoring.feedback_targets, scoring.FEEDBACK_TARGETS_SQL),
+    ("score_upsert", scoring.score_upsert, scoring.SCORE_UPSERT_SQL),
+    ("feedback_scoring", scoring.feedback_scoring, scoring.FEEDBACK_SCORING_SQL),
+    ("feedback_trend", scoring.feedback_trend, scoring.FEEDBACK_TREND_SQL),
+    ("session_feedback", scoring.session_feedback, scoring.SESSION_FEEDBACK_SQL),
+    ("score_id", scoring.score_id, scoring.SCORE_ID_SQL),
 ]
 TABLES = ("transcript_lines", "hook_events", "feedback_invocations", "project_settings", "state_entries")
 

@@ -235,7 +235,7 @@ FROM s
 
 _WS = config.WS
 # Typed fields and lifecycle flags of usable events.
-_FLAGGED_SQL = f"""
+FLAGGED_EVENTS_SQL = f"""
 WITH v AS ({VALID_EVENTS_SQL}),
 t AS (
   SELECT event_id, received_at, session_id, hook_event_name,
@@ -270,15 +270,15 @@ _FEEDBACK_MATCH_SQL = f"""
 SELECT event_id, session_id,
   coalesce(regexp_matches(prompt, '^{_WS}*/(?:tracing:)?(feedback|journey)(?:{_WS}|\\z)'), false) AS is_feedback,
   regexp_extract(prompt, '^{_WS}*/(?:tracing:)?(feedback|journey)(?:{_WS}|\\z)', 1) AS cmd0
-FROM ({_FLAGGED_SQL}) WHERE hook_event_name = 'UserPromptSubmit'
+FROM ({FLAGGED_EVENTS_SQL}) WHERE hook_event_name = 'UserPromptSubmit'
 """
 # Prompt events flagged as feedback / journey commands (default namespace).
 FEEDBACK_COMMANDS_SQL = f"""
 SELECT event_id, session_id, is_feedback, CASE WHEN is_feedback THEN cmd0 END AS command FROM ({_FEEDBACK_MATCH_SQL})
 """
 # Outcome of each real prompt by the next lifecycle event of its session.
-_LIFECYCLE_SQL = f"""
-WITH lc AS (SELECT * FROM ({_FLAGGED_SQL}) WHERE lc_kind IS NOT NULL),
+PROMPT_LIFECYCLE_SQL = f"""
+WITH lc AS (SELECT * FROM ({FLAGGED_EVENTS_SQL}) WHERE lc_kind IS NOT NULL),
 n AS (
   SELECT *, lead(lc_kind) OVER w AS nk, lead(received_at) OVER w AS nts, lead(event_id) OVER w AS nid
   FROM lc WINDOW w AS (PARTITION BY session_id ORDER BY received_at, event_id)),
@@ -293,20 +293,20 @@ FROM p
 """
 # Outcome of each real prompt.
 TURN_LIFECYCLE_SQL = f"""
-SELECT prompt_event_id, session_id, prompt_no, opened_at, status, closed_at FROM ({_LIFECYCLE_SQL})
+SELECT prompt_event_id, session_id, prompt_no, opened_at, status, closed_at FROM ({PROMPT_LIFECYCLE_SQL})
 """
 # Per session, the substantive prompt closed last.
 LAST_SUBSTANTIVE_SQL = f"""
 WITH s AS (
   SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY closed_at DESC, closer_event_id DESC) AS k
-  FROM ({_LIFECYCLE_SQL})
+  FROM ({PROMPT_LIFECYCLE_SQL})
   WHERE status IN ('completed', 'interrupted_by_prompt', 'interrupted_by_session_end'))
 SELECT session_id, prompt_event_id, prompt_no, closed_at FROM s WHERE k = 1
 """
 # Sequential replay of claims and releases per cwd, as window functions.
 ACTIVE_BY_CWD_SQL = f"""
 WITH e AS (
-  SELECT * FROM ({_FLAGGED_SQL})
+  SELECT * FROM ({FLAGGED_EVENTS_SQL})
   WHERE cwd IS NOT NULL AND (is_claim OR hook_event_name = 'SessionEnd')),
 o AS (
   SELECT *,
@@ -324,7 +324,7 @@ WHERE o.from_end = 1
 """
 # Turn start for post-tool events, and the latest pre-tool event since then.
 TOOL_DURATIONS_SQL = f"""
-WITH f AS ({_FLAGGED_SQL}),
+WITH f AS ({FLAGGED_EVENTS_SQL}),
 post AS (SELECT * FROM f WHERE hook_event_name = 'PostToolUse' AND NOT sub),
 ts AS (
   SELECT post.event_id,
@@ -347,8 +347,8 @@ FROM post JOIN pre ON post.event_id = pre.event_id
 """
 # Final state per session.
 SESSION_STATE_SQL = f"""
-WITH f AS ({_FLAGGED_SQL}),
-lc AS ({_LIFECYCLE_SQL}),
+WITH f AS ({FLAGGED_EVENTS_SQL}),
+lc AS ({PROMPT_LIFECYCLE_SQL}),
 ls AS ({LAST_SUBSTANTIVE_SQL}),
 base AS (
   SELECT session_id, max(received_at) AS updated, bool_or(hook_event_name = 'SessionEnd') AS ended,

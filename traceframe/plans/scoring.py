@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from traceframe import config
 from traceframe.functions import text as T
 from traceframe.operators import scores as S
+from traceframe.plans.events import FLAGGED_EVENTS_SQL, PROMPT_LIFECYCLE_SQL
 from traceframe.plans.model import EventModel
 from traceframe.sources import tables
 
@@ -117,3 +118,83 @@ SELECT invocation_id,
   error
 FROM e
 """
+
+# Each feedback run resolved as of its time: cwd -> owning session -> last substantive prompt.
+FEEDBACK_TARGETS_SQL = f"""
+WITH f AS ({FLAGGED_EVENTS_SQL}),
+ev AS (SELECT cwd, session_id, received_at, event_id, is_claim FROM f
+       WHERE cwd IS NOT NULL AND (is_claim OR hook_event_name = 'SessionEnd')),
+lc AS (SELECT * FROM ({PROMPT_LIFECYCLE_SQL})
+       WHERE status IN ('completed', 'interrupted_by_prompt', 'interrupted_by_session_end')),
+own AS (
+  SELECT i.invocation_id, i.command, i.cwd, i.invoked_at,
+    (SELECT arg_max(e.session_id, (e.received_at, e.event_id)) FROM ev e
+     WHERE e.cwd = i.cwd AND e.is_claim AND e.received_at <= i.invoked_at) AS claimer,
+    (SELECT max((e.received_at, e.event_id)) FROM ev e
+     WHERE e.cwd = i.cwd AND e.is_claim AND e.received_at <= i.invoked_at) AS claim_pos
+  FROM feedback_invocations i),
+act AS (
+  SELECT *, CASE WHEN claimer IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM ev e WHERE e.cwd = own.cwd AND NOT e.is_claim AND e.session_id = own.claimer
+        AND (e.received_at, e.event_id) > own.claim_pos AND e.received_at <= own.invoked_at)
+    THEN claimer END AS sid
+  FROM own),
+res AS (
+  SELECT act.*,
+    (SELECT arg_max(l.prompt_event_id, (l.closed_at, l.closer_event_id)) FROM lc l
+     WHERE l.session_id = act.sid AND l.closed_at <= act.invoked_at) AS pid
+  FROM act)
+SELECT invocation_id, command,
+  CASE WHEN sid IS NULL THEN 'no_session' WHEN pid IS NULL THEN 'no_substantive_turn' ELSE 'ok' END AS outcome,
+  sid AS session_id, pid AS prompt_event_id
+FROM res
+"""
+# Score writes: parsed runs with a direction and a resolved target.
+_SCORE_WRITES_SQL = f"""
+SELECT CASE WHEN t.command = 'feedback' THEN 'turn_feedback' ELSE 'session_feedback' END AS name,
+  t.session_id, CASE WHEN t.command = 'feedback' THEN t.prompt_event_id END AS prompt_event_id,
+  (CASE WHEN a.direction = 'up' THEN 1 ELSE -1 END)::INTEGER AS value, a.comment, i.invocation_id, i.invoked_at
+FROM ({FEEDBACK_TARGETS_SQL}) t JOIN ({PARSE_FEEDBACK_ARGS_SQL}) a USING (invocation_id)
+JOIN feedback_invocations i USING (invocation_id)
+WHERE t.outcome = 'ok' AND a.direction IS NOT NULL
+"""
+_CURRENT_SCORES_SQL = f"""
+SELECT name, session_id, prompt_event_id,
+  arg_max_null(value, (invoked_at, invocation_id)) AS value, arg_max_null(comment, (invoked_at, invocation_id)) AS comment,
+  arg_max(invocation_id, (invoked_at, invocation_id)) AS invocation_id, max(invoked_at) AS invoked_at, count(*) AS n_writes
+FROM ({_SCORE_WRITES_SQL}) GROUP BY name, session_id, prompt_event_id
+"""
+# Current value of each score: the last write wins, comment included.
+SCORE_UPSERT_SQL = f"""
+SELECT name, session_id, prompt_event_id, value, comment, invocation_id, invoked_at FROM ({_CURRENT_SCORES_SQL})
+"""
+# Current scores with the number of writes each target received.
+FEEDBACK_SCORING_SQL = f"""
+SELECT name, session_id, prompt_event_id, value, comment, invoked_at AS scored_at, n_writes FROM ({_CURRENT_SCORES_SQL})
+"""
+# Daily approval of current turn scores.
+FEEDBACK_TREND_SQL = f"""
+SELECT CAST(invoked_at AS DATE) AS day, count(*) AS n_scores, avg(value)::DOUBLE AS approval,
+  sum(value)::BIGINT AS net, count(*) FILTER (WHERE value = 1) AS n_up, count(*) FILTER (WHERE value = -1) AS n_down
+FROM ({_CURRENT_SCORES_SQL}) WHERE name = 'turn_feedback' GROUP BY 1
+"""
+# Per session: its session score (0 if none) and its current turn scores.
+SESSION_FEEDBACK_SQL = f"""
+WITH s AS (SELECT DISTINCT session_id FROM ({FLAGGED_EVENTS_SQL})),
+c AS ({_CURRENT_SCORES_SQL}),
+p AS (SELECT session_id, max(value) FILTER (WHERE name = 'session_feedback') AS sv,
+        count(*) FILTER (WHERE name = 'turn_feedback') AS nt,
+        sum(value) FILTER (WHERE name = 'turn_feedback') AS tn
+      FROM c GROUP BY session_id)
+SELECT s.session_id, coalesce(p.sv, 0)::INTEGER AS value, p.sv IS NOT NULL AS scored,
+  coalesce(p.nt, 0)::BIGINT AS n_turn_scores, coalesce(p.tn, 0)::BIGINT AS turn_net
+FROM s LEFT JOIN p USING (session_id)
+"""
+# Score id of every session scored by a resolved journey run.
+SCORE_ID_SQL = f"""
+WITH s AS (SELECT DISTINCT session_id FROM ({FEEDBACK_TARGETS_SQL}) WHERE outcome = 'ok' AND command = 'journey')
+SELECT session_id, 'session_feedback' AS name,
+  regexp_replace(left(sha256(session_id || ':session_feedback'), 32),
+                 '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.{{12}})$', '\\1-\\2-\\3-\\4-\\5') AS score_id
+FROM s
+"""
