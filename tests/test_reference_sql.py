@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from conftest import norm
-from traceframe.plans import events, scoring, state, transcripts
+from traceframe.plans import events, export, scoring, sessions, state, transcripts
 
 CASES = [
     ("hook_event_counts", events.hook_event_counts, events.HOOK_EVENT_COUNTS_SQL),
@@ -49,6 +49,12 @@ CASES = [
     ("feedback_trend", scoring.feedback_trend, scoring.FEEDBACK_TREND_SQL),
     ("session_feedback", scoring.session_feedback, scoring.SESSION_FEEDBACK_SQL),
     ("score_id", scoring.score_id, scoring.SCORE_ID_SQL),
+    ("traced_sessions", events.traced_sessions, events.TRACED_SESSIONS_SQL),
+    ("failure_summary", events.failure_summary, events.FAILURE_SUMMARY_SQL),
+    ("trace_upsert", events.trace_upsert, events.TRACE_UPSERT_SQL),
+    ("non_feedback_turns", transcripts.non_feedback_turns, transcripts.NON_FEEDBACK_TURNS_SQL),
+    ("subagent_transcripts", sessions.subagent_transcripts, sessions.SUBAGENT_TRANSCRIPTS_SQL),
+    ("tool_spans", export.tool_spans, export.TOOL_SPANS_SQL),
 ]
 TABLES = ("transcript_lines", "hook_events", "feedback_invocations", "project_settings", "state_entries")
 

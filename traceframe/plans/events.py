@@ -393,3 +393,40 @@ SELECT event_id, received_at, payload,
        WHEN coalesce(nm, '') = '' THEN 'no_event_name' WHEN sid IS NULL THEN 'no_session' END AS reason
 FROM k WHERE j IS NULL OR obj IS NULL OR coalesce(nm, '') = '' OR sid IS NULL
 """
+
+# Sessions whose project setting allows tracing (cwd of the session's first event naming one).
+TRACED_SESSIONS_SQL = f"""
+WITH f AS ({FLAGGED_EVENTS_SQL}),
+s AS (SELECT session_id, arg_min(cwd, (received_at, event_id)) FILTER (WHERE cwd IS NOT NULL) AS cwd
+      FROM f GROUP BY session_id),
+p AS ({INGESTION_POLICY_SQL})
+SELECT s.session_id, s.cwd, coalesce(p.traced, false) AS traced FROM s LEFT JOIN p ON p.cwd = s.cwd
+"""
+
+# Daily failed prompts by error text.
+FAILURE_SUMMARY_SQL = f"""
+WITH l AS ({PROMPT_LIFECYCLE_SQL}), f AS ({FLAGGED_EVENTS_SQL})
+SELECT CAST(l.closed_at AS DATE) AS day, json_extract_string(h.payload, '$.error') AS error,
+  count(*) AS n_failed, count(DISTINCT l.session_id) AS n_sessions
+FROM l JOIN (SELECT DISTINCT event_id, payload FROM hook_events) h ON h.event_id = l.closer_event_id
+WHERE l.status = 'failed' GROUP BY ALL
+"""
+
+# Merged partial writes of each turn trace.
+TRACE_UPSERT_SQL = f"""
+WITH l AS ({PROMPT_LIFECYCLE_SQL}),
+p AS (SELECT DISTINCT event_id, payload FROM hook_events),
+j AS (
+  SELECT l.*, json_extract_string(po.payload, '$.prompt') AS prompt,
+    json_extract_string(pc.payload, '$.last_assistant_message') AS msg,
+    json_extract_string(pc.payload, '$.error') AS err, json_extract_string(pc.payload, '$.error_details') AS det
+  FROM l JOIN p po ON po.event_id = l.prompt_event_id LEFT JOIN p pc ON pc.event_id = l.closer_event_id)
+SELECT prompt_event_id, session_id, 'Agent - Turn ' || prompt_no::VARCHAR AS name, prompt AS input,
+  CASE WHEN status = 'completed' THEN msg END AS output,
+  CASE WHEN status = 'failed' THEN 'error' END AS level,
+  CASE WHEN status = 'failed' THEN CASE WHEN coalesce(det, '') = '' THEN err ELSE err || ': ' || det END
+       WHEN status LIKE 'interrupted%' THEN 'User interrupt' END AS status_message,
+  coalesce(closed_at, opened_at) AS updated_at,
+  CASE WHEN status LIKE 'interrupted%' THEN ['Agent', 'interrupted'] ELSE ['Agent'] END AS tags
+FROM j
+"""

@@ -18,7 +18,9 @@ from traceframe.functions import text as T
 from traceframe.operators import export as X
 from traceframe.operators import lifecycle as L
 from traceframe.operators import messages
+from traceframe.plans.events import FLAGGED_EVENTS_SQL
 from traceframe.plans.model import EventModel, TranscriptModel
+from traceframe.plans.transcripts import TOOL_CALLS_SQL
 
 GEN_KEY = ["session_id", "agent_id", "turn_key", "call_index"]
 
@@ -192,3 +194,16 @@ def truncate_nested(spark: SparkSession, root: str, n: int = config.MAX_TEXT_CHA
     cut = e.filter(long).select("event_id", X.truncate_json_strings("tool_input", n).alias("tool_input_out"),
                                 X.truncate_json_strings("tool_response", n).alias("tool_response_out"))
     return short.unionByName(cut)
+
+
+# Reference SQL (DuckDB) stating what tool_spans returns.
+# Main-file tool calls with the time of their latest pre-tool event.
+TOOL_SPANS_SQL = f"""
+WITH c AS (SELECT * FROM ({TOOL_CALLS_SQL}) WHERE agent_id IS NULL),
+f AS ({FLAGGED_EVENTS_SQL}),
+p AS (SELECT session_id, tool_use_id, arg_max(received_at, (received_at, event_id)) AS pre_ts FROM f
+      WHERE hook_event_name = 'PreToolUse' GROUP BY ALL)
+SELECT c.session_id, c.turn_key, c.call_index, c.pos, c.tool_use_id, p.pre_ts AS start_ts, c.result_ts AS end_ts,
+  c.duration_ms
+FROM c LEFT JOIN p ON p.session_id = c.session_id AND p.tool_use_id = c.tool_use_id
+"""

@@ -17,7 +17,9 @@ from traceframe.operators import lifecycle as L
 from traceframe.operators import turns as turn_ops
 from traceframe.operators.asof import asof_match
 from traceframe.operators.ordered import carry_last
+from traceframe.plans.events import FLAGGED_EVENTS_SQL
 from traceframe.plans.model import EventModel, TranscriptModel
+from traceframe.plans.transcripts import TRANSCRIPT_INGEST_SQL
 from traceframe.sources import transcripts
 
 INTERRUPTED = ("interrupted_by_prompt", "interrupted_by_session_end")
@@ -215,3 +217,17 @@ def write_observations(obs: DataFrame, path: str) -> None:
     """
     (obs.repartition("trace_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kind").parquet(path))
+
+
+# Reference SQL (DuckDB) stating what subagent_transcripts returns.
+# Subagent transcript files announced by subagent-stop events.
+SUBAGENT_TRANSCRIPTS_SQL = f"""
+WITH f AS ({FLAGGED_EVENTS_SQL}),
+s AS (SELECT DISTINCT session_id, agent_id, agent_transcript_path FROM f
+      WHERE hook_event_name = 'SubagentStop' AND coalesce(agent_transcript_path, '') <> ''),
+n AS (SELECT file_path, count(*) AS n FROM ({TRANSCRIPT_INGEST_SQL}) GROUP BY file_path),
+fp AS (SELECT DISTINCT file_path FROM transcript_lines)
+SELECT s.session_id, s.agent_id, s.agent_transcript_path, fp.file_path IS NOT NULL AS found,
+  coalesce(n.n, 0)::BIGINT AS n_lines
+FROM s LEFT JOIN fp ON fp.file_path = s.agent_transcript_path LEFT JOIN n ON n.file_path = s.agent_transcript_path
+"""

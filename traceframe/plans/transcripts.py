@@ -154,10 +154,12 @@ def non_feedback_turns(spark: SparkSession, root: str, namespace: str = config.D
 
     m = TranscriptModel.load(spark, root, main_only=True)
     t = m.turns.withColumn("is_fb", F.col("is_string") & T.is_feedback_command("content_string", namespace))
-    keep = t.filter(~F.col("is_fb"))
-    keep = row_number_chunked(keep, ["file_path"], ["turn_key"], value_chunk("turn_key", m.chunk_lines), "tn")
-    # Turns before this one = feedback turns before it + kept turns before it.
-    before = (F.col("turn_number") - F.col("tn")).cast("bigint")
+    # Rank every turn of the session, then the kept ones: the difference is the
+    # number of feedback turns before a kept turn.
+    chunk = value_chunk("turn_key", m.chunk_lines)
+    t = row_number_chunked(t, ["session_id"], ["turn_key"], chunk, "all_rank")
+    keep = row_number_chunked(t.filter(~F.col("is_fb")), ["session_id"], ["turn_key"], chunk, "tn")
+    before = (F.col("all_rank") - F.col("tn")).cast("bigint")
     return keep.select("session_id", "turn_key", F.col("tn").cast("int").alias("turn_number"),
                        before.alias("n_feedback_before"))
 
@@ -253,7 +255,7 @@ SELECT file_path, line_no, session_id, kind FROM ({_CLASSIFIED_SQL})
 
 # Turn openers (first human line, missing/null promptId, or a promptId that
 # differs from the previous human line's) and the running turn key.
-_BOUNDED_SQL = f"""
+BOUNDED_LINES_SQL = f"""
 WITH c AS ({_CLASSIFIED_SQL}),
 h AS (
   SELECT file_path, line_no,
@@ -272,13 +274,13 @@ FROM c LEFT JOIN o ON c.file_path = o.file_path AND c.line_no = o.line_no
 """
 
 TURN_BOUNDARIES_SQL = f"""
-SELECT file_path, line_no, session_id, kind, turn_key, is_opener FROM ({_BOUNDED_SQL})
+SELECT file_path, line_no, session_id, kind, turn_key, is_opener FROM ({BOUNDED_LINES_SQL})
 """
 
 # Content blocks of assistant chunks in (line, block) order per response, with
 # the position of each block after runs of adjacent text blocks are merged.
 _GENERATION_BLOCKS_SQL = f"""
-WITH b AS ({_BOUNDED_SQL}),
+WITH b AS ({BOUNDED_LINES_SQL}),
 a AS (
   SELECT session_id, agent_id, file_path, turn_key, line_no, ts, raw,
     json_extract_string(raw, '$.message.id') AS msg_id, ck
@@ -315,7 +317,7 @@ FROM ({_GENERATION_BLOCKS_SQL}) GROUP BY file_path, turn_key, msg_id, mpos
 
 # One row per model response of a turn (with its file).
 _GENERATIONS_BY_FILE_SQL = f"""
-WITH b AS ({_BOUNDED_SQL}),
+WITH b AS ({BOUNDED_LINES_SQL}),
 a AS (
   SELECT session_id, agent_id, file_path, turn_key, line_no, ts, raw,
     json_extract_string(raw, '$.message.id') AS msg_id
@@ -363,7 +365,7 @@ def _cut(x: str) -> str:
 
 # One row per answered turn.
 TURNS_SQL = f"""
-WITH b AS ({_BOUNDED_SQL}),
+WITH b AS ({BOUNDED_LINES_SQL}),
 op AS (
   SELECT session_id, agent_id, file_path, line_no AS turn_key, ts AS user_ts,
     CASE WHEN ck = 'VARCHAR' THEN {_cut("json_extract_string(raw, '$.message.content')")}
@@ -398,7 +400,7 @@ g AS ({_GENERATIONS_BY_FILE_SQL}),
 uses AS (
   SELECT mb.file_path, mb.turn_key, mb.msg_id, mb.mpos AS pos, mb.tool_id, mb.tool_name, mb.input
   FROM mb WHERE btype = 'tool_use'),
-b AS ({_BOUNDED_SQL}),
+b AS ({BOUNDED_LINES_SQL}),
 rl AS (
   SELECT file_path, turn_key, line_no, ts, raw,
     unnest(json_extract(raw, '$.message.content[*]')) AS blk,
@@ -448,7 +450,7 @@ SELECT file_path, line_no AS turn_key,
   CASE WHEN ck = 'VARCHAR' THEN {_cut("json_extract_string(raw, '$.message.content')")}
        WHEN ck = 'ARRAY' THEN json_extract(raw, '$.message.content')::VARCHAR END AS text,
   ck = 'VARCHAR' AS is_string
-FROM ({_BOUNDED_SQL}) WHERE is_opener
+FROM ({BOUNDED_LINES_SQL}) WHERE is_opener
 """
 
 # Tool result blocks flattened to text.
@@ -508,3 +510,28 @@ SELECT g.session_id, g.agent_id, g.turn_key, g.call_index, coalesce(t.names, [])
   coalesce(t.ids, []) AS tool_ids
 FROM g LEFT JOIN t ON g.file_path = t.file_path AND g.turn_key = t.turn_key AND g.msg_id IS NOT DISTINCT FROM t.msg_id
 """
+
+# Main-file turns whose prompt is not a feedback command, re-numbered per session.
+NON_FEEDBACK_TURNS_SQL = f"""
+WITH t AS (SELECT * FROM ({TURNS_SQL}) WHERE agent_id IS NULL),
+o AS (
+  SELECT b.file_path, b.line_no AS turn_key,
+    coalesce(b.ck = 'VARCHAR'
+      AND regexp_matches(json_extract_string(b.raw, '$.message.content'),
+                         '^{config.WS}*/(?:tracing:)?(feedback|journey)(?:{config.WS}|\\z)'), false) AS fb,
+    b.session_id
+  FROM ({BOUNDED_LINES_SQL}) b WHERE b.is_opener),
+k AS (
+  SELECT t.session_id, t.turn_key, coalesce(o.fb, false) AS fb
+  FROM t LEFT JOIN (SELECT * FROM o) o
+    ON o.turn_key = t.turn_key AND o.session_id = t.session_id
+       AND NOT regexp_matches(o.file_path, '(?:^|/)agent-[^/]*\\.jsonl$')),
+r AS (
+  SELECT *, count(*) FILTER (WHERE fb) OVER (PARTITION BY session_id ORDER BY turn_key
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS nfb
+  FROM k)
+SELECT session_id, turn_key,
+  row_number() OVER (PARTITION BY session_id ORDER BY turn_key)::INTEGER AS turn_number,
+  coalesce(nfb, 0)::BIGINT AS n_feedback_before
+FROM r WHERE NOT fb
+"""
