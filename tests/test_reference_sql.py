@@ -55,6 +55,12 @@ CASES = [
     ("non_feedback_turns", transcripts.non_feedback_turns, transcripts.NON_FEEDBACK_TURNS_SQL),
     ("subagent_transcripts", sessions.subagent_transcripts, sessions.SUBAGENT_TRANSCRIPTS_SQL),
     ("tool_spans", export.tool_spans, export.TOOL_SPANS_SQL),
+    ("hook_event_ingest", events.hook_event_ingest, events.HOOK_EVENT_INGEST_SQL),
+    ("compaction_spans", events.compaction_spans, events.COMPACTION_SPANS_SQL),
+    ("usage_details", export.usage_details, export.USAGE_DETAILS_SQL),
+    ("observation_names", export.observation_names, export.OBSERVATION_NAMES_SQL),
+    ("tool_metadata", export.tool_metadata, export.TOOL_METADATA_SQL),
+    ("trace_records", export.trace_records, export.TRACE_RECORDS_SQL),
 ]
 TABLES = ("transcript_lines", "hook_events", "feedback_invocations", "project_settings", "state_entries")
 

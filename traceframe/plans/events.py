@@ -430,3 +430,41 @@ SELECT prompt_event_id, session_id, 'Agent - Turn ' || prompt_no::VARCHAR AS nam
   CASE WHEN status LIKE 'interrupted%' THEN ['Agent', 'interrupted'] ELSE ['Agent'] END AS tags
 FROM j
 """
+
+# Usable hook events with their typed columns.
+HOOK_EVENT_INGEST_SQL = f"""
+SELECT event_id, received_at, session_id, hook_event_name,
+  json_extract_string(payload, '$.cwd') AS cwd, json_extract_string(payload, '$.transcript_path') AS transcript_path,
+  json_extract_string(payload, '$.agent_id') AS agent_id, json_extract_string(payload, '$.agent_type') AS agent_type,
+  json_extract_string(payload, '$.prompt') AS prompt, json_extract_string(payload, '$.tool_name') AS tool_name,
+  json_extract_string(payload, '$.tool_use_id') AS tool_use_id,
+  CASE WHEN json_type(payload, '$.tool_input') <> 'NULL' THEN json_extract(payload, '$.tool_input')::VARCHAR END AS tool_input,
+  CASE WHEN json_type(payload, '$.tool_response') <> 'NULL' THEN json_extract(payload, '$.tool_response')::VARCHAR END AS tool_response,
+  TRY_CAST(json_extract(payload, '$.stop_hook_active') AS BOOLEAN) AS stop_hook_active,
+  json_extract_string(payload, '$.last_assistant_message') AS last_assistant_message,
+  json_extract_string(payload, '$.agent_transcript_path') AS agent_transcript_path,
+  json_extract_string(payload, '$.error') AS error, json_extract_string(payload, '$.error_details') AS error_details,
+  json_extract_string(payload, '$.trigger') AS trigger, json_extract_string(payload, '$.compact_summary') AS compact_summary,
+  json_extract_string(payload, '$.reason') AS reason
+FROM ({VALID_EVENTS_SQL})
+"""
+
+# One span per compaction, timed from its pre-compaction event and attached to the open prompt.
+COMPACTION_SPANS_SQL = f"""
+WITH f AS ({FLAGGED_EVENTS_SQL}),
+c AS (SELECT *, lag((received_at, event_id)) OVER (PARTITION BY session_id ORDER BY received_at, event_id) AS prev_post
+      FROM f WHERE hook_event_name = 'PostCompact'),
+l AS ({PROMPT_LIFECYCLE_SQL}),
+s AS (
+  SELECT c.*,
+    (SELECT max((p.received_at, p.event_id)) FROM f p WHERE p.session_id = c.session_id
+       AND p.hook_event_name = 'PreCompact' AND (p.received_at, p.event_id) < (c.received_at, c.event_id)
+       AND (c.prev_post IS NULL OR (p.received_at, p.event_id) > c.prev_post)) AS pre,
+    (SELECT arg_max(l.prompt_event_id, (l.opened_at, l.prompt_event_id)) FROM l
+     WHERE l.session_id = c.session_id AND l.opened_at <= c.received_at
+       AND (l.closed_at IS NULL OR l.closed_at >= c.received_at)) AS parent
+  FROM c)
+SELECT event_id, session_id, coalesce(pre[1], received_at) AS start_ts, received_at AS end_ts, trigger,
+  compact_summary AS summary, parent AS parent_prompt_event_id, parent IS NULL AS standalone
+FROM s
+"""

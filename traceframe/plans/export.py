@@ -20,7 +20,7 @@ from traceframe.operators import lifecycle as L
 from traceframe.operators import messages
 from traceframe.plans.events import FLAGGED_EVENTS_SQL
 from traceframe.plans.model import EventModel, TranscriptModel
-from traceframe.plans.transcripts import TOOL_CALLS_SQL
+from traceframe.plans.transcripts import _TURNS_BY_FILE_SQL, GENERATIONS_SQL, TOOL_CALLS_SQL, TURNS_SQL
 
 GEN_KEY = ["session_id", "agent_id", "turn_key", "call_index"]
 
@@ -196,7 +196,10 @@ def truncate_nested(spark: SparkSession, root: str, n: int = config.MAX_TEXT_CHA
     return short.unionByName(cut)
 
 
-# Reference SQL (DuckDB) stating what tool_spans returns.
+# Reference SQL (DuckDB, input tables as views under their names) stating
+# what some export jobs return; the test suite compares the jobs with it.
+
+# Main-file tool calls with the time of their latest pre-tool event.
 # Main-file tool calls with the time of their latest pre-tool event.
 TOOL_SPANS_SQL = f"""
 WITH c AS (SELECT * FROM ({TOOL_CALLS_SQL}) WHERE agent_id IS NULL),
@@ -207,3 +210,41 @@ SELECT c.session_id, c.turn_key, c.call_index, c.pos, c.tool_use_id, p.pre_ts AS
   c.duration_ms
 FROM c LEFT JOIN p ON p.session_id = c.session_id AND p.tool_use_id = c.tool_use_id
 """
+
+# Token usage per generation in trace form.
+USAGE_DETAILS_SQL = f"""
+SELECT session_id, agent_id, turn_key, call_index,
+  CASE WHEN input_tokens > 0 THEN input_tokens END AS input,
+  CASE WHEN output_tokens > 0 THEN output_tokens END AS output,
+  CASE WHEN coalesce(input_tokens, 0) > 0 OR coalesce(output_tokens, 0) > 0
+       THEN coalesce(input_tokens, 0) + coalesce(output_tokens, 0) END AS total
+FROM ({GENERATIONS_SQL})
+"""
+
+# Display names of traces, generations and tool spans of main files.
+OBSERVATION_NAMES_SQL = f"""
+SELECT session_id, turn_key, 'trace' AS kind, 0 AS pos, 'Agent - Turn ' || turn_number::VARCHAR AS name
+FROM ({TURNS_SQL}) WHERE agent_id IS NULL
+UNION ALL
+SELECT session_id, turn_key, 'generation', call_index,
+  CASE WHEN call_total > 1 THEN 'LLM Call ' || call_index::VARCHAR || '/' || call_total::VARCHAR ELSE 'Agent Response' END
+FROM ({GENERATIONS_SQL}) WHERE agent_id IS NULL
+UNION ALL
+SELECT session_id, turn_key, 'tool', 1000 * call_index + pos, 'Tool: ' || coalesce(name, '')
+FROM ({TOOL_CALLS_SQL}) WHERE agent_id IS NULL
+"""
+
+# Metadata of every tool span.
+TOOL_METADATA_SQL = f"""
+SELECT session_id, agent_id AS agent_id_file, turn_key, call_index, pos, tool_use_id AS tool_id, duration_ms,
+  result_ts AS ts, nullif(result_agent_id, '') AS agent_id
+FROM ({TOOL_CALLS_SQL})
+"""
+
+# One trace record per answered main-file turn.
+TRACE_RECORDS_SQL = f"""
+WITH t AS ({_TURNS_BY_FILE_SQL})
+SELECT session_id, turn_key, 'Agent - Turn ' || turn_number::VARCHAR AS name, user_text AS input,
+  final_text AS output, ['Agent'] AS tags, regexp_replace(file_path, '^.*/', '') AS transcript, turn_number, is_complete
+FROM t WHERE agent_id IS NULL
+"""

@@ -363,8 +363,8 @@ _MARK = "chr(10) || chr(10) || '[...truncated, ' || (length({x}) - 50000)::VARCH
 def _cut(x: str) -> str:
     return f"CASE WHEN length({x}) > 50000 THEN substring({x}, 1, 50000) || {_MARK.format(x=x)} ELSE {x} END"
 
-# One row per answered turn.
-TURNS_SQL = f"""
+# One row per answered turn (with its file).
+_TURNS_BY_FILE_SQL = f"""
 WITH b AS ({BOUNDED_LINES_SQL}),
 op AS (
   SELECT session_id, agent_id, file_path, line_no AS turn_key, ts AS user_ts,
@@ -388,10 +388,15 @@ j AS (
 SELECT j.session_id, j.agent_id, j.turn_key,
   CAST(row_number() OVER (PARTITION BY j.file_path ORDER BY j.turn_key) AS INTEGER) AS turn_number,
   j.user_text, j.user_ts, CAST(pg.n_calls AS INTEGER) AS n_calls, {_cut("pg.final_raw")} AS final_text,
-  (j.any_end OR (j.turn_key <> j.last_opener AND NOT j.any_key)) AS is_complete
+  (j.any_end OR (j.turn_key <> j.last_opener AND NOT j.any_key)) AS is_complete, j.file_path
 FROM j JOIN pg ON j.file_path = pg.f2 AND j.turn_key = pg.t2
 """
 
+# One row per answered turn.
+TURNS_SQL = f"""
+SELECT * EXCLUDE (file_path) FROM ({_TURNS_BY_FILE_SQL})
+"""
+
 # Tool uses with the first result of their id in the same turn.
 TOOL_CALLS_SQL = f"""
 WITH c AS ({_GENERATION_BLOCKS_SQL}),
