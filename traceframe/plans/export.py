@@ -199,7 +199,6 @@ def truncate_nested(spark: SparkSession, root: str, n: int = config.MAX_TEXT_CHA
 # Reference SQL (DuckDB, input tables as views under their names) stating
 # what some export jobs return; the test suite compares the jobs with it.
 
-# Main-file tool calls with the time of their latest pre-tool event.
 # Main-file tool calls with the time of their latest pre-tool event.
 TOOL_SPANS_SQL = f"""
 WITH c AS (SELECT * FROM ({TOOL_CALLS_SQL}) WHERE agent_id IS NULL),
