@@ -61,6 +61,12 @@ CASES = [
     ("observation_names", export.observation_names, export.OBSERVATION_NAMES_SQL),
     ("tool_metadata", export.tool_metadata, export.TOOL_METADATA_SQL),
     ("trace_records", export.trace_records, export.TRACE_RECORDS_SQL),
+    ("truncate_text", transcripts.truncate_text, transcripts.TRUNCATE_TEXT_SQL),
+    ("classify_messages_legacy", transcripts.classify_messages_legacy, transcripts.CLASSIFY_MESSAGES_LEGACY_SQL),
+    ("subagent_tree", transcripts.subagent_tree, transcripts.SUBAGENT_TREE_SQL),
+    ("emission_order", export.emission_order, export.EMISSION_ORDER_SQL),
+    ("session_catalog", sessions.session_catalog, sessions.SESSION_CATALOG_SQL),
+    ("interrupted_turns", sessions.interrupted_turns, sessions.INTERRUPTED_TURNS_SQL),
 ]
 TABLES = ("transcript_lines", "hook_events", "feedback_invocations", "project_settings", "state_entries")
 

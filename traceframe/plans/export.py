@@ -247,3 +247,17 @@ SELECT session_id, turn_key, 'Agent - Turn ' || turn_number::VARCHAR AS name, us
   final_text AS output, ['Agent'] AS tags, regexp_replace(file_path, '^.*/', '') AS transcript, turn_number, is_complete
 FROM t WHERE agent_id IS NULL
 """
+
+# Stable export order of main-file records per session.
+EMISSION_ORDER_SQL = f"""
+WITH r AS (
+  SELECT session_id, turn_key, 'trace' AS kind, 0 AS pos, 0 AS a, 0 AS b, 0 AS c FROM ({TURNS_SQL}) WHERE agent_id IS NULL
+  UNION ALL
+  SELECT session_id, turn_key, 'generation', call_index, 1, call_index, -1 FROM ({GENERATIONS_SQL}) WHERE agent_id IS NULL
+  UNION ALL
+  SELECT session_id, turn_key, 'tool', 1000 * call_index + pos, 1, call_index, pos FROM ({TOOL_CALLS_SQL})
+  WHERE agent_id IS NULL)
+SELECT session_id, turn_key, kind, pos::INTEGER AS pos,
+  row_number() OVER (PARTITION BY session_id ORDER BY turn_key, a, b, c) AS rank
+FROM r
+"""

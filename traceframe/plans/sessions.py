@@ -17,9 +17,9 @@ from traceframe.operators import lifecycle as L
 from traceframe.operators import turns as turn_ops
 from traceframe.operators.asof import asof_match
 from traceframe.operators.ordered import carry_last
-from traceframe.plans.events import FLAGGED_EVENTS_SQL
+from traceframe.plans.events import FLAGGED_EVENTS_SQL, PROMPT_LIFECYCLE_SQL, VALID_EVENTS_SQL
 from traceframe.plans.model import EventModel, TranscriptModel
-from traceframe.plans.transcripts import TRANSCRIPT_INGEST_SQL
+from traceframe.plans.transcripts import TRANSCRIPT_INGEST_SQL, TURNS_SQL
 from traceframe.sources import transcripts
 
 INTERRUPTED = ("interrupted_by_prompt", "interrupted_by_session_end")
@@ -219,7 +219,10 @@ def write_observations(obs: DataFrame, path: str) -> None:
      .partitionBy("kind").parquet(path))
 
 
-# Reference SQL (DuckDB) stating what subagent_transcripts returns.
+# Reference SQL (DuckDB, input tables as views under their names) stating
+# what some session jobs return; the test suite compares the jobs with it.
+
+# Subagent transcript files announced by subagent-stop events.
 # Subagent transcript files announced by subagent-stop events.
 SUBAGENT_TRANSCRIPTS_SQL = f"""
 WITH f AS ({FLAGGED_EVENTS_SQL}),
@@ -231,3 +234,41 @@ SELECT s.session_id, s.agent_id, s.agent_transcript_path, fp.file_path IS NOT NU
   coalesce(n.n, 0)::BIGINT AS n_lines
 FROM s LEFT JOIN fp ON fp.file_path = s.agent_transcript_path LEFT JOIN n ON n.file_path = s.agent_transcript_path
 """
+
+# One overview row per session.
+SESSION_CATALOG_SQL = f"""
+WITH i AS ({TRANSCRIPT_INGEST_SQL}),
+v AS ({VALID_EVENTS_SQL}),
+l AS ({PROMPT_LIFECYCLE_SQL}),
+s AS (SELECT session_id FROM transcript_lines UNION SELECT session_id FROM v),
+ln AS (SELECT session_id, count(*) FILTER (WHERE agent_id IS NULL) AS n_lines,
+         count(*) FILTER (WHERE agent_id IS NULL AND NOT valid) AS n_invalid, min(ts) AS t0, max(ts) AS t1
+       FROM i GROUP BY session_id),
+sf AS (SELECT session_id, count(DISTINCT file_path) AS n FROM transcript_lines
+       WHERE regexp_matches(file_path, '(?:^|/)agent-[^/]*\\.jsonl$') GROUP BY session_id),
+tn AS (SELECT session_id, count(*) AS n FROM ({TURNS_SQL}) WHERE agent_id IS NULL GROUP BY session_id),
+ev AS (SELECT session_id, count(*) AS n, min(received_at) AS t0, max(received_at) AS t1 FROM v GROUP BY session_id),
+lc AS (SELECT session_id, count(*) FILTER (WHERE status = 'completed') AS c, count(*) FILTER (WHERE status = 'failed') AS f,
+         count(*) FILTER (WHERE status LIKE 'interrupted%') AS it FROM l GROUP BY session_id)
+SELECT s.session_id, coalesce(ln.n_lines, 0)::BIGINT AS n_lines, coalesce(ln.n_invalid, 0)::BIGINT AS n_invalid,
+  coalesce(sf.n, 0)::BIGINT AS n_subagent_files, coalesce(tn.n, 0)::BIGINT AS n_turns, coalesce(ev.n, 0)::BIGINT AS n_events,
+  coalesce(lc.c, 0)::BIGINT AS n_completed, coalesce(lc.f, 0)::BIGINT AS n_failed, coalesce(lc.it, 0)::BIGINT AS n_interrupted,
+  least(ln.t0, ev.t0) AS first_ts, greatest(ln.t1, ev.t1) AS last_ts
+FROM s LEFT JOIN ln USING (session_id) LEFT JOIN sf USING (session_id) LEFT JOIN tn USING (session_id)
+LEFT JOIN ev USING (session_id) LEFT JOIN lc USING (session_id)
+"""
+
+# Turns cut off by a new prompt or by session end, matched to their transcript turn.
+INTERRUPTED_TURNS_SQL = f"""
+WITH l AS (SELECT * FROM ({PROMPT_LIFECYCLE_SQL}) WHERE status IN ('interrupted_by_prompt', 'interrupted_by_session_end')),
+t AS (SELECT * FROM ({TURNS_SQL}) WHERE agent_id IS NULL),
+m AS (
+  SELECT l.prompt_event_id, l.session_id, l.status,
+    (SELECT arg_max((t.turn_key, t.turn_number, t.final_text), (t.user_ts, t.turn_key)) FROM t
+     WHERE t.session_id = l.session_id AND t.user_ts <= l.closed_at
+       AND t.user_ts >= l.opened_at - INTERVAL 5 SECONDS) AS tt
+  FROM l)
+SELECT prompt_event_id, session_id, tt[1] AS turn_key, tt[2] AS turn_number, tt[3] AS final_text, status,
+  'warning' AS level
+FROM m WHERE tt IS NOT NULL
+"""

@@ -540,3 +540,52 @@ SELECT session_id, turn_key,
   coalesce(nfb, 0)::BIGINT AS n_feedback_before
 FROM r WHERE NOT fb
 """
+
+# Tool result texts cut to 50 000 code points.
+TRUNCATE_TEXT_SQL = f"""
+SELECT file_path, line_no, block_pos, {_cut("text")} AS out, length(text) > 50000 AS was_cut
+FROM ({TOOL_RESULT_TEXT_SQL}) WHERE text IS NOT NULL
+"""
+
+# Older classification: role from type or message role, content from message or top level.
+CLASSIFY_MESSAGES_LEGACY_SQL = f"""
+WITH c AS (
+  SELECT file_path, line_no, raw,
+    CASE WHEN msg_type IN ('user', 'assistant') THEN msg_type
+         WHEN json_type(raw, '$.message.role') = 'VARCHAR' THEN json_extract_string(raw, '$.message.role') END AS role,
+    CASE WHEN coalesce(json_type(raw, '$.message.content'), 'NULL') <> 'NULL' THEN '$.message.content'
+         ELSE '$.content' END AS cpath
+  FROM ({TRANSCRIPT_INGEST_SQL}) WHERE valid),
+t AS (
+  SELECT *, role = 'user' AND coalesce(CASE WHEN cpath = '$.message.content'
+      THEN json_type(raw, '$.message.content') = 'ARRAY'
+           AND list_contains(json_extract_string(raw, '$.message.content[*].type'), 'tool_result')
+      ELSE json_type(raw, '$.content') = 'ARRAY'
+           AND list_contains(json_extract_string(raw, '$.content[*].type'), 'tool_result') END, false) AS is_tool
+  FROM c)
+SELECT file_path, line_no, role,
+  CASE WHEN role = 'assistant' THEN 'assistant' WHEN is_tool THEN 'tool_result' WHEN role = 'user' THEN 'human'
+       ELSE 'other' END AS kind
+FROM t
+"""
+
+# Each subagent file with its parent tool call and the size of its own turn tree.
+SUBAGENT_TREE_SQL = f"""
+WITH f AS (SELECT DISTINCT session_id, file_path,
+             nullif(regexp_extract(file_path, '(?:^|/)agent-([^/]*)\\.jsonl$', 1), '') AS agent_id
+           FROM transcript_lines),
+sub AS (SELECT * FROM f WHERE agent_id IS NOT NULL),
+tc AS ({TOOL_CALLS_SQL}),
+p AS (SELECT session_id, result_agent_id AS agent_id,
+        arg_min((turn_key, tool_use_id), (turn_key, call_index, pos)) AS pp
+      FROM tc WHERE agent_id IS NULL AND result_agent_id IS NOT NULL GROUP BY ALL),
+nt AS (SELECT file_path, count(*) AS n FROM ({_TURNS_BY_FILE_SQL}) GROUP BY file_path),
+ng AS (SELECT file_path, count(*) AS n FROM ({_GENERATIONS_BY_FILE_SQL}) GROUP BY file_path),
+nc AS (SELECT g.file_path, count(*) AS n FROM tc
+       JOIN (SELECT DISTINCT session_id, agent_id, file_path FROM ({_GENERATIONS_BY_FILE_SQL})) g
+       ON g.session_id = tc.session_id AND g.agent_id IS NOT DISTINCT FROM tc.agent_id GROUP BY g.file_path)
+SELECT sub.session_id, sub.agent_id, p.pp[1] AS parent_turn_key, p.pp[2] AS parent_tool_use_id,
+  coalesce(nt.n, 0)::BIGINT AS n_turns, coalesce(ng.n, 0)::BIGINT AS n_generations, coalesce(nc.n, 0)::BIGINT AS n_tool_calls
+FROM sub LEFT JOIN p ON p.session_id = sub.session_id AND p.agent_id = sub.agent_id
+LEFT JOIN nt USING (file_path) LEFT JOIN ng USING (file_path) LEFT JOIN nc USING (file_path)
+"""
