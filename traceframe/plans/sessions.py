@@ -222,7 +222,6 @@ def write_observations(obs: DataFrame, path: str) -> None:
 # Reference SQL (DuckDB, input tables as views under their names) stating
 # what some session jobs return; the test suite compares the jobs with it.
 
-# Subagent transcript files announced by subagent-stop events.
 # Subagent transcript files announced by subagent-stop events.
 SUBAGENT_TRANSCRIPTS_SQL = f"""
 WITH f AS ({FLAGGED_EVENTS_SQL}),
