@@ -67,6 +67,9 @@ CASES = [
     ("emission_order", export.emission_order, export.EMISSION_ORDER_SQL),
     ("session_catalog", sessions.session_catalog, sessions.SESSION_CATALOG_SQL),
     ("interrupted_turns", sessions.interrupted_turns, sessions.INTERRUPTED_TURNS_SQL),
+    ("mask_fields", export.mask_fields, export.MASK_FIELDS_SQL),
+    ("generation_metadata", export.generation_metadata, export.GENERATION_METADATA_SQL),
+    ("subagent_spans", events.subagent_spans, events.SUBAGENT_SPANS_SQL),
 ]
 TABLES = ("transcript_lines", "hook_events", "feedback_invocations", "project_settings", "state_entries")
 

@@ -468,3 +468,26 @@ SELECT event_id, session_id, coalesce(pre[1], received_at) AS start_ts, received
   compact_summary AS summary, parent AS parent_prompt_event_id, parent IS NULL AS standalone
 FROM s
 """
+
+# Finished subagents linked to the tool run that launched them in the same turn.
+SUBAGENT_SPANS_SQL = f"""
+WITH f AS ({FLAGGED_EVENTS_SQL}),
+ft AS (
+  SELECT *, last_value(CASE WHEN is_real_prompt THEN event_id END IGNORE NULLS)
+              OVER (PARTITION BY session_id ORDER BY received_at, event_id ROWS UNBOUNDED PRECEDING) AS turn
+  FROM f),
+m AS (
+  SELECT session_id, turn, response_agent_id AS agent_id,
+    arg_max((tool_use_id, received_at), (received_at, event_id)) AS t
+  FROM ft WHERE hook_event_name = 'PostToolUse' AND NOT sub AND response_agent_id IS NOT NULL AND turn IS NOT NULL
+  GROUP BY ALL),
+pre AS (SELECT session_id, tool_use_id, max(received_at) AS pre_ts FROM f WHERE hook_event_name = 'PreToolUse'
+        GROUP BY ALL),
+s AS (SELECT * FROM ft WHERE hook_event_name = 'SubagentStop' AND coalesce(agent_transcript_path, '') <> ''
+        AND turn IS NOT NULL)
+SELECT s.event_id AS subagent_event_id, s.session_id, s.turn AS prompt_event_id, s.agent_id, m.t[1] AS tool_use_id,
+  'Tool: Agent (' || coalesce(nullif(s.agent_type, ''), 'Agent') || ')' AS name,
+  coalesce(pre.pre_ts, m.t[2]) AS start_ts, m.t[2] AS end_ts
+FROM s JOIN m ON m.session_id = s.session_id AND m.turn = s.turn AND m.agent_id = s.agent_id
+LEFT JOIN pre ON pre.session_id = s.session_id AND pre.tool_use_id = m.t[1]
+"""

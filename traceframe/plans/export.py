@@ -20,7 +20,8 @@ from traceframe.operators import lifecycle as L
 from traceframe.operators import messages
 from traceframe.plans.events import FLAGGED_EVENTS_SQL
 from traceframe.plans.model import EventModel, TranscriptModel
-from traceframe.plans.transcripts import _TURNS_BY_FILE_SQL, GENERATIONS_SQL, TOOL_CALLS_SQL, TURNS_SQL
+from traceframe.plans.transcripts import (_GENERATIONS_BY_FILE_SQL, _TURNS_BY_FILE_SQL, BOUNDED_LINES_SQL,
+                                          GENERATIONS_SQL, TOOL_CALLS_SQL, TURNS_SQL)
 
 GEN_KEY = ["session_id", "agent_id", "turn_key", "call_index"]
 
@@ -261,3 +262,25 @@ SELECT session_id, turn_key, kind, pos::INTEGER AS pos,
   row_number() OVER (PARTITION BY session_id ORDER BY turn_key, a, b, c) AS rank
 FROM r
 """
+
+# Tool inputs and outputs with home-folder user names masked.
+MASK_FIELDS_SQL = f"""
+SELECT session_id, agent_id, turn_key, call_index, pos,
+  regexp_replace(input, '/home/[^/{config.WS[1:-1]}]+', '/home/<user>', 'g') AS input_out,
+  regexp_replace(output, '/home/[^/{config.WS[1:-1]}]+', '/home/<user>', 'g') AS output_out
+FROM ({TOOL_CALLS_SQL})
+"""
+
+# Metadata of each generation: stop reason, end time, thinking flag, non-zero cache counters.
+GENERATION_METADATA_SQL = f"""
+WITH g AS ({_GENERATIONS_BY_FILE_SQL}),
+c AS (
+  SELECT file_path, turn_key, json_extract_string(raw, '$.message.id') AS msg_id,
+    arg_max_null(TRY_CAST(json_extract_string(raw, '$.message.usage.cache_read_input_tokens') AS BIGINT), line_no) AS cr,
+    arg_max_null(TRY_CAST(json_extract_string(raw, '$.message.usage.cache_creation_input_tokens') AS BIGINT), line_no) AS cc
+  FROM ({BOUNDED_LINES_SQL}) WHERE kind = 'assistant' AND turn_key IS NOT NULL GROUP BY ALL)
+SELECT g.session_id, g.agent_id, g.turn_key, g.call_index, coalesce(g.stop_reason, '') AS stop_reason,
+  g.end_ts AS ended, CASE WHEN g.thinking IS NOT NULL THEN 'true' ELSE 'false' END AS has_thinking,
+  nullif(c.cr, 0) AS cache_read, nullif(c.cc, 0) AS cache_creation
+FROM g JOIN c ON c.file_path = g.file_path AND c.turn_key = g.turn_key AND c.msg_id IS NOT DISTINCT FROM g.msg_id
+"""
