@@ -2,16 +2,21 @@
 
 The ordered scans of :mod:`traceframe.operators.ordered` each add a window,
 an aggregate and a join, and a stage used by several later steps would be
-recomputed in each of them.  ``materialize`` writes such a stage once with a
-reliable ``checkpoint`` into the session's checkpoint folder
-(``spark.checkpoint.dir``, a shared file system on a cluster), so later plans
-start from the written rows and survive lost executors.  Without a
-checkpoint folder the stage stays lazy and Spark recomputes it.
+recomputed in each of them.  ``materialize`` writes such a stage once as a
+Parquet table into the session's checkpoint folder (``spark.checkpoint.dir``,
+a shared file system on a cluster) and reads it back, so later plans start
+from the written rows and survive lost executors.
+
+Parquet rather than ``Dataset.checkpoint``: RDD checkpoints store whole rows
+uncompressed, while a zstd-compressed columnar stage is smaller, and later
+steps read only the columns they use, with filters pushed into the scan.
+Without a checkpoint folder the stage stays lazy and Spark recomputes it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,13 +34,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written once to the checkpoint folder when there is one, else ``df`` itself."""
-    if checkpoint_dir(df.sparkSession) is None:
+    """``df`` written once as a Parquet stage in the checkpoint folder, or ``df`` itself without one."""
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base is None:
         return df
-    # The checkpoint job would compute the rows a second time; keeping them
-    # for the duration of the write makes one computation serve both.
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = f"{base.rstrip('/')}/stages/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
