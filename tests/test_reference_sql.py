@@ -70,6 +70,7 @@ CASES = [
     ("mask_fields", export.mask_fields, export.MASK_FIELDS_SQL),
     ("generation_metadata", export.generation_metadata, export.GENERATION_METADATA_SQL),
     ("subagent_spans", events.subagent_spans, events.SUBAGENT_SPANS_SQL),
+    ("turn_latency", transcripts.turn_latency, transcripts.TURN_LATENCY_SQL),
 ]
 TABLES = ("transcript_lines", "hook_events", "feedback_invocations", "project_settings", "state_entries")
 

@@ -135,6 +135,28 @@ def session_usage_totals(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.coalesce("output_tokens", F.lit(0))).cast("bigint").alias("output_tokens"))
 
 
+def turn_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Response times of every answered main-file turn.
+
+    Seconds from the prompt to the start of the first generation and to the
+    end of the last one, with the last generation's model, the number of
+    model calls and completeness: the figures to watch latency per model and
+    day.  Times the transcript lacks give NULL.
+    """
+    m = TranscriptModel.load(spark, root, main_only=True)
+    g = m.generations.groupBy("file_path", "turn_key").agg(
+        F.min_by("start_ts", "call_index").alias("first_start"),
+        F.max_by(F.struct("end_ts", "model"), "call_index").alias("last"))
+    t = m.turns.join(g, ["file_path", "turn_key"], "inner")
+
+    def secs(a: str, b: str) -> F.Column:
+        return ((F.unix_micros(b) - F.unix_micros(a)) / F.lit(1_000_000.0)).cast("double")
+
+    return t.select("session_id", "turn_key", "turn_number", "user_ts", F.col("last.model").alias("model"),
+                    "n_calls", secs("user_ts", "first_start").alias("first_response_s"),
+                    secs("user_ts", "last.end_ts").alias("total_s"), "is_complete")
+
+
 def safe_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Per main transcript: last line safe to consume, and how many trailing lines are held back."""
     m = TranscriptModel.load(spark, root, main_only=True)
@@ -589,3 +611,15 @@ SELECT sub.session_id, sub.agent_id, p.pp[1] AS parent_turn_key, p.pp[2] AS pare
 FROM sub LEFT JOIN p ON p.session_id = sub.session_id AND p.agent_id = sub.agent_id
 LEFT JOIN nt USING (file_path) LEFT JOIN ng USING (file_path) LEFT JOIN nc USING (file_path)
 """
+
+# Response times of answered main-file turns.
+TURN_LATENCY_SQL = f"""
+WITH t AS (SELECT * FROM ({_TURNS_BY_FILE_SQL}) WHERE agent_id IS NULL),
+g AS (SELECT file_path, turn_key, arg_min_null(start_ts, call_index) AS fs, arg_max_null(end_ts, call_index) AS le,
+        arg_max_null(model, call_index) AS model
+      FROM ({_GENERATIONS_BY_FILE_SQL}) GROUP BY file_path, turn_key)
+SELECT t.session_id, t.turn_key, t.turn_number, t.user_ts, g.model, t.n_calls,
+  (epoch_us(g.fs) - epoch_us(t.user_ts)) / 1000000.0 AS first_response_s,
+  (epoch_us(g.le) - epoch_us(t.user_ts)) / 1000000.0 AS total_s, t.is_complete
+FROM t JOIN g USING (file_path, turn_key)
+"""
