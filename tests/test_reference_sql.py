@@ -71,6 +71,7 @@ CASES = [
     ("generation_metadata", export.generation_metadata, export.GENERATION_METADATA_SQL),
     ("subagent_spans", events.subagent_spans, events.SUBAGENT_SPANS_SQL),
     ("turn_latency", transcripts.turn_latency, transcripts.TURN_LATENCY_SQL),
+    ("model_usage_daily", transcripts.model_usage_daily, transcripts.MODEL_USAGE_DAILY_SQL),
 ]
 TABLES = ("transcript_lines", "hook_events", "feedback_invocations", "project_settings", "state_entries")
 

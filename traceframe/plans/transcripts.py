@@ -157,6 +157,25 @@ def turn_latency(spark: SparkSession, root: str) -> DataFrame:
                     secs("user_ts", "last.end_ts").alias("total_s"), "is_complete")
 
 
+def model_usage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Token use per UTC day (of the generation's start) and model, main and subagent files.
+
+    ``cache_read_share`` = cached input tokens over all input tokens (fresh
+    plus cached) of the group, NULL when the group read no input at all.
+    """
+    g = TranscriptModel.load(spark, root).generations
+    cr = F.coalesce("cache_read", F.lit(0))
+    agg = g.groupBy(F.to_date("start_ts").alias("day"), "model").agg(
+        F.count(F.lit(1)).alias("n_generations"),
+        F.sum(F.coalesce("input_tokens", F.lit(0))).cast("bigint").alias("input_tokens"),
+        F.sum(F.coalesce("output_tokens", F.lit(0))).cast("bigint").alias("output_tokens"),
+        F.sum(cr).cast("bigint").alias("cache_read_tokens"))
+    total_in = F.col("input_tokens") + F.col("cache_read_tokens")
+    share = F.when(total_in > 0, F.col("cache_read_tokens") / total_in)
+    return agg.select("day", "model", "n_generations", "input_tokens", "output_tokens", "cache_read_tokens",
+                      share.cast("double").alias("cache_read_share"))
+
+
 def safe_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Per main transcript: last line safe to consume, and how many trailing lines are held back."""
     m = TranscriptModel.load(spark, root, main_only=True)
@@ -623,3 +642,22 @@ SELECT t.session_id, t.turn_key, t.turn_number, t.user_ts, g.model, t.n_calls,
   (epoch_us(g.le) - epoch_us(t.user_ts)) / 1000000.0 AS total_s, t.is_complete
 FROM t JOIN g USING (file_path, turn_key)
 """
+
+
+# Token use per day and model.
+MODEL_USAGE_DAILY_SQL = f"""
+WITH g AS ({_GENERATIONS_BY_FILE_SQL}),
+c AS (
+  SELECT file_path, turn_key, json_extract_string(raw, '$.message.id') AS msg_id,
+    arg_max_null(TRY_CAST(json_extract_string(raw, '$.message.usage.cache_read_input_tokens') AS BIGINT), line_no) AS cr
+  FROM ({BOUNDED_LINES_SQL}) WHERE kind = 'assistant' AND turn_key IS NOT NULL GROUP BY ALL),
+j AS (SELECT g.*, c.cr FROM g JOIN c ON c.file_path = g.file_path AND c.turn_key = g.turn_key
+      AND c.msg_id IS NOT DISTINCT FROM g.msg_id),
+a AS (SELECT CAST(start_ts AS DATE) AS day, model, count(*) AS n_generations,
+        sum(coalesce(input_tokens, 0))::BIGINT AS input_tokens, sum(coalesce(output_tokens, 0))::BIGINT AS output_tokens,
+        sum(coalesce(cr, 0))::BIGINT AS cache_read_tokens
+      FROM j GROUP BY ALL)
+SELECT *, CASE WHEN input_tokens + cache_read_tokens > 0
+               THEN cache_read_tokens / (input_tokens + cache_read_tokens) END AS cache_read_share
+FROM a
+"""
