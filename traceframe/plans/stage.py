@@ -41,4 +41,5 @@ def materialize(df: DataFrame) -> DataFrame:
         return df
     path = f"{base.rstrip('/')}/stages/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so the read skips inferring it from file footers.
+    return spark.read.schema(df.schema).parquet(path)
