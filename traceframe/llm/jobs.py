@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traceframe.llm import language, quality, toxicity
+from traceframe.llm import (bpe, decontamination, language, licenses, near_duplicates, quality, sharding, token_counts,
+                            toxicity)
 from traceframe.llm.sampling import in_fold
 from traceframe.sources.tables import read_table
 
 QUALITY_LEAST = 0.7         # documents that score less are of low quality
 TOXICITY_MOST = 0.3         # documents that score this or more are toxic
+CONTEXT_TOKENS = 2048       # documents with more tokens do not fit into one context
 
 
 def language_id(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +47,58 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), F.col("toxicity.score").alias("score"),
                     (F.col("toxicity.score") >= TOXICITY_MOST).cast("int").alias("predicted"),
                     F.col("toxicity.passages").alias("passages")))
+
+
+def shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, with equal texts in one shard."""
+    return (sharding.shard_documents(read_table(spark, root, "documents"), "doc_id", "text", 8)
+            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                    F.lit(None).cast("int").alias("grown_shard")))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices of every document: where the phrases stand, and the labels of both."""
+    found = licenses.license_spans(read_table(spark, root, "documents"), "doc_id", "text")
+    phrases = F.filter("spans", lambda s: s["phrase"])
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda s: s["first_word"])).cast("long").alias("first_word"),
+        F.array_max(F.transform(phrases, lambda s: s["first_word"])).cast("long").alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"))
+
+
+def decontamination_report(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in benchmark passages; it is contaminated if they are a twentieth or more."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = decontamination.with_contamination(docs, read_table(spark, root, "benchmark"), "item_id", "text")
+    return found.select(
+        "doc_id", "contamination.n_words", "contamination.n_hit",
+        F.size("contamination.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("contamination.items", ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated(F.col("contamination")).alias("contaminated"), "contamination.passages")
+
+
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def bpe_round_trip(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return bpe.with_round_trip(docs, tokenizer_file or _tokenizer_file()).select("doc_id", "tokens.*")
+
+
+def token_counts_report(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of ``CONTEXT_TOKENS``."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return (token_counts.with_token_count(docs, tokenizer_file or _tokenizer_file())
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                    (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")))
+
+
+def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near-duplicates of every document, named after its least ``doc_id``."""
+    return (near_duplicates.near_duplicates(read_table(spark, root, "documents"), "doc_id", "text")
+            .select("doc_id", "class_id", "class_size"))
