@@ -264,25 +264,32 @@ def decoded(spark: SparkSession, ids: str, tokenizer_file: str) -> Column:
     return decode(F.col(ids))
 
 
-def with_round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str = "tokens") -> DataFrame:
+def with_round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str = "tokens",
+                    keep_ids: bool = False) -> DataFrame:
     """``docs`` with the struct column ``into``: number of ids of the text, and SHA-256 digests of both directions.
 
     ``ids_sha256`` is taken over the ids as little-endian unsigned 32-bit
     integers, ``decoded_sha256`` over the text decoded from them, in UTF-8.  The
-    ids themselves stay with the task, so nothing but digests is kept of long
-    texts.  A column named ``into`` is replaced.
+    ids themselves follow as ``ids`` if ``keep_ids`` is set.  A column named
+    ``into`` is replaced.
     """
     spec = _shared(docs.sparkSession, tokenizer_file)
+    kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
 
-    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string" + ", ids: array<int>" * keep_ids + ">")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = word_bpe(spec.value)
         for texts in batches:
-            rows = [(len(ids) // 4, _sha256(ids), _sha256(bpe.decode(ids).encode()))
-                    for ids in bpe.encode(texts)]
-            n, ids, back = zip(*rows) if rows else ((), (), ())
-            yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(back, pa.string())],
-                                             ["n_tokens", "ids_sha256", "decoded_sha256"])
+            rows, kept = [], [b""]
+            for ids in bpe.encode(texts):
+                rows.append((len(ids) // 4, _sha256(ids), _sha256(bpe.decode(ids).encode())))
+                if keep_ids:
+                    kept.append(ids)
+            columns = [pa.array(v, kind) for v, kind in zip(zip(*rows) if rows else ((),) * 3, kinds.values())]
+            if keep_ids:
+                ends = pa.array(np.cumsum([len(i) // 4 for i in kept]), pa.int32())
+                columns.append(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(kept), "<i4"))))
+            yield pa.StructArray.from_arrays(columns, [*kinds, *["ids"] * keep_ids])
 
     return docs.withColumn(into, both(F.col(text)))
 

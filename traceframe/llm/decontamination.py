@@ -77,23 +77,21 @@ def is_contaminated(found: Column) -> Column:
     return (found["n_hit"] > 0) & (found["n_hit"] * 20 >= found["n_words"])
 
 
-def with_contamination(docs: DataFrame, items: DataFrame, item_key: str, item_text: str, text: str = "text",
-                       into: str = "contamination", width: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` with the struct column ``into``: ``n_words``, ``n_hit``, ``items`` and ``passages`` of the whole text.
+def contamination_of(items: DataFrame, item_key: str, item_text: str, text: str, width: int = WINDOW_WORDS) -> Column:
+    """``struct<n_words, n_hit, items, passages>`` of the whole text.
 
     A window is ``width`` consecutive words of an item, or the whole item if it
     has fewer.  ``n_hit`` counts the document's words inside any window that
     occurs in it, ``items`` lists the ids of items with such windows, sorted as
     text, and ``passages`` where they stand, in characters.  A null text has no
-    words; items without an id or without words are left out.  A column named
-    ``into`` is replaced.
+    words; items without an id or without words are left out.
     """
     usable = items.where(F.col(item_key).isNotNull() & F.col(item_text).isNotNull())
     size = usable.agg(F.sum(F.size(F.split(item_text, r"\s+")))).first()[0] or 0
     if size > MOST_ITEM_WORDS:
         raise ValueError(f"the test items hold {size} words; at most {MOST_ITEM_WORDS} fit into one automaton")
     rows = usable.select(F.col(item_key).cast("string"), F.col(item_text)).collect()
-    held = docs.sparkSession.sparkContext.broadcast(tuple(sorted((r[0], r[1]) for r in rows)))
+    held = items.sparkSession.sparkContext.broadcast(tuple(sorted((r[0], r[1]) for r in rows)))
 
     @F.arrow_udf(_FOUND_TYPE)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -103,4 +101,10 @@ def with_contamination(docs: DataFrame, items: DataFrame, item_key: str, item_te
             whole = memoryview(data)
             yield pa.array([scan(found, bytes(whole[a:b])) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], _FOUND)
 
-    return docs.withColumn(into, search(F.col(text)))
+    return search(F.col(text))
+
+
+def with_contamination(docs: DataFrame, items: DataFrame, item_key: str, item_text: str, text: str = "text",
+                       into: str = "contamination", width: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` with the struct column ``into`` of :func:`contamination_of`; a column of that name is replaced."""
+    return docs.withColumn(into, contamination_of(items, item_key, item_text, text, width))

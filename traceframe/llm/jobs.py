@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traceframe.llm import (bpe, decontamination, language, licenses, near_duplicates, quality, sharding, token_counts,
-                            toxicity)
+from traceframe.llm import (bpe, decontamination, language, licenses, near_duplicates, neighbours, quality, sharding,
+                            token_counts, toxicity)
 from traceframe.llm.sampling import in_fold
 from traceframe.sources.tables import read_table
 
@@ -26,14 +26,15 @@ def language_id(spark: SparkSession, root: str) -> DataFrame:
                     F.col("language.score").alias("score")))
 
 
-def _training_labels(spark: SparkSession, root: str) -> DataFrame:
+def training_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The three quarters of the labels that models learn from."""
     return read_table(spark, root, "labels").where(~in_fold("doc_id", 4, 2))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the labels; the others are ``held_out``."""
     docs = read_table(spark, root, "documents")
-    model = quality.train_quality_model(docs, _training_labels(spark, root), "doc_id", "text", "quality")
+    model = quality.train_quality_model(docs, training_labels(spark, root), "doc_id", "text", "quality")
     return (quality.with_quality(docs.select("doc_id", "text"), model)
             .select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), F.col("quality").alias("score"),
                     (F.col("quality") >= QUALITY_LEAST).cast("int").alias("predicted")))
@@ -42,7 +43,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labels; the others are ``held_out``."""
     docs = read_table(spark, root, "documents")
-    model = toxicity.train_toxicity_model(docs, _training_labels(spark, root), "doc_id", "text", "toxic")
+    model = toxicity.train_toxicity_model(docs, training_labels(spark, root), "doc_id", "text", "toxic")
     return (toxicity.with_toxicity(docs.select("doc_id", "text"), model)
             .select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), F.col("toxicity.score").alias("score"),
                     (F.col("toxicity.score") >= TOXICITY_MOST).cast("int").alias("predicted"),
@@ -80,20 +81,21 @@ def decontamination_report(spark: SparkSession, root: str) -> DataFrame:
         decontamination.is_contaminated(F.col("contamination")).alias("contaminated"), "contamination.passages")
 
 
-def _tokenizer_file() -> str:
+def default_tokenizer() -> str:
+    """The word-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def bpe_round_trip(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return bpe.with_round_trip(docs, tokenizer_file or _tokenizer_file()).select("doc_id", "tokens.*")
+    return bpe.with_round_trip(docs, tokenizer_file or default_tokenizer()).select("doc_id", "tokens.*")
 
 
 def token_counts_report(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a context of ``CONTEXT_TOKENS``."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return (token_counts.with_token_count(docs, tokenizer_file or _tokenizer_file())
+    return (token_counts.with_token_count(docs, tokenizer_file or default_tokenizer())
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
                     (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")))
 
@@ -102,3 +104,11 @@ def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near-duplicates of every document, named after its least ``doc_id``."""
     return (near_duplicates.near_duplicates(read_table(spark, root, "documents"), "doc_id", "text")
             .select("doc_id", "class_id", "class_size"))
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product, among all others."""
+    index = neighbours.build_index(read_table(spark, root, "embeddings"), "vec_id", "embedding")
+    if index is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return neighbours.search(index, F.col("id") % 20 == 0, 20).select("query_id", "rank", F.col("id").alias("vec_id"), "score")

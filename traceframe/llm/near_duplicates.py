@@ -199,9 +199,16 @@ def near_duplicates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with one row of each class of :func:`near_duplicates`, the one with the least key."""
-    kept = (near_duplicates(docs, key, text).where(F.col(key).eqNullSafe(F.col("class_id")) & (F.col("text_id") == F.col("class_text")))
-            .select(F.col(key).alias("_key"), F.col("text_id").alias("_text_id")).distinct())
-    named = docs.withColumn("_text", F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
-    return (named.join(kept, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text") == F.col("_text_id")), "left_semi")
-            .dropDuplicates([key, "_text"]).drop("_text"))
+    """``docs`` with one row of each class of :func:`near_duplicates`, the one with the least key.
+
+    The keys of the other rows, not the documents, are shuffled; they are
+    broadcast where they are few.
+    """
+    rows = near_duplicates(docs, key, text)
+    first = F.col(key).eqNullSafe(F.col("class_id")) & (F.col("text_id") == F.col("class_text"))
+    others = materialize(rows.where(~first).select(F.col(key).alias("_key"), F.col("text_id").alias("_text_id")).distinct())
+    repeated = rows.where(first).groupBy(key, "text_id").count().where("count > 1").isEmpty() is False
+    content = F.md5(F.coalesce(docs[text], F.lit("")).cast("binary"))
+    kept = docs.join(F.broadcast(others) if others.count() <= MOST_BROADCAST else others,
+                     docs[key].eqNullSafe(others["_key"]) & (content == others["_text_id"]), "left_anti")
+    return kept.dropDuplicates([key, text]) if repeated else kept

@@ -184,17 +184,21 @@ def _measured(model: ToxicityModel, text: str) -> Column:
     return measure(F.col(text))
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text", into: str = "toxicity") -> DataFrame:
-    """``docs`` with the column ``into``: ``struct<score, passages>`` of the whole text.
+def toxicity_of(model: ToxicityModel | None, text: str) -> Column:
+    """``struct<score, passages>`` of the whole text.
 
     ``score`` is the probability that the text is toxic, and ``passages`` lists
     its significant toxic passages by the numbers of their first and last
-    words.  A null text counts as empty; without a model every score is 0.  A
-    column named ``into`` is replaced.
+    words.  A null text counts as empty; without a model every score is 0.
     """
     if model is None:
         none = F.array().cast("array<struct<first_word: int, last_word: int, score: double>>")
-        return docs.withColumn(into, F.struct(F.lit(0.0).alias("score"), none.alias("passages")))
+        return F.struct(F.lit(0.0).alias("score"), none.alias("passages"))
     found = _measured(model, text)
     score = 1 / (1 + F.exp(-(F.log1p(found["surprise"]) * model.slope + model.offset)))
-    return docs.withColumn(into, F.struct(score.alias("score"), found["passages"].alias("passages")))
+    return F.struct(score.alias("score"), found["passages"].alias("passages"))
+
+
+def with_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text", into: str = "toxicity") -> DataFrame:
+    """``docs`` with the struct column ``into`` of :func:`toxicity_of`; a column of that name is replaced."""
+    return docs.withColumn(into, toxicity_of(model, text))
