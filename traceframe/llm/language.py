@@ -146,9 +146,9 @@ def train_language_model(docs: DataFrame, labelled: DataFrame, key: str, text: s
 
     None if none of these texts has a letter.
     """
-    place = F.pmod(F.xxhash64(key), F.greatest(F.length(text) - TRAINING_CHARS, F.lit(0)) + 1).cast("int") + 1
-    usable = labelled_sample(docs, labelled, key, language, size).where(F.col(text).rlike(r"\p{L}"))
-    rows = collected(usable, F.substring(F.col(text), place, F.lit(TRAINING_CHARS)).alias("piece"))
+    place = F.pmod(F.xxhash64("_key"), F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1).cast("int") + 1
+    usable = labelled_sample(docs, labelled, key, text, language, size).where(F.col("text").rlike(r"\p{L}"))
+    rows = collected(usable, F.substring(F.col("text"), place, F.lit(TRAINING_CHARS)).alias("piece"))
     return fit([r.piece for r in rows], [str(r.label) for r in rows]) if rows else None
 
 

@@ -127,7 +127,8 @@ def search(index: PermutationIndex, queries: Column, k: int) -> DataFrame:
     ``k`` rows for each query.  A query is never its own neighbour; ties go to
     the smaller id.
     """
-    asked = index.rows.where(queries)
+    asked = index.rows.where(queries).select("id", "vector")
+    pivots = index.pivots
     blocks, query_blocks = -(-index.size // BLOCK), max(1, -(-asked.count() // QUERY_BLOCK))
     own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -135,9 +136,13 @@ def search(index: PermutationIndex, queries: Column, k: int) -> DataFrame:
     right = asked.withColumn("query_block", own(query_blocks)).withColumn("block", every(blocks))
 
     def compare(vectors: pa.Table, wanted: pa.Table) -> pa.Table:
-        sides = [(t["id"].to_numpy(), matrix(t["vector"].combine_chunks()), matrix(t["near"].combine_chunks(), np.int64))
-                 for t in (vectors, wanted) if t.num_rows]
-        found = search_block(*sides[0], *sides[1], k) if len(sides) == 2 else []
+        found = []
+        if vectors.num_rows and wanted.num_rows:
+            rows, asked_rows = (matrix(t["vector"].combine_chunks()) for t in (vectors, wanted))
+            # A query's length doesn't matter: as one of the longest vectors it has nothing in the added component.
+            order = nearest_pivots(longer(asked_rows, 0.0), pivots)
+            found = search_block(vectors["id"].to_numpy(), rows, matrix(vectors["near"].combine_chunks(), np.int64),
+                                 wanted["id"].to_numpy(), asked_rows, order, k)
         a, b, score = zip(*found) if found else ((), (), ())
         return pa.table({"query_id": pa.array(a, pa.int64()), "id": pa.array(b, pa.int64()), "score": pa.array(score, pa.float64())})
 

@@ -150,7 +150,7 @@ def train_quality_model(docs: DataFrame, labelled: DataFrame, key: str, text: st
     """
     usable = labelled.where(F.col(label).isin(0, 1))
     shares = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
-    rows = collected(labelled_sample(docs, usable, key, label, size), statistics_of(text).alias("statistics"))
+    rows = collected(labelled_sample(docs, usable, key, text, label, size), statistics_of("text").alias("statistics"))
     if not rows:
         return None
     y = np.array([r.label for r in rows], float)

@@ -11,8 +11,8 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds == fold
 
 
-def labelled_sample(docs: DataFrame, labelled: DataFrame, key: str, label: str, size: int) -> DataFrame:
-    """Rows of ``docs`` that at most ``size`` rows of ``labelled`` name by ``key``, with ``_label``.
+def labelled_sample(docs: DataFrame, labelled: DataFrame, key: str, text: str, label: str, size: int) -> DataFrame:
+    """``(_key, _label, text)`` of the documents that at most ``size`` rows of ``labelled`` name by ``key``.
 
     Labels get about as many rows each.  Labelled rows are ranked by a
     pseudo-random arrival time that comes earlier the rarer their label, and
@@ -28,7 +28,8 @@ def labelled_sample(docs: DataFrame, labelled: DataFrame, key: str, label: str,
     chosen = (known.join(counts, F.col("_label") == F.col("_of"))
               .select("_key", "_label", (-F.log(uniform) * F.col("_count")).alias("_arrival"))
               .orderBy("_arrival", "_key", "_label").limit(size).select("_key", "_label"))
-    return docs.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
+    texts = docs.select(F.col(key).alias("_document"), F.col(text).alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("_document") == F.col("_key")).drop("_document")
 
 
 def collected(sample: DataFrame, *payload: Column) -> list[Row]:

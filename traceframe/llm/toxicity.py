@@ -133,10 +133,10 @@ def train_toxicity_model(docs: DataFrame, labelled: DataFrame, key: str, text: s
     """
     usable = labelled.where(F.col(label).isin(0, 1))
     shares = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
-    sample = labelled_sample(docs, usable, key, label, size)
+    sample = labelled_sample(docs, usable, key, text, label, size)
     if not shares:
         return None
-    counts = (sample.select("_label", F.inline(words_in_context(text))).distinct().groupBy("word")
+    counts = (sample.select("_label", F.inline(words_in_context("text"))).distinct().groupBy("word")
               .agg(F.sum("_label").cast("double").alias("toxic"), F.sum(1 - F.col("_label")).cast("double").alias("clean")))
     terms = log_odds(counts).where((F.col("z") >= LEAST_Z) & (F.col("delta") >= LEAST_LOG_ODDS)).orderBy(F.desc("z"), "word").limit(TERMS).collect()
     hashes = np.array([r.word for r in terms], np.int64).view(np.uint64)
@@ -144,7 +144,7 @@ def train_toxicity_model(docs: DataFrame, labelled: DataFrame, key: str, text: s
     rest = lambda name: 1 - min(0.99, sum(r[name] for r in terms))
     model = ToxicityModel(hashes[order], np.array([r.delta for r in terms])[order],
                           min(-0.005, float(np.log(rest("share_toxic") / rest("share_clean")))))
-    rows = collected(sample, _measured(model, text).alias("measured"))
+    rows = collected(sample, _measured(model, "text").alias("measured"))
     y = np.array([r.label for r in rows], float)
     weight = np.array([shares[v] / max((y == v).sum(), 1) for v in y])
     model.slope, model.offset = calibrate(np.array([r.measured.surprise for r in rows]), y, weight / weight.sum())
