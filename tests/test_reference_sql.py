@@ -54,6 +54,7 @@ CASES = [
     ("trace_upsert", events.trace_upsert, events.TRACE_UPSERT_SQL),
     ("non_feedback_turns", transcripts.non_feedback_turns, transcripts.NON_FEEDBACK_TURNS_SQL),
     ("subagent_transcripts", sessions.subagent_transcripts, sessions.SUBAGENT_TRANSCRIPTS_SQL),
+    ("subagent_usage", sessions.subagent_usage, sessions.SUBAGENT_USAGE_SQL),
     ("tool_spans", export.tool_spans, export.TOOL_SPANS_SQL),
     ("hook_event_ingest", events.hook_event_ingest, events.HOOK_EVENT_INGEST_SQL),
     ("compaction_spans", events.compaction_spans, events.COMPACTION_SPANS_SQL),

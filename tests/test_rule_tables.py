@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from traceframe.functions import text as T
 from traceframe.plans.events import ingestion_policy_of
 
@@ -30,63 +28,44 @@ def test_score_ids_pinned_deterministic_and_uuid_shaped(spark):
     assert again == got
 
 
-# Feedback-command matrix under a made-up command namespace "acme-tracing".
-NS = "acme-tracing"
-COMMANDS = [
-    ("/feedback up", True), ("/feedback down great answer", True), ("/journey up", True),
-    ("/journey down", True), ("/feedback", True), ("/journey", True), ("  /feedback up", True),
-    ("\t/feedback up", True), (f"/{NS}:feedback up", True), (f"/{NS}:journey down", True),
-    ("/feedbackish", False), ("/feedback-something", False), ("/journey-style", False),
-    ("I want to give /feedback up", False), ("", False), ("/help", False), ("/Feedback up", False),
-    ("/FEEDBACK", False), ("/journey:foo", False), ("/acme:feedback", False),
-    ("　/feedback up", True), ("/feedback up", True), (None, False),
-]
-
+NAMESPACE = "robot"
 
-def test_feedback_command_matrix(spark):
-    df = spark.createDataFrame([(p,) for p, _ in COMMANDS], "p string")
-    got = [r[0] for r in df.select(T.is_feedback_command("p", NS)).collect()]
-    assert got == [want for _, want in COMMANDS]
-    names = [r[0] for r in df.select(T.feedback_command_name("p", NS)).collect()]
-    assert names[:4] == ["feedback", "feedback", "journey", "journey"]
-    assert names[10] is None
-
-
-ARGS = [
-    ("", (None, None, "missing direction")),
-    ("   ", (None, None, "missing direction")),
-    ("up", ("up", None, None)),
-    ("down", ("down", None, None)),
-    ("UP", ("up", None, None)),
-    ("Down", ("down", None, None)),
-    ("up great", ("up", "great", None)),
-    ("up great answer", ("up", "great answer", None)),
-    ("down  too verbose  ", ("down", "too verbose", None)),
-    ("down  the  output  was  truncated  ", ("down", "the  output  was  truncated", None)),
-    ("maybe", (None, None, "unknown direction 'maybe'")),
-    ("sideways meh", (None, None, "unknown direction 'sideways'")),
+# A prompt, and the feedback command that it is; made up for the test.
+PROMPTS = [
+    ("/journey", "journey"), ("/feedback\tdown\nthe tests still fail", "feedback"), ("\n \u2003/robot:journey  up", "journey"),
+    ("\u00a0/feedback\u3000up", "feedback"), ("/robot:feedback", "feedback"),
+    ("/feedbacks up", None), ("/journey-x", None), ("/Journey up", None), ("/robots:feedback up", None), ("/robot:", None),
+    ("fix it, then /journey up", None), ("feedback up", None), ("//feedback", None), ("/ feedback", None), (" ", None), (None, None),
 ]
 
 
-def test_feedback_argument_table(spark):
-    df = spark.createDataFrame([(a,) for a, _ in ARGS], "a string")
-    got = [tuple(r[0]) for r in df.select(T.parse_feedback_args("a")).collect()]
-    assert got == [want for _, want in ARGS]
+def test_prompts_that_are_feedback_commands(spark):
+    df = spark.createDataFrame([(p,) for p, _ in PROMPTS], "p string")
+    got = df.select(T.is_feedback_command("p", NAMESPACE), T.feedback_command_name("p", NAMESPACE)).collect()
+    assert [tuple(r) for r in got] == [(name is not None, name) for _, name in PROMPTS]
 
 
-# (per-project switch, owner default) -> traced
-POLICY = [
-    ("true", None, True), ("true", "all", True), ("true", "opt-in", True),
-    ("false", None, False), ("false", "all", False), ("false", "opt-in", False),
-    ("TRUE", None, True), ("True", None, True), ("  true  ", None, True), ("FALSE", None, False),
-    (None, "all", True), (None, "ALL", True), (None, " all ", True),
-    (None, "opt-in", False), (None, "off", False), (None, "yes", False), (None, "", False),
-    (None, None, False), ("", None, False), ("   ", None, False), ("", "all", True),
-    ("yes", None, False), ("1", None, False), ("yes", "all", True), (" true\t", None, True),
+# Argument text, and its direction, comment and error.
+ARGUMENTS = [
+    (None, (None, None, "missing direction")), ("\u2003\n", (None, None, "missing direction")),
+    ("\tdOwN\n", ("down", None, None)), ("uP it\nworks  now\u00a0", ("up", "it\nworks  now", None)),
+    ("down\u3000slow", ("down", "slow", None)), ("Upwards ok", (None, None, "unknown direction 'Upwards'")),
+    ("+1", (None, None, "unknown direction '+1'")), ("up,down", (None, None, "unknown direction 'up,down'")),
 ]
 
 
-@pytest.mark.parametrize("override,default,want", POLICY)
-def test_tracing_policy_matrix(spark, override, default, want):
-    df = spark.createDataFrame([("/p", override, default)], "cwd string, trace_override string, user_default string")
-    assert ingestion_policy_of(df).first()["traced"] is want
+def test_arguments_of_feedback_runs(spark):
+    df = spark.createDataFrame([(a,) for a, _ in ARGUMENTS], "a string")
+    assert [tuple(r[0]) for r in df.select(T.parse_feedback_args("a")).collect()] == [want for _, want in ARGUMENTS]
+
+
+def test_tracing_policy(spark):
+    """A switch of true or false decides; after anything else, only a default of ``all`` traces the project."""
+    switches = {"\u00a0True\n": True, "fAlse ": False, "0": None, "t rue": None, "\t": None, None: None}
+    defaults = {"aLl\u2003": True, "a ll": False, "none": False, " ": False, None: False}
+    cases = [(f"/{i}/{j}", s, d) for i, s in enumerate(switches) for j, d in enumerate(defaults)]
+    got = {r.cwd: (r.traced, r.rule) for r in ingestion_policy_of(
+        spark.createDataFrame(cases, "cwd string, trace_override string, user_default string")).collect()}
+    for cwd, s, d in cases:
+        decided = switches[s] is not None
+        assert got[cwd] == (switches[s] if decided else defaults[d], "override" if decided else "default"), (s, d)

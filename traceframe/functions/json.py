@@ -8,7 +8,7 @@ fixed schema would merge "absent" and "null", so it is not used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON insignificant white space.
@@ -24,11 +24,20 @@ def _c(x: str | Column) -> Column:
 def parse_json_strict(raw: str | Column) -> Column:
     """VARIANT of ``raw`` if it is one complete JSON value, else NULL.
 
-    Spark's parser stops after the first value and ignores trailing text, so
-    the text must also have the outer shape of a single value.
+    Spark's parser stops after the first value and ignores trailing text.  The
+    text is therefore parsed as the only element of an array, so that a second
+    value glued to the first one is an error, and must also have the outer
+    shape of a single value.
     """
     r = _c(raw)
-    return F.when(r.rlike(_VALUE_TEXT), F.try_parse_json(r))
+    whole = F.array(F.try_parse_json(F.concat(F.lit("["), r, F.lit("]"))))
+    only = F.transform(whole, lambda a: F.when(get(a, "$[1]").isNull(), get(a, "$[0]")))
+    return F.when(r.rlike(_VALUE_TEXT), only[0])
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a key; the last value counts, as JSON readers commonly have it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def is_json_object_text(raw: str | Column, parsed: Column) -> Column:
@@ -107,5 +116,5 @@ def json_string_literal(s: Column) -> Column:
 
 
 def iso_timestamp(s: Column) -> Column:
-    """ISO-8601 text to TIMESTAMP; NULL if empty or unparsable."""
-    return F.try_to_timestamp(F.nullif(s, F.lit("")))
+    """ISO-8601 text to TIMESTAMP; NULL if unparsable or without a date."""
+    return F.when(s.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_timestamp(s))

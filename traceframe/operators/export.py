@@ -65,28 +65,33 @@ def usage_details() -> dict[str, Column]:
 def observation_names(turns: DataFrame, gens: DataFrame, calls: DataFrame,
                       prefix: str = config.DEFAULT_PREFIX) -> DataFrame:
     """``session_id, turn_key, kind, pos, name`` of trace, generation and tool records."""
+    return _named_records(turns, gens, calls, prefix).drop("call_index", "tool_pos")
+
+
+def _named_records(turns: DataFrame, gens: DataFrame, calls: DataFrame, prefix: str) -> DataFrame:
+    """Records of :func:`observation_names` with the model call they belong to and a tool's place in it."""
+    none = F.lit(0)
     tr = turns.select("session_id", "turn_key", F.lit("trace").alias("kind"), F.lit(0).alias("pos"),
-                      F.concat(F.lit(f"{prefix} - Turn "), F.col("turn_number").cast("string")).alias("name"))
+                      F.concat(F.lit(f"{prefix} - Turn "), F.col("turn_number").cast("string")).alias("name"), none.alias("call_index"),
+                      none.alias("tool_pos"))
     gname = F.when(F.col("call_total") > 1, F.concat(F.lit("LLM Call "), F.col("call_index").cast("string"), F.lit("/"),
                                                      F.col("call_total").cast("string"))
                    ).otherwise(F.lit(f"{prefix} Response"))
     ge = gens.select("session_id", "turn_key", F.lit("generation").alias("kind"),
-                     F.col("call_index").cast("int").alias("pos"), gname.alias("name"))
+                     F.col("call_index").cast("int").alias("pos"), gname.alias("name"), "call_index",
+                     none.alias("tool_pos"))
     to = calls.select("session_id", "turn_key", F.lit("tool").alias("kind"),
                       (F.col("call_index") * 1000 + F.col("pos")).cast("int").alias("pos"),
-                      F.concat(F.lit("Tool: "), F.coalesce("name", F.lit(""))).alias("name"))
+                      F.concat(F.lit("Tool: "), F.coalesce("name", F.lit(""))).alias("name"), "call_index",
+                      F.col("pos").alias("tool_pos"))
     return tr.unionByName(ge).unionByName(to)
 
 
-def emission_order(names: DataFrame, chunk_lines: int = config.LINE_CHUNK_LINES) -> DataFrame:
+def emission_order(turns: DataFrame, gens: DataFrame, calls: DataFrame,
+                   chunk_lines: int = config.LINE_CHUNK_LINES) -> DataFrame:
     """Rank records per session: by turn, trace first, each generation followed by its tools."""
-    kind = F.col("kind")
-    call = (F.when(kind == "trace", F.lit(0)).when(kind == "generation", F.col("pos"))
-            .otherwise(F.floor(F.col("pos") / 1000)))
-    sub = F.when(kind == "tool", F.lit(1)).otherwise(F.lit(0))
-    tool_pos = F.when(kind == "tool", F.col("pos") % 1000).otherwise(F.lit(0))
-    d = names.withColumns({"__o1": call, "__o2": sub, "__o3": tool_pos})
-    d = row_number_chunked(d, ["session_id"], ["turn_key", "__o1", "__o2", "__o3"],
+    d = _named_records(turns, gens, calls, config.DEFAULT_PREFIX).withColumn("is_tool", F.col("kind") == "tool")
+    d = row_number_chunked(d, ["session_id"], ["turn_key", "call_index", "is_tool", "tool_pos"],
                            value_chunk("turn_key", chunk_lines), "rank")
     return d.select("session_id", "turn_key", "kind", "pos", "rank")
 

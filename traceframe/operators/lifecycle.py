@@ -13,7 +13,7 @@ event of its session.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from traceframe import config
@@ -125,13 +125,14 @@ def event_turns(flagged: DataFrame, chunk_seconds: int = config.EVENT_CHUNK_SECO
                       {"turn_prompt_id": F.when(F.col("is_real_prompt"), F.col("event_id"))})
 
 
-def tool_durations(turned: DataFrame, chunk_seconds: int = config.EVENT_CHUNK_SECONDS) -> DataFrame:
+def tool_durations(turned: DataFrame) -> DataFrame:
     """Time each main-agent PostToolUse from the latest PreToolUse of the same tool id in its turn."""
     name = F.col("hook_event_name")
     pre_post = main_agent_events(turned).filter(name.isin("PreToolUse", "PostToolUse"))
     keyed = pre_post.filter(F.col("tool_use_id").isNotNull())
-    c = carry_last(keyed, ["session_id", "tool_use_id", "turn_prompt_id"], ORDER, _chunk(chunk_seconds),
-                   {"pre_ts": F.when(name == "PreToolUse", F.col("received_at"))})
+    # A tool id has a few events in a turn, so one plain window holds them.
+    so_far = Window.partitionBy("session_id", "tool_use_id", "turn_prompt_id").orderBy(*ORDER)
+    c = keyed.withColumn("pre_ts", F.last(F.when(name == "PreToolUse", F.col("received_at")), ignorenulls=True).over(so_far))
     posts = c.filter(name == "PostToolUse").unionByName(
         pre_post.filter((name == "PostToolUse") & F.col("tool_use_id").isNull())
         .withColumn("pre_ts", F.lit(None).cast("timestamp")))

@@ -70,17 +70,24 @@ def _line_blocks() -> Column:
 
 
 def _merge_adjacent_text(blocks: Column) -> Column:
-    """Concatenate runs of adjacent text blocks (no separator); other blocks break a run."""
-    def step(acc, b):
-        n = F.size(acc)
-        last = F.element_at(acc, -1)
-        joined = F.struct(F.lit("text").alias("btype"), F.concat(last["text"], b["text"]).alias("text"),
-                          *[F.lit(None).cast("string").alias(x) for x in ("thinking", "tool_id", "tool_name", "input")])
-        merge = (b["btype"] == "text") & (n > 0) & (last["btype"] == "text")
-        return F.when(F.coalesce(merge, F.lit(False)),
-                      F.concat(F.slice(acc, 1, n - 1), F.array(joined))).otherwise(F.concat(acc, F.array(b)))
-
-    return F.aggregate(blocks, F.array().cast(BLOCK_TYPE), step)
+    """Concatenate runs of adjacent text blocks (no separator); other blocks break a run.
+
+    The places where runs begin are found first and each run is sliced out
+    once, so the work grows with the number of blocks.
+    """
+    is_text = lambda i: F.coalesce(F.get(blocks, i)["btype"] == "text", F.lit(False))
+    places = F.when(F.size(blocks) > 0, F.sequence(F.lit(0), F.size(blocks) - 1)).otherwise(F.array().cast("array<int>"))
+    starts = F.filter(places, lambda i: (i == 0) | ~is_text(i) | ~is_text(i - 1))
+
+    def run(start, nth):
+        first = F.get(blocks, start)
+        texts = F.transform(F.slice(blocks, start + 1, F.coalesce(F.get(starts, nth + 1), F.size(blocks)) - start),
+                            lambda b: b["text"])
+        whole = F.when(~F.exists(texts, lambda t: t.isNull()), F.array_join(texts, ""))
+        return F.when(is_text(start), F.struct(F.lit("text").alias("btype"), whole.alias("text"), *[
+            F.lit(None).cast("string").alias(x) for x in ("thinking", "tool_id", "tool_name", "input")])).otherwise(first)
+
+    return F.transform(starts, run)
 
 
 def generations(bounded: DataFrame) -> DataFrame:

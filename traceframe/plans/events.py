@@ -71,7 +71,7 @@ def active_by_cwd(spark: SparkSession, root: str) -> DataFrame:
 def tool_durations(spark: SparkSession, root: str) -> DataFrame:
     """Pre/post tool pairing and run time of each main-agent tool run."""
     m = EventModel.load(spark, root)
-    return L.tool_durations(m.turned, m.chunk_seconds)
+    return L.tool_durations(m.turned)
 
 
 def compaction_spans(spark: SparkSession, root: str) -> DataFrame:

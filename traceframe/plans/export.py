@@ -56,7 +56,7 @@ def observation_names(spark: SparkSession, root: str, prefix: str = config.DEFAU
 def emission_order(spark: SparkSession, root: str) -> DataFrame:
     """Rank of every record in the per-session export order."""
     m = TranscriptModel.load(spark, root)
-    return X.emission_order(_names(m, config.DEFAULT_PREFIX), m.chunk_lines)
+    return X.emission_order(m.main_turns, m.main_generations, m.main_tool_calls, m.chunk_lines)
 
 
 def generation_records(m: TranscriptModel) -> DataFrame:
@@ -168,7 +168,7 @@ def tool_usage_summary(spark: SparkSession, root: str, accuracy: int = 10_000) -
     """Per tool name: calls, results, errors, timed calls and approximate p50/p95 run time."""
     calls = TranscriptModel.load(spark, root).tool_calls
     em = EventModel.load(spark, root)
-    d = L.tool_durations(em.turned, em.chunk_seconds)
+    d = L.tool_durations(em.turned)
     first = d.groupBy("session_id", "tool_use_id").agg(
         F.min_by("duration_ms", F.struct("end_ts", "event_id")).alias("run_ms"))
     j = calls.join(first, ["session_id", "tool_use_id"], "left")

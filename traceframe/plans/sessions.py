@@ -19,7 +19,7 @@ from traceframe.operators.asof import asof_match
 from traceframe.operators.ordered import carry_last
 from traceframe.plans.events import FLAGGED_EVENTS_SQL, PROMPT_LIFECYCLE_SQL, VALID_EVENTS_SQL
 from traceframe.plans.model import EventModel, TranscriptModel
-from traceframe.plans.transcripts import TRANSCRIPT_INGEST_SQL, TURNS_SQL
+from traceframe.plans.transcripts import GENERATIONS_SQL, SUBAGENT_TREE_SQL, TRANSCRIPT_INGEST_SQL, TURNS_SQL
 from traceframe.sources import transcripts
 
 INTERRUPTED = ("interrupted_by_prompt", "interrupted_by_session_end")
@@ -81,6 +81,32 @@ def subagent_transcripts(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n_lines"))
 
 
+def subagent_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Per subagent type: runs, runs that a known tool call launched, turns, model calls and tokens.
+
+    A run is one agent id of a session's transcripts; its type comes from the
+    latest stop event that names one run, and is ``Agent`` where none does.
+    """
+    tm, em = TranscriptModel.load(spark, root), EventModel.load(spark, root)
+    run = ["session_id", "agent_id"]
+    runs = tm.indexed.filter(F.col("agent_id").isNotNull()).select(*run).distinct()
+    types = (em.events.filter(F.col("hook_event_name") == "SubagentStop").groupBy(*run)
+             .agg(F.max(F.struct("received_at", "event_id", "agent_type"))["agent_type"].alias("agent_type")))
+    launched = (tm.main_tool_calls.select("session_id", F.col("result_agent_id").alias("agent_id"))
+                .filter(F.col("agent_id").isNotNull()).distinct().withColumn("launched", F.lit(1)))
+    turns = tm.turns.filter(F.col("agent_id").isNotNull()).groupBy(*run).agg(F.count("*").alias("n_turns"))
+    calls = tm.generations.filter(F.col("agent_id").isNotNull()).groupBy(*run).agg(
+        F.count("*").alias("n_generations"), F.sum("input_tokens").alias("input_tokens"),
+        F.sum("output_tokens").alias("output_tokens"))
+    every = runs
+    for part in (types, launched, turns, calls):
+        every = every.join(part, run, "left")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return (every.groupBy(F.coalesce(T.nonempty("agent_type"), F.lit("Agent")).alias("agent_type"))
+            .agg(F.count("*").alias("n_runs"), F.count("launched").alias("n_launched"), total("n_turns"), total("n_generations"),
+                 total("input_tokens"), total("output_tokens")))
+
+
 def prompt_turns(lifecycle: DataFrame, main_turns: DataFrame,
                  slack_seconds: int = config.PROMPT_MATCH_SLACK_SECONDS) -> DataFrame:
     """Match each real prompt to the main transcript turn it started.
@@ -271,3 +297,19 @@ SELECT prompt_event_id, session_id, tt[1] AS turn_key, tt[2] AS turn_number, tt[
   'warning' AS level
 FROM m WHERE tt IS NOT NULL
 """
+
+# Runs, turns, model calls and tokens per subagent type.
+SUBAGENT_USAGE_SQL = f"""
+WITH r AS (SELECT DISTINCT session_id, agent_id FROM ({TRANSCRIPT_INGEST_SQL}) WHERE agent_id IS NOT NULL),
+ty AS (SELECT DISTINCT ON (session_id, agent_id) session_id, agent_id, agent_type FROM ({FLAGGED_EVENTS_SQL})
+       WHERE hook_event_name = 'SubagentStop' ORDER BY session_id, agent_id, received_at DESC, event_id DESC),
+la AS (SELECT DISTINCT session_id, agent_id FROM ({SUBAGENT_TREE_SQL}) WHERE parent_turn_key IS NOT NULL),
+tn AS (SELECT session_id, agent_id, count(*) AS n FROM ({TURNS_SQL}) GROUP BY ALL),
+ge AS (SELECT session_id, agent_id, count(*) AS n, sum(input_tokens) AS i, sum(output_tokens) AS o
+       FROM ({GENERATIONS_SQL}) GROUP BY ALL)
+SELECT coalesce(nullif(ty.agent_type, ''), 'Agent') AS agent_type, count(*) AS n_runs, count(la.agent_id) AS n_launched,
+  coalesce(sum(tn.n), 0)::BIGINT AS n_turns, coalesce(sum(ge.n), 0)::BIGINT AS n_generations,
+  coalesce(sum(ge.i), 0)::BIGINT AS input_tokens, coalesce(sum(ge.o), 0)::BIGINT AS output_tokens
+FROM r LEFT JOIN ty USING (session_id, agent_id) LEFT JOIN la USING (session_id, agent_id)
+LEFT JOIN tn USING (session_id, agent_id) LEFT JOIN ge USING (session_id, agent_id) GROUP BY 1
+"""

@@ -240,10 +240,6 @@ def transcript_ingest(spark: SparkSession, root: str) -> DataFrame:
     return m.parsed.select("session_id", "agent_id", "file_path", "line_no", "raw", "valid", "msg_type", "ts")
 
 
-def read_lines_table(spark: SparkSession, root: str) -> DataFrame:
-    return tables.transcript_lines(spark, root)
-
-
 # Reference SQL (DuckDB, input tables as views under their names) stating
 # what the transcript jobs return, written independently of the Spark plans;
 # the test suite compares the jobs with it.

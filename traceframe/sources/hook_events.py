@@ -35,6 +35,7 @@ def parse(events: DataFrame, distinct: bool = True) -> DataFrame:
     ``distinct=False`` skips the de-duplication, for input that is already
     distinct (a stream de-duplicates with its own state).
     """
+    J.accept_repeated_keys(events.sparkSession)
     d = (dedupe(events) if distinct else events).withColumn("v", J.parse_json_strict("payload"))
     v = F.col("v")
     is_obj = J.is_json_object_text(F.col("payload"), v)

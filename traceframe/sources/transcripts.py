@@ -54,6 +54,7 @@ def index_lines(lines: DataFrame, chunk_bytes: int = config.LINE_CHUNK_BYTES) ->
 
 def parse_lines(indexed: DataFrame) -> DataFrame:
     """Add ``v`` (VARIANT or NULL), ``valid``, ``msg_type``, ``ts`` and the JSON kind of ``raw``."""
+    J.accept_repeated_keys(indexed.sparkSession)
     v = J.parse_json_strict("raw")
     d = indexed.withColumn("v", v)
     valid = J.is_json_object_text(F.col("raw"), F.col("v"))
@@ -106,7 +107,8 @@ def read_jsonl_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     from pyspark.sql import Window
     w = Window.partitionBy("file_path", "block_start")
     df = df.withColumn("byte_pos", F.col("block_start") + F.col("mid") - F.min("mid").over(w))
-    path = F.regexp_replace(F.col("file_path"), "^file:", "")
+    # The path column is URL-encoded, but a plus sign in it stands for itself.
+    path = F.url_decode(F.replace(F.regexp_replace("file_path", "^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
     sess = F.coalesce(
         F.nullif(F.regexp_extract(path, r"([^/]+)/subagents/agent-[^/]*\.jsonl$", 1), F.lit("")),
         F.regexp_extract(path, r"([^/]+)\.jsonl$", 1))
