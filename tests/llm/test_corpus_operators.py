@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import ODD, odd_documents, prose, words
+from corpora import ODD, odd_documents, prose, words
 from traceframe.llm import near_duplicates, neighbours, sharding
 from traceframe.llm.components import components
 

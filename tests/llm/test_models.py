@@ -6,7 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD, odd_documents
+from corpora import ODD, odd_documents
 from traceframe.llm import jobs, language, quality, toxicity
 
 

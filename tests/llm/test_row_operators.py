@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpora import ODD, odd_documents, prose, words
+from corpora import ODD, odd_documents, prose, words
 from traceframe.llm import bpe, decontamination, licenses, token_counts
 
 SPECIAL = [(20, "a<|endoftext|>b <|ENDOFTEXT|>"), (21, "It's 'tis !'s ΣΑΣ İ é, ×a÷"), (22, "aaaa aaa &&&a%%% 1234")]
