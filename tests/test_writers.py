@@ -3,6 +3,7 @@
 import os
 
 from conftest import rows
+from traceframe.functions import text as T
 from traceframe.plans import events, scoring, transcripts
 from traceframe.plans.writers import write_hook_event_ingest, write_score_table, write_transcript_ingest
 
@@ -41,6 +42,14 @@ def test_hook_event_ingest_written_once_per_event(spark, data_dir, tmp_path):
     assert rows(q, ["event_id", "reason"]) == rows(events.hook_event_quarantine(spark, root), ["event_id", "reason"])
 
 
+def test_turn_scores_name_traces(spark, data_dir):
+    """Nearly all scored prompts of the sample have a transcript turn, whose trace id the score carries."""
+    root = f"{data_dir}/sf0.01"
+    scores = scoring.score_table(spark, root).filter("name = 'turn_feedback'")
+    traces = transcripts.turns(spark, root).filter("agent_id is null").select(T.trace_id("session_id", "turn_key").alias("target_id"))
+    assert scores.join(traces, "target_id").count() >= 0.8 * scores.count() > 0
+
+
 def test_score_table_keyed_by_id_and_rerun_unchanged(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     out = str(tmp_path / "scores")

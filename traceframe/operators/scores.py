@@ -93,7 +93,11 @@ def current_scores(writes: DataFrame) -> DataFrame:
 
 
 def with_score_ids(scores: DataFrame) -> DataFrame:
-    """Add ``target_id`` (trace id of the turn, or the session id) and ``score_id``."""
-    target = F.when(F.col("name") == config.TURN_SCORE, T.trace_id("session_id", "prompt_event_id")) \
-        .otherwise(F.col("session_id"))
+    """Add ``target_id`` (trace id of the turn, or the session id) and ``score_id``.
+
+    ``turn_key`` is the transcript turn of the scored prompt; a prompt without
+    one has no trace, and its score keeps an id of its own.
+    """
+    turn = F.coalesce(F.col("turn_key").cast("string"), F.concat(F.lit("prompt "), F.col("prompt_event_id").cast("string")))
+    target = F.when(F.col("name") == config.TURN_SCORE, T.trace_id("session_id", turn)).otherwise(F.col("session_id"))
     return scores.withColumn("target_id", target).withColumn("score_id", T.score_id("target_id", "name"))

@@ -12,7 +12,8 @@ from traceframe import config
 from traceframe.functions import text as T
 from traceframe.operators import scores as S
 from traceframe.plans.events import FLAGGED_EVENTS_SQL, PROMPT_LIFECYCLE_SQL
-from traceframe.plans.model import EventModel
+from traceframe.plans.model import EventModel, TranscriptModel
+from traceframe.plans.sessions import prompt_turns
 from traceframe.sources import tables
 
 
@@ -54,8 +55,12 @@ def feedback_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_table(spark: SparkSession, root: str) -> DataFrame:
-    """Current scores keyed by their deterministic score id."""
-    cur = S.with_score_ids(S.current_scores(score_writes(spark, root)))
+    """Current scores keyed by their deterministic score id; a turn's score names the turn's trace."""
+    m = EventModel.load(spark, root)
+    turns = prompt_turns(m.lifecycle, TranscriptModel.load(spark, root, main_only=True).turns)
+    scores = current_scores_of(tables.feedback_invocations(spark, root), m)
+    cur = S.with_score_ids(scores.join(turns.select("prompt_event_id", F.col("turn.turn_key").alias("turn_key")),
+                                       "prompt_event_id", "left"))
     return cur.select("score_id", "name", "target_id", "session_id", "prompt_event_id", "value", "comment",
                       F.col("invoked_at").alias("scored_at"), "n_writes")
 
