@@ -23,10 +23,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traceframe.llm.words import LOWER, blocks, utf8
+from traceframe.llm.words import LOWER, blocks, text_udf, utf8
 
 #: A worker keeps what it has encoded, and starts anew when it knows so many pieces of text.
-MOST_KNOWN = 800_000
+MOST_KNOWN = 300_000
 #: Bytes of text encoded together, or one longer text.
 BATCH_BYTES = 4 << 20
 
@@ -241,7 +241,7 @@ def encoded(spark: SparkSession, text: str, tokenizer_file: str) -> Column:
     """
     spec = _shared(spark, tokenizer_file)
 
-    @F.arrow_udf("array<int>")
+    @text_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = word_bpe(spec.value)
         for texts in batches:
@@ -255,7 +255,7 @@ def decoded(spark: SparkSession, ids: str, tokenizer_file: str) -> Column:
     """Text that the tokenizer's library decodes from an array of ids, special tokens included; null gives an empty text."""
     spec = _shared(spark, tokenizer_file)
 
-    @F.arrow_udf("string")
+    @text_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = word_bpe(spec.value)
         for arrays in batches:
@@ -276,7 +276,7 @@ def with_round_trip(docs: DataFrame, tokenizer_file: str, text: str = "text", in
     spec = _shared(docs.sparkSession, tokenizer_file)
     kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
 
-    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string" + ", ids: array<int>" * keep_ids + ">")
+    @text_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string" + ", ids: array<int>" * keep_ids + ">")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = word_bpe(spec.value)
         for texts in batches:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traceframe.llm.words import IN_WORD, LOWER, utf8
+from traceframe.llm.words import IN_WORD, LOWER, text_udf, utf8
 
 WINDOW_WORDS = 13
 #: Every worker holds the automaton, so test sets have to be small: more words than this are refused.
@@ -93,7 +93,7 @@ def contamination_of(items: DataFrame, item_key: str, item_text: str, text: str,
     rows = usable.select(F.col(item_key).cast("string"), F.col(item_text)).collect()
     held = items.sparkSession.sparkContext.broadcast(tuple(sorted((r[0], r[1]) for r in rows)))
 
-    @F.arrow_udf(_FOUND_TYPE)
+    @text_udf(_FOUND_TYPE)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         found = automaton(held.value, width)
         for texts in batches:

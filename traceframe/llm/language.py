@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traceframe.llm.sampling import collected, labelled_sample
-from traceframe.llm.words import LOWER, blocks, utf8
+from traceframe.llm.words import LOWER, blocks, text_udf, utf8
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -162,7 +162,7 @@ def language_of(model: LanguageModel | None, text: str) -> Column:
     if model is None:
         return unknown
 
-    @F.arrow_udf("struct<language: string, score: double>")
+    @text_udf("struct<language: string, score: double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(model)
         names = pa.array(model.languages)

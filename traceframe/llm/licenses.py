@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from traceframe.llm.words import blocks, find_words, hash_runs, hash_words
+from traceframe.llm.words import blocks, find_words, hash_runs, hash_words, text_udf
 
 RUN = 3                     # words hashed together
 DRIFT = 6                   # most words between diagonals that are merged
@@ -71,7 +71,7 @@ def run_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def runs_of(text: str) -> Column:
     """``struct<n_words, runs>``: the text's number of words and the hashes of all its runs in order."""
 
-    @F.arrow_udf("struct<n_words: bigint, runs: array<bigint>>")
+    @text_udf("struct<n_words: bigint, runs: array<bigint>>")
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             n, runs, hashes = run_hashes(texts)

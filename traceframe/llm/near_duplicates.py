@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traceframe.llm.components import components
-from traceframe.llm.words import blocks, find_words, hash_runs, hash_words, mix
+from traceframe.llm.words import blocks, find_words, hash_runs, hash_words, mix, text_udf
 from traceframe.plans.stage import materialize
 
 RUN = 5                     # words in a row that make one element
@@ -108,7 +108,7 @@ def band_hashes(texts: pa.Array) -> pa.Array:
 def bands_of(text: str) -> Column:
     """Band hashes of the whole text, as an array of longs."""
 
-    @F.arrow_udf("array<bigint>")
+    @text_udf("array<bigint>")
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(band_hashes, batches)
 

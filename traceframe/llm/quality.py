@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traceframe.llm.sampling import collected, labelled_sample
-from traceframe.llm.words import blocks, find_words, hash_runs, hash_words
+from traceframe.llm.words import blocks, find_words, hash_runs, hash_words, text_udf
 
 TRAINING_TEXTS = 12_000     # most texts to train on
 BINS = 64
@@ -132,7 +132,7 @@ def fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, trees: int = 60, rate:
 def statistics_of(text: str) -> Column:
     """The text's ``STATISTICS`` as an array."""
 
-    @F.arrow_udf("array<float>")
+    @text_udf("array<float>")
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             x = statistics(texts)
@@ -164,7 +164,7 @@ def quality_of(model: QualityModel | None, text: str) -> Column:
     if model is None:
         return F.lit(0.5)
 
-    @F.arrow_udf("double")
+    @text_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(model.probability(statistics(texts)))

@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from traceframe.llm.words import text_udf
+
 CHUNK = 16_384              # characters encoded at once
 OVERLAP = 512               # characters that neighbouring chunks share at first
 AGREEING = 3                # words in a row that have to begin alike in both chunks
 #: A worker keeps counts of pieces of text, and starts anew when it knows so many.
-MOST_KNOWN = 800_000
+MOST_KNOWN = 400_000
 
 
 class TokenCounter:
@@ -122,7 +124,7 @@ def with_token_count(docs: DataFrame, tokenizer_file: str, text: str = "text", i
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.arrow_udf("bigint")
+    @text_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = token_counter(spec.value)
         for texts in batches:

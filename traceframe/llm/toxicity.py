@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traceframe.llm.sampling import collected, labelled_sample
-from traceframe.llm.words import blocks, find_words, hash_runs, hash_words
+from traceframe.llm.words import blocks, find_words, hash_runs, hash_words, text_udf
 
 TRAINING_TEXTS = 12_000     # most texts to train on
 TERMS = 20_000              # most words that may carry a score
@@ -106,7 +106,7 @@ def log_odds(counts: DataFrame) -> DataFrame:
 def words_in_context(text: str) -> Column:
     """Hashes of every word that stands between two others, and of the three together, as an array of structs."""
 
-    @F.arrow_udf("array<struct<word: bigint, context: bigint>>")
+    @text_udf("array<struct<word: bigint, context: bigint>>")
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             counts, words, contexts = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -167,7 +167,7 @@ def calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
 
 
 def _measured(model: ToxicityModel, text: str) -> Column:
-    @F.arrow_udf("struct<surprise: double, passages: array<struct<first_word: int, last_word: int, score: double>>>")
+    @text_udf("struct<surprise: double, passages: array<struct<first_word: int, last_word: int, score: double>>>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         passage = pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64())])
         for texts in batches:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -26,6 +28,19 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+#: Texts handed to a Python worker at a time, where the session keeps Spark's default of ten thousand rows, and their bytes.
+BATCH_ROWS, BATCH_BYTES = 1000, "16m"
+
+
+def text_udf(kind: str):
+    """``arrow_udf`` for functions of texts, which are long: batches are kept small, so that workers stay small."""
+    conf = SparkSession.active().conf
+    if conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000":
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return F.arrow_udf(kind)
+
+
 @dataclass
 class Words:
     """Words of a block of texts; positions are bytes of ``data``, which holds the lower-cased texts end to end."""
