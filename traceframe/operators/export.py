@@ -62,6 +62,17 @@ def usage_details() -> dict[str, Column]:
             "total": F.when(pos_i | pos_o, F.coalesce(i, F.lit(0)) + F.coalesce(o, F.lit(0)))}
 
 
+def generation_name(prefix: str = config.DEFAULT_PREFIX) -> Column:
+    """Display name of a generation: its place among the turn's model calls, if there are several."""
+    nth = F.concat(F.lit("LLM Call "), F.col("call_index").cast("string"), F.lit("/"), F.col("call_total").cast("string"))
+    return F.when(F.col("call_total") > 1, nth).otherwise(F.lit(f"{prefix} Response"))
+
+
+def tool_name() -> Column:
+    """Display name of a tool call."""
+    return F.concat(F.lit("Tool: "), F.coalesce("name", F.lit("")))
+
+
 def observation_names(turns: DataFrame, gens: DataFrame, calls: DataFrame,
                       prefix: str = config.DEFAULT_PREFIX) -> DataFrame:
     """``session_id, turn_key, kind, pos, name`` of trace, generation and tool records."""
@@ -74,15 +85,12 @@ def _named_records(turns: DataFrame, gens: DataFrame, calls: DataFrame, prefix:
     tr = turns.select("session_id", "turn_key", F.lit("trace").alias("kind"), F.lit(0).alias("pos"),
                       F.concat(F.lit(f"{prefix} - Turn "), F.col("turn_number").cast("string")).alias("name"), none.alias("call_index"),
                       none.alias("tool_pos"))
-    gname = F.when(F.col("call_total") > 1, F.concat(F.lit("LLM Call "), F.col("call_index").cast("string"), F.lit("/"),
-                                                     F.col("call_total").cast("string"))
-                   ).otherwise(F.lit(f"{prefix} Response"))
     ge = gens.select("session_id", "turn_key", F.lit("generation").alias("kind"),
-                     F.col("call_index").cast("int").alias("pos"), gname.alias("name"), "call_index",
+                     F.col("call_index").cast("int").alias("pos"), generation_name(prefix).alias("name"), "call_index",
                      none.alias("tool_pos"))
     to = calls.select("session_id", "turn_key", F.lit("tool").alias("kind"),
                       (F.col("call_index") * 1000 + F.col("pos")).cast("int").alias("pos"),
-                      F.concat(F.lit("Tool: "), F.coalesce("name", F.lit(""))).alias("name"), "call_index",
+                      tool_name().alias("name"), "call_index",
                       F.col("pos").alias("tool_pos"))
     return tr.unionByName(ge).unionByName(to)
 
@@ -197,6 +205,11 @@ def media_values(values: DataFrame, text_col: str = "text") -> DataFrame:
     """
     t = F.col(text_col)
     m = values.filter(t.rlike(DATA_URI))
+    return m.select("*", *[c.alias(k) for k, c in _media_columns(t).items()])
+
+
+def _media_columns(t: Column) -> dict[str, Column]:
+    """Content type, size and digest of the bytes in a base64 data URI."""
     payload = F.regexp_replace(F.regexp_extract(t, DATA_URI, 2), "[^A-Za-z0-9+/]", "")
     n = F.length(payload)
     usable = F.substring(payload, F.lit(1), n - F.when(n % 4 == 1, 1).otherwise(0))
@@ -204,8 +217,8 @@ def media_values(values: DataFrame, text_col: str = "text") -> DataFrame:
     pad = F.repeat(F.lit("="), (F.lit(4) - un % 4) % 4)
     decoded = F.unbase64(F.concat(usable, pad))
     nbytes = (F.floor(n / 4) * 3 + F.when(n % 4 == 2, 1).when(n % 4 == 3, 2).otherwise(0)).cast("bigint")
-    return m.select("*", F.regexp_extract(t, DATA_URI, 1).alias("content_type"), nbytes.alias("n_bytes"),
-                    F.base64(F.unhex(F.sha2(decoded, 256))).alias("sha256"))
+    return {"content_type": F.regexp_extract(t, DATA_URI, 1), "n_bytes": nbytes,
+            "sha256": F.base64(F.unhex(F.sha2(decoded, 256)))}
 
 
 def media_reference(content_type: Column, sha256: Column) -> Column:
@@ -213,6 +226,13 @@ def media_reference(content_type: Column, sha256: Column) -> Column:
     return F.concat(F.lit("[media "), content_type, F.lit(" sha256="), sha256, F.lit("]"))
 
 
+def without_media(text: str | Column) -> Column:
+    """``text``, or the media reference token where it is one whole base64 data URI."""
+    t = F.col(text) if isinstance(text, str) else text
+    media = _media_columns(t)
+    return F.when(t.rlike(DATA_URI), media_reference(media["content_type"], media["sha256"])).otherwise(t)
+
+
 def replace_media(values: DataFrame, text_col: str = "text") -> DataFrame:
     """``values`` with every whole-text data URI replaced by its media reference token.
 

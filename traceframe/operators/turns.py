@@ -150,13 +150,21 @@ def user_content_text(n: int = config.MAX_TEXT_CHARS) -> Column:
             .when(F.col("content_kind") == "ARRAY", J.json_text_at(F.col("raw"), CONTENT)))
 
 
+def prompt_text() -> Column:
+    """Opener content as typed: a string as it is, of an array its text blocks joined by line ends."""
+    v = F.col("v")
+    texts = F.transform(F.filter(J.array_at(v, CONTENT), lambda b: F.try_variant_get(b, "$.type", "string") == "text"),
+                        lambda b: F.coalesce(J.text_at(b, "$.text"), F.lit("")))
+    return F.when(F.col("content_kind") == "ARRAY", F.array_join(texts, "\n")).otherwise(J.text_at(v, CONTENT))
+
+
 def openers(bounded: DataFrame) -> DataFrame:
-    """Turn openers with ``user_text``, ``is_string`` and ``user_ts``."""
+    """Turn openers with ``user_text``, ``prompt_text``, ``is_string`` and ``user_ts``."""
     return (bounded.filter(F.col("is_opener"))
             .select("session_id", "agent_id", "file_path", F.col("line_no").alias("turn_key"),
                     user_content_text().alias("user_text"),
                     (F.col("content_kind") == "STRING").alias("is_string"),
-                    J.text_at(F.col("v"), CONTENT).alias("content_string"),
+                    prompt_text().alias("prompt_text"),
                     F.col("ts").alias("user_ts")))
 
 
@@ -164,7 +172,7 @@ def turns(bounded: DataFrame, gens: DataFrame, chunk_lines: int = config.LINE_CH
     """One row per answered turn.
 
     Columns: ``session_id, agent_id, file_path, turn_key, turn_number,
-    user_text, user_ts, n_calls, final_text, is_complete, content_string,
+    user_text, user_ts, n_calls, final_text, is_complete, prompt_text,
     is_string``.  ``is_complete``: some chunk ended with ``end_turn``, or the
     turn is not the file's last opened turn and no chunk has a ``stop_reason``
     key at all.
@@ -183,7 +191,7 @@ def turns(bounded: DataFrame, gens: DataFrame, chunk_lines: int = config.LINE_CH
     return t.select("session_id", "agent_id", "file_path", "turn_key",
                     F.col("turn_number").cast("int").alias("turn_number"),
                     "user_text", "user_ts", "n_calls", "final_text", "is_complete",
-                    "content_string", "is_string")
+                    "prompt_text", "is_string")
 
 
 def tool_results(bounded: DataFrame) -> DataFrame:

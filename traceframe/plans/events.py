@@ -5,7 +5,7 @@ Every function takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traceframe import config
@@ -107,6 +107,15 @@ def failure_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_failed"), F.count_distinct("session_id").alias("n_sessions"))
 
 
+def status_message() -> Column:
+    """Why a prompt of the lifecycle was not completed: the error with its details, or the user's interrupt."""
+    error = F.when(T.nonempty("closer_error_details").isNotNull(),
+                   F.concat(F.col("closer_error"), F.lit(": "), F.col("closer_error_details"))
+                   ).otherwise(F.col("closer_error"))
+    return (F.when(F.col("status") == "failed", error)
+            .when(F.col("status").isin("interrupted_by_prompt", "interrupted_by_session_end"), F.lit("User interrupt")))
+
+
 def trace_upsert(spark: SparkSession, root: str, prefix: str = config.DEFAULT_PREFIX) -> DataFrame:
     """Current record of each turn trace after merging its partial writes."""
     from traceframe.operators.upsert import merge_partial_writes
@@ -119,16 +128,13 @@ def trace_upsert(spark: SparkSession, root: str, prefix: str = config.DEFAULT_PR
         F.lit(None).cast("string").alias("level"), F.lit(None).cast("string").alias("status_message"),
         F.array(F.lit(prefix)).alias("tags"))
     st = F.col("status")
-    failure_msg = F.when(T.nonempty("closer_error_details").isNotNull(),
-                         F.concat(F.col("closer_error"), F.lit(": "), F.col("closer_error_details"))
-                         ).otherwise(F.col("closer_error"))
     interrupted = st.isin("interrupted_by_prompt", "interrupted_by_session_end")
     close = lc.filter(st != "open").select(
         "prompt_event_id", "session_id", F.col("closed_at").alias("ts"), F.lit(1).alias("seq"),
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("input"),
         F.when(st == "completed", F.col("closer_message")).alias("output"),
         F.when(st == "failed", F.lit("error")).alias("level"),
-        F.when(st == "failed", failure_msg).when(interrupted, F.lit("User interrupt")).alias("status_message"),
+        status_message().alias("status_message"),
         F.when(interrupted, F.array(F.lit(prefix), F.lit("interrupted"))).alias("tags"))
     merged = merge_partial_writes(create.unionByName(close), ["prompt_event_id"], ["ts", "seq"],
                                   ["session_id", "name", "input", "output", "level", "status_message", "tags"])
@@ -153,10 +159,14 @@ def ingestion_policy(spark: SparkSession, root: str) -> DataFrame:
 
 def traced_sessions(spark: SparkSession, root: str, default_mode: str | None = None) -> DataFrame:
     """Sessions whose project setting allows tracing (cwd of the first event that names one)."""
-    e = EventModel.load(spark, root).events
+    return traced_sessions_of(EventModel.load(spark, root).events, tables.project_settings(spark, root), default_mode)
+
+
+def traced_sessions_of(e: DataFrame, settings: DataFrame, default_mode: str | None = None) -> DataFrame:
+    """``session_id, cwd, traced`` of every session of the events ``e``."""
     sessions = e.groupBy("session_id").agg(
         F.min_by("cwd", F.when(F.col("cwd").isNotNull(), F.struct(*L.ORDER))).alias("cwd"))
-    policy = ingestion_policy_of(tables.project_settings(spark, root))
+    policy = ingestion_policy_of(settings)
     fallback = F.lit(default_mode is not None and default_mode.strip().lower() == "all")
     j = sessions.join(policy, "cwd", "left")
     return j.select("session_id", "cwd", F.coalesce("traced", fallback).alias("traced"))

@@ -60,6 +60,12 @@ class TranscriptModel:
     def tool_calls(self) -> DataFrame:
         return turns.tool_calls(self.bounded, self.generations)
 
+    def staged(self) -> "TranscriptModel":
+        """Write generations, turns and tool calls once, for jobs that read them several times."""
+        for name in ("generations", "turns", "tool_calls"):
+            self.__dict__[name] = materialize(getattr(self, name))
+        return self
+
     @cached_property
     def main_turns(self) -> DataFrame:
         return self.turns.filter(F.col("agent_id").isNull())

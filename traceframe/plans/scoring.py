@@ -13,7 +13,8 @@ from traceframe.functions import text as T
 from traceframe.operators import scores as S
 from traceframe.plans.events import FLAGGED_EVENTS_SQL, PROMPT_LIFECYCLE_SQL
 from traceframe.plans.model import EventModel, TranscriptModel
-from traceframe.plans.sessions import prompt_turns
+from traceframe.plans.sessions import closing_generations
+from traceframe.plans.traces import TURN, trace_outputs, traces_of
 from traceframe.sources import tables
 
 
@@ -35,10 +36,9 @@ def score_writes(spark: SparkSession, root: str) -> DataFrame:
     return S.score_writes(inv, S.resolve_targets(inv, m.flagged, m.lifecycle, m.chunk_seconds))
 
 
-def current_scores_of(invocations: DataFrame, m: EventModel) -> DataFrame:
-    """Current scores of the feedback runs ``invocations`` resolved against the events of ``m``."""
-    writes = S.score_writes(invocations, S.resolve_targets(invocations, m.flagged, m.lifecycle, m.chunk_seconds))
-    return S.current_scores(writes)
+def current_scores_of(invocations: DataFrame, flagged: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Current scores of the feedback runs ``invocations`` resolved against flagged events and their prompts' outcomes."""
+    return S.current_scores(S.score_writes(invocations, S.resolve_targets(invocations, flagged, lifecycle)))
 
 
 def score_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -55,16 +55,35 @@ def feedback_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_table(spark: SparkSession, root: str) -> DataFrame:
-    """Current scores keyed by their deterministic score id; a turn's score names the turn's trace."""
+    """Current scores keyed by their deterministic score id; a turn's score names the trace it scores."""
     m = EventModel.load(spark, root)
-    turns = prompt_turns(m.lifecycle, TranscriptModel.load(spark, root, main_only=True).turns)
-    scores = current_scores_of(tables.feedback_invocations(spark, root), m)
-    cur = S.with_score_ids(scores.join(turns.select("prompt_event_id", F.col("turn.turn_key").alias("turn_key")),
-                                       "prompt_event_id", "left"))
+    traces = traces_of(TranscriptModel.load(spark, root, main_only=True), m).filter(F.col("prompt_event_id").isNotNull())
+    scores = current_scores_of(tables.feedback_invocations(spark, root), m.flagged, m.lifecycle)
+    cur = S.with_score_ids(scores.join(traces.select("prompt_event_id", "turn_key"), "prompt_event_id", "left"))
     return cur.select("score_id", "name", "target_id", "session_id", "prompt_event_id", "value", "comment",
                       F.col("invoked_at").alias("scored_at"), "n_writes")
 
 
+def scored_turns(spark: SparkSession, root: str) -> DataFrame:
+    """Every current turn score with the prompt, final answer, model and tool use of the turn it scores.
+
+    A score whose turn the transcripts lack stays, with the turn's columns NULL.
+    """
+    m, tm = EventModel.load(spark, root), TranscriptModel.load(spark, root, main_only=True).staged()
+    scores = (current_scores_of(tables.feedback_invocations(spark, root), m.flagged, m.lifecycle)
+              .filter(F.col("name") == config.TURN_SCORE)
+              .select("session_id", "prompt_event_id", "value", "comment", F.col("invoked_at").alias("scored_at")))
+    traces = traces_of(tm, m).filter(F.col("prompt_event_id").isNotNull()).select("prompt_event_id", *TURN)
+    models = tm.generations.groupBy(*TURN).agg(F.max_by("model", "call_index").alias("model"))
+    tools = tm.tool_calls.groupBy(*TURN).agg(F.count(F.lit(1)).alias("n_tools"))
+    turn = (traces.join(trace_outputs(tm, closing_generations(tm, m)), TURN).join(models, TURN, "left").join(tools, TURN, "left")
+            .withColumn("n_tool_calls", F.coalesce("n_tools", F.lit(0)).cast("bigint")))
+    return (scores.join(m.lifecycle.select("prompt_event_id", "prompt", "status"), "prompt_event_id", "left")
+            .join(turn, "prompt_event_id", "left")
+            .select("session_id", "prompt_event_id", "value", "comment", "scored_at", "prompt", "status", "turn_key", "output",
+                    "model", "n_tool_calls", "is_complete"))
+
+
 def score_id(spark: SparkSession, root: str) -> DataFrame:
     """Score id of every session-scope target (sessions scored by a resolved journey run)."""
     t = feedback_targets(spark, root).filter((F.col("outcome") == "ok") & (F.col("command") == "journey"))

@@ -1,8 +1,7 @@
 """Jobs that join transcripts with hook events: session overview, subagent files,
-recovered interrupted turns, closing generations and the observation tree.
+recovered interrupted turns and closing generations.
 
-Every function takes ``(spark, root)`` and returns a DataFrame; writers take
-a DataFrame and a path.
+Every function takes ``(spark, root)`` and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -12,13 +11,12 @@ from pyspark.sql import functions as F
 
 from traceframe import config
 from traceframe.functions import text as T
-from traceframe.operators import export as X
-from traceframe.operators import lifecycle as L
 from traceframe.operators import turns as turn_ops
 from traceframe.operators.asof import asof_match
 from traceframe.operators.ordered import carry_last
 from traceframe.plans.events import FLAGGED_EVENTS_SQL, PROMPT_LIFECYCLE_SQL, VALID_EVENTS_SQL
 from traceframe.plans.model import EventModel, TranscriptModel
+from traceframe.plans.stage import materialize
 from traceframe.plans.transcripts import GENERATIONS_SQL, SUBAGENT_TREE_SQL, TRANSCRIPT_INGEST_SQL, TURNS_SQL
 from traceframe.sources import transcripts
 
@@ -136,9 +134,17 @@ def interrupted_turns(spark: SparkSession, root: str) -> DataFrame:
 
 def synthetic_generations(spark: SparkSession, root: str) -> DataFrame:
     """Closing generation of turns that ended on tool calls, taken from the stop event's final message."""
-    tm, em = TranscriptModel.load(spark, root), EventModel.load(spark, root)
+    return closing_generations(TranscriptModel.load(spark, root), EventModel.load(spark, root)).drop("file_path")
+
+
+def closing_generations(tm: TranscriptModel, em: EventModel) -> DataFrame:
+    """One generation per main-file turn that ended on tool calls and was then stopped with a final message.
+
+    The stop is the session's first one at or after the turn's last timed
+    line; it has to come before the next turn begins.
+    """
     b = tm.bounded.filter(F.col("agent_id").isNull() & F.col("turn_key").isNotNull())
-    last_line = b.groupBy("file_path", "turn_key").agg(F.max_by("ts", "line_no").alias("last_ts"))
+    last_line = b.groupBy("file_path", "turn_key").agg(F.max_by("ts", F.when(F.col("ts").isNotNull(), F.col("line_no"))).alias("last_ts"))
     gens = tm.main_generations
     last_gen = gens.groupBy("file_path", "turn_key").agg(
         F.max_by(F.struct("call_total", "n_tool_uses", "model", "end_ts"), "call_index").alias("g"))
@@ -152,99 +158,25 @@ def synthetic_generations(spark: SparkSession, root: str) -> DataFrame:
     nxt = carry_last(nxt, ["file_path"], ["__desc"], F.floor(F.col("__desc") / F.lit(tm.chunk_lines)),
                      {"__next": F.struct(F.col("user_ts").alias("ts"))}, inclusive=False)
     nxt = nxt.select("file_path", "turn_key", F.col("__next.ts").alias("next_user_ts"))
-    t = t.join(nxt, ["file_path", "turn_key"], "left")
+    t = materialize(t.join(nxt, ["file_path", "turn_key"], "left"))
     stops = (em.events.filter((F.col("hook_event_name") == "Stop")
                               & ~F.coalesce(F.col("stop_hook_active"), F.lit(False))))
     t = asof_match(t, F.col("last_ts"), stops, F.col("received_at"), ["session_id"],
                    F.struct(F.col("received_at").alias("ts"), F.col("last_assistant_message").alias("msg")),
                    "stop", direction="forward", row_tie=F.col("event_id"))
     before_next = F.col("next_user_ts").isNull() | (F.col("stop.ts") < F.col("next_user_ts"))
-    t = t.filter(F.col("stop").isNotNull() & before_next & T.nonempty("stop.msg").isNotNull())
-    posts = L.main_agent_events(em.events).filter(F.col("hook_event_name") == "PostToolUse")
+    t = materialize(t.filter(F.col("stop").isNotNull() & before_next & T.nonempty("stop.msg").isNotNull()))
+    posts = em.events.filter(F.col("hook_event_name") == "PostToolUse")
     t = asof_match(t, F.col("stop.ts"), posts, F.col("received_at"), ["session_id"], F.col("received_at"),
                    "post_ts", row_tie=F.col("event_id"))
     post = F.when(F.col("post_ts") >= F.col("user_ts"), F.col("post_ts"))
-    return t.select("session_id", "turn_key", (F.col("g.call_total") + 1).cast("int").alias("call_index"),
+    return t.select("session_id", "file_path", "turn_key", (F.col("g.call_total") + 1).cast("int").alias("call_index"),
                     F.col("stop.msg").alias("text"), F.col("g.model").alias("model"),
                     F.lit(0).cast("bigint").alias("input_tokens"), F.lit(0).cast("bigint").alias("output_tokens"),
                     F.coalesce(post, F.col("result_ts"), F.col("g.end_ts")).alias("start_ts"),
                     F.col("stop.ts").alias("end_ts"))
 
 
-def observations(spark: SparkSession, root: str, prefix: str = config.DEFAULT_PREFIX) -> DataFrame:
-    """The whole observation tree of all sessions.
-
-    Columns: ``id, trace_id, parent_id, session_id, kind, name, start_ts,
-    end_ts, input, output, metadata``.  Traces are main-file turns;
-    generations hang below their trace, tool spans below their generation;
-    subagent and compaction spans below the trace of the prompt they belong
-    to (a compaction outside any turn gets a standalone trace).  All ids are
-    deterministic, so a rerun writes the same records.
-    """
-    return observations_of(TranscriptModel.load(spark, root), EventModel.load(spark, root), prefix)
-
-
-def observations_of(tm: TranscriptModel, em: EventModel, prefix: str = config.DEFAULT_PREFIX) -> DataFrame:
-    """The observation tree of the transcripts of ``tm`` and the events of ``em``."""
-    turns, gens, calls = tm.main_turns, tm.main_generations, tm.main_tool_calls
-    tid = T.trace_id("session_id", "turn_key")
-    none = F.lit(None).cast("string")
-    traces = turns.select(
-        tid.alias("id"), tid.alias("trace_id"), none.alias("parent_id"), "session_id", F.lit("trace").alias("kind"),
-        F.concat(F.lit(f"{prefix} - Turn "), F.col("turn_number").cast("string")).alias("name"),
-        F.col("user_ts").alias("start_ts"), F.lit(None).cast("timestamp").alias("end_ts"),
-        F.col("user_text").alias("input"), F.col("final_text").alias("output"),
-        F.to_json(F.struct(T.basename("file_path").alias("transcript"), "is_complete")).alias("metadata"))
-    gname = F.when(F.col("call_total") > 1, F.format_string("LLM Call %d/%d", "call_index", "call_total")) \
-        .otherwise(F.lit(f"{prefix} Response"))
-    gen_rows = gens.select(
-        X.generation_output(gens).alias("output"), X.generation_metadata_json().alias("metadata"),
-        "session_id", "turn_key", "call_index", "start_ts", "end_ts", gname.alias("name"))
-    generations = gen_rows.select(
-        T.observation_id(tid, "generation", "call_index").alias("id"), tid.alias("trace_id"),
-        tid.alias("parent_id"), "session_id", F.lit("generation").alias("kind"), "name", "start_ts", "end_ts",
-        none.alias("input"), "output", "metadata")
-    pre = L.latest_pre_tool(em.events)
-    tools = calls.join(pre, ["session_id", "tool_use_id"], "left").select(
-        T.observation_id(tid, "tool", "call_index", "pos").alias("id"), tid.alias("trace_id"),
-        T.observation_id(tid, "generation", "call_index").alias("parent_id"), "session_id",
-        F.lit("tool").alias("kind"), F.concat(F.lit("Tool: "), F.coalesce("name", F.lit(""))).alias("name"),
-        F.col("pre_ts").alias("start_ts"), F.col("result_ts").alias("end_ts"), "input", "output",
-        F.to_json(F.struct(F.col("tool_use_id").alias("tool_id"), "duration_ms",
-                           T.nonempty("result_agent_id").alias("agent_id"))).alias("metadata"))
-    matched = prompt_turns(em.lifecycle, turns).select(
-        F.col("prompt_event_id"), F.col("turn.turn_key").alias("turn_key"))
-    subs = L.subagent_spans(em.turned).join(matched, "prompt_event_id", "inner")
-    stid = T.trace_id("session_id", "turn_key")
-    subagents = subs.select(
-        T.observation_id(stid, "subagent", "subagent_event_id").alias("id"), stid.alias("trace_id"),
-        stid.alias("parent_id"), "session_id", F.lit("subagent").alias("kind"), "name", "start_ts", "end_ts",
-        none.alias("input"), none.alias("output"),
-        F.to_json(F.struct("agent_id", "tool_use_id")).alias("metadata"))
-    comp = L.compaction_spans(em.flagged, em.lifecycle, em.chunk_seconds).join(
-        matched.withColumnRenamed("prompt_event_id", "parent_prompt_event_id"), "parent_prompt_event_id", "left")
-    ctid = F.when(F.col("turn_key").isNotNull(), T.trace_id("session_id", "turn_key")).otherwise(
-        T.uuid_from_text(F.concat(F.lit("compaction:"), F.col("event_id").cast("string"))))
-    compactions = comp.select(
-        T.observation_id(ctid, "compaction", "event_id").alias("id"), ctid.alias("trace_id"),
-        F.when(F.col("turn_key").isNotNull(), ctid).alias("parent_id"), "session_id",
-        F.lit("compaction").alias("kind"), F.lit("Context compaction").alias("name"), "start_ts", "end_ts",
-        F.col("trigger").alias("input"), F.col("summary").alias("output"),
-        F.to_json(F.struct("standalone")).alias("metadata"))
-    return (traces.unionByName(generations).unionByName(tools).unionByName(subagents)
-            .unionByName(compactions))
-
-
-def write_observations(obs: DataFrame, path: str) -> None:
-    """Write the observation tree as Parquet, one folder per kind.
-
-    Dynamic partition overwrite makes a rerun replace the kinds it writes;
-    rows are spread by trace so one busy session is written by many tasks.
-    """
-    (obs.repartition("trace_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kind").parquet(path))
-
-
 # Reference SQL (DuckDB, input tables as views under their names) stating
 # what some session jobs return; the test suite compares the jobs with it.
 

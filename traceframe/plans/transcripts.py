@@ -194,7 +194,7 @@ def non_feedback_turns(spark: SparkSession, root: str, namespace: str = config.D
     from traceframe.operators.ordered import row_number_chunked, value_chunk
 
     m = TranscriptModel.load(spark, root, main_only=True)
-    t = m.turns.withColumn("is_fb", F.col("is_string") & T.is_feedback_command("content_string", namespace))
+    t = m.turns.withColumn("is_fb", F.col("is_string") & T.is_feedback_command("prompt_text", namespace))
     # Rank every turn of the session, then the kept ones: the difference is the
     # number of feedback turns before a kept turn.
     chunk = value_chunk("turn_key", m.chunk_lines)
@@ -205,22 +205,29 @@ def non_feedback_turns(spark: SparkSession, root: str, namespace: str = config.D
                        before.alias("n_feedback_before"))
 
 
+def launching_calls(m: TranscriptModel) -> DataFrame:
+    """Per session and subagent id, the first main-file tool call ``p`` whose result names the subagent."""
+    return (m.main_tool_calls.filter(F.col("result_agent_id").isNotNull())
+            .groupBy("session_id", F.col("result_agent_id").alias("agent_id"))
+            .agg(F.min(F.struct("turn_key", "call_index", "pos", "tool_use_id", "file_path")).alias("p")))
+
+
+def subagent_files(m: TranscriptModel) -> DataFrame:
+    """``session_id, file_path, agent_id`` of every subagent transcript."""
+    return (m.lines.select("session_id", "file_path").distinct()
+            .withColumn("agent_id", transcripts.agent_id_of("file_path")).filter(F.col("agent_id").isNotNull()))
+
+
 def subagent_tree(spark: SparkSession, root: str) -> DataFrame:
     """Each subagent transcript with its parent tool call and the size of its own turn tree."""
     m = TranscriptModel.load(spark, root)
-    files = (m.lines.select("session_id", "file_path").distinct()
-             .withColumn("agent_id", transcripts.agent_id_of("file_path"))
-             .filter(F.col("agent_id").isNotNull()))
     sub_t = m.turns.filter(F.col("agent_id").isNotNull()).groupBy("file_path").agg(F.count(F.lit(1)).alias("n_turns"))
     sub_g = m.generations.filter(F.col("agent_id").isNotNull()).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_generations"))
     sub_c = m.tool_calls.filter(F.col("agent_id").isNotNull()).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_tool_calls"))
-    parents = (m.main_tool_calls.filter(F.col("result_agent_id").isNotNull())
-               .groupBy("session_id", F.col("result_agent_id").alias("agent_id"))
-               .agg(F.min(F.struct("turn_key", "call_index", "pos", "tool_use_id")).alias("p")))
-    out = (files.join(sub_t, "file_path", "left").join(sub_g, "file_path", "left")
-           .join(sub_c, "file_path", "left").join(parents, ["session_id", "agent_id"], "left"))
+    out = (subagent_files(m).join(sub_t, "file_path", "left").join(sub_g, "file_path", "left")
+           .join(sub_c, "file_path", "left").join(launching_calls(m), ["session_id", "agent_id"], "left"))
     return out.select("session_id", "agent_id", F.col("p.turn_key").alias("parent_turn_key"),
                       F.col("p.tool_use_id").alias("parent_tool_use_id"),
                       F.coalesce("n_turns", F.lit(0)).cast("bigint").alias("n_turns"),
