@@ -40,6 +40,17 @@ def test_contamination_equals_brute_force(spark):
     assert place.text[place.passages[0].start:place.passages[0].end] == item.upper()
 
 
+def test_contamination_by_words_of_any_letters(spark):
+    items = [(1, "Et voilà, Århus"), (2, "хорошо Работа 堠"), (3, " ".join(f"à{i} х{i}" for i in range(10))), (4, " .,!")]
+    docs = [(i, f"before {text} after") for i, text in items]
+    got = decontamination.with_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"),
+        "item_id", "text").select("text", "contamination.*").collect()
+    assert sorted(r.n_hit for r in got) == [0, 3, 3, 20]
+    for r in got:
+        assert (r.n_words, r.n_hit, r["items"]) == brute_contamination(items, r.text), r.text
+
+
 def test_contamination_without_items(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     got = decontamination.with_contamination(odd_documents(spark), none, "item_id", "text").select("contamination.n_hit").distinct()

@@ -43,8 +43,9 @@ def automaton(items: tuple[tuple[str, str], ...], width: int) -> ahocorasick.Aut
     """Automaton of all windows of ``(id, text)`` items; each yields its number of words and its items' ids."""
     owners = defaultdict(set)
     for name, text in items:
-        words = normalise(text.encode()).split()
-        for i in range(max(1, len(words) - width + 1) if words else 0):
+        # Only the blank parts words: str.split() without it would cut at bytes of some letters, too.
+        words = normalise(text.encode()).strip(" ").split(" ")
+        for i in range(max(1, len(words) - width + 1) if words != [""] else 0):
             owners[tuple(words[i:i + width])].add(name)
     found = ahocorasick.Automaton()
     for words, names in owners.items():
