@@ -15,13 +15,15 @@ from traceframe.sources.tables import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
+    """Documents that the quality classifier doesn't reject; all of them if no label is there to train on."""
     model = quality.train_quality_model(docs, jobs.training_labels(spark, sf_dir), "doc_id", "text", "quality")
+    if model is None:
+        return docs
     return docs.where(quality.quality_of(model, "text") >= jobs.QUALITY_LEAST)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose passages don't make them toxic."""
+    """Documents whose passages don't make them toxic; all of them if no label is there to train on."""
     model = toxicity.train_toxicity_model(docs, jobs.training_labels(spark, sf_dir), "doc_id", "text", "toxic")
     return docs.where(toxicity.toxicity_of(model, "text")["score"] < jobs.TOXICITY_MOST)
 

@@ -128,3 +128,12 @@ def test_pipeline_keeps_columns_and_shrinks(spark, data_dir):
         assert kept.columns == docs.columns, name
         assert kept.join(docs, "doc_id", "left_anti").count() == 0, name
     assert 0 < corpus_pipeline.run(spark, root).count() < docs.count()
+
+
+def test_pipeline_keeps_documents_without_labels(spark, tmp_path):
+    docs = odd_documents(spark)
+    for i, labels in enumerate([[], [(4, None, None)], [(12345, 1, 0), (12346, 0, 1), (12347, 1, 0), (12348, 0, 0)]]):
+        root = str(tmp_path / str(i))
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
+        assert corpus_pipeline.good_quality(spark, docs, root).count() == len(ODD)
+        assert corpus_pipeline.not_toxic(spark, docs, root).count() == len(ODD)

@@ -145,6 +145,8 @@ def train_toxicity_model(docs: DataFrame, labelled: DataFrame, key: str, text: s
     model = ToxicityModel(hashes[order], np.array([r.delta for r in terms])[order],
                           min(-0.005, float(np.log(rest("share_toxic") / rest("share_clean")))))
     rows = collected(sample, _measured(model, "text").alias("measured"))
+    if not rows:
+        return None
     y = np.array([r.label for r in rows], float)
     weight = np.array([shares[v] / max((y == v).sum(), 1) for v in y])
     model.slope, model.offset = calibrate(np.array([r.measured.surprise for r in rows]), y, weight / weight.sum())
