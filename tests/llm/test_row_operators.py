@@ -51,6 +51,27 @@ def test_contamination_by_words_of_any_letters(spark):
         assert (r.n_words, r.n_hit, r["items"]) == brute_contamination(items, r.text), r.text
 
 
+def test_contamination_by_items_of_many_files(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "FILE_BYTES", 2000)
+    items = [(i, prose(i, 5 + i)) for i in range(30)] + [(100, prose(29, 34))]
+    more = [(i, f"{prose(i, 5 + i)} between {prose(29 - i, 34 - i)}") for i in range(30)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    assert len(decontamination.share_windows(spark, [(str(i), item) for i, item in items], 13)[0]) > 5
+    got = decontamination.with_contamination(odd_documents(spark, more), table, "item_id", "text").select("text", "contamination.*")
+    for r in got.collect():
+        assert (r.n_words, r.n_hit, r["items"]) == brute_contamination(items, r.text)
+
+
+def test_windows_are_dealt_into_small_automata(monkeypatch):
+    monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 200)
+    item = prose(3, 60)
+    windows = decontamination.window_table(list(decontamination.windows_of([("a", item), ("b", item)], 13)))
+    hits, found = decontamination.Hits(f"x {item} y".encode()), list(decontamination.automata(windows))
+    for one in found:
+        hits.scan(one)
+    assert len(found) > 10 and hits.result()["n_hit"] == 60 and hits.items == {"a", "b"}
+
+
 def test_contamination_without_items(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     got = decontamination.with_contamination(odd_documents(spark), none, "item_id", "text").select("contamination.n_hit").distinct()

@@ -1,28 +1,33 @@
 """Benchmark passages inside documents.
 
 The words of every test question or answer are cut into windows of consecutive
-words; one Aho-Corasick automaton holds all windows and scans each document
-once.  Places found are mapped back to characters of the original text.
+words.  Workers read the windows from files sorted by hash, which they map into
+memory, so test sets may be of any size.  The windows whose hashes occur in a
+block of documents go into an Aho-Corasick automaton that scans the documents
+they occur in.  Places found are mapped back to characters of the original text.
 """
 
 from __future__ import annotations
 
+import os
 import re
+import tempfile
+import uuid
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traceframe.llm.words import IN_WORD, LOWER, text_udf, utf8
+from traceframe.llm.words import IN_WORD, LOWER, blocks, find_words, hash_runs, hash_words, text_udf
 
 WINDOW_WORDS = 13
-#: Every worker holds the automaton, so test sets have to be small: more words than this are refused.
-MOST_ITEM_WORDS = 2_000_000
+FILE_BYTES = 1 << 26        # windows written to one file, or one longer window
+AUTOMATON_BYTES = 1 << 21   # windows in one automaton, which takes about 40 times as much memory
 
 _NORMAL = np.where(IN_WORD[LOWER], LOWER, 32).astype(np.uint8).tobytes()
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -31,46 +36,139 @@ _FOUND = pa.struct([
     ("passages", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 _FOUND_TYPE = ("struct<n_words: bigint, n_hit: bigint, items: array<string>, "
                "passages: array<struct<start: bigint, end: bigint>>>")
+_folders = []               # of window files; removed when Python ends
 
 
-def normalise(text: bytes) -> str:
-    """The text's lower-cased words with one blank before and after each; one character stands for one byte."""
-    return f" {b' '.join(text.translate(_NORMAL).split()).decode('latin-1')} "
+def normalise(text: bytes) -> bytes:
+    """The text's lower-cased words with one blank before and after each."""
+    return b" %b " % b" ".join(text.translate(_NORMAL).split())
 
 
-@lru_cache(maxsize=2)
-def automaton(items: tuple[tuple[str, str], ...], width: int) -> ahocorasick.Automaton:
-    """Automaton of all windows of ``(id, text)`` items; each yields its number of words and its items' ids."""
-    owners = defaultdict(set)
+def windows_of(items: Iterable[tuple[str, str]], width: int) -> Iterator[tuple[int, bytes, str]]:
+    """``(number of words, window, id)`` of all windows of ``(id, text)`` items."""
     for name, text in items:
-        # Only the blank parts words: str.split() without it would cut at bytes of some letters, too.
-        words = normalise(text.encode()).strip(" ").split(" ")
-        for i in range(max(1, len(words) - width + 1) if words != [""] else 0):
-            owners[tuple(words[i:i + width])].add(name)
-    found = ahocorasick.Automaton()
-    for words, names in owners.items():
-        found.add_word(f" {' '.join(words)} ", (len(words), tuple(names)))
+        words = normalise(text.encode()).split()
+        for i in range(max(1, len(words) - width + 1) if words else 0):
+            window = words[i:i + width]
+            yield len(window), b" %b " % b" ".join(window), name
+
+
+def window_table(windows: list[tuple[int, bytes, str]]) -> pa.Table:
+    """``(hash, window, item)`` in the order of hashes."""
+    parts = defaultdict(list)
+    for n, window, name in windows:
+        parts[n].append((window, name))
+    tables = []
+    for n, rows in parts.items():
+        texts = pa.array([r[0] for r in rows], pa.large_binary())
+        hashes = []
+        for data, bounds in blocks(texts):
+            w = find_words(data, bounds)
+            hashes.append(hash_runs(w, hash_words(w), n)[0])
+        tables.append(pa.table({"hash": np.concatenate(hashes), "window": texts, "item": pa.array([r[1] for r in rows], pa.large_string())}))
+    return pa.concat_tables(tables).sort_by("hash").combine_chunks()
+
+
+def share_windows(spark: SparkSession, items: Iterable[tuple[str, str]], width: int) -> tuple[list[str], list[int]]:
+    """Hand all windows to the workers: names of the files that hold them, and the numbers of words they have."""
+    folder = tempfile.TemporaryDirectory(prefix="windows-")
+    _folders.append(folder)
+    names, lengths, held, size = [], set(), [], 0
+
+    def write() -> None:
+        names.append(f"{uuid.uuid4().hex}.arrow")
+        path, table = os.path.join(folder.name, names[-1]), window_table(held)
+        with pa.OSFile(path, "wb") as sink, pa.ipc.new_file(sink, table.schema) as out:
+            out.write_table(table)
+        spark.sparkContext.addFile(path)
+
+    for row in windows_of(items, width):
+        if held and size + len(row[1]) > FILE_BYTES:
+            write()
+            held, size = [], 0
+        held.append(row)
+        size += len(row[1])
+        lengths.add(row[0])
+    if held:
+        write()
+    return names, sorted(lengths)
+
+
+def automata(windows: pa.Table) -> Iterator[ahocorasick.Automaton]:
+    """Automata of bounded size that hold all ``windows``; each yields its number of words and its items' ids."""
+    owners, size = defaultdict(set), 0
+    for window, name in zip(windows["window"].to_pylist(), windows["item"].to_pylist()):
+        if window not in owners:
+            if owners and size + len(window) > AUTOMATON_BYTES:
+                yield automaton(owners)
+                owners, size = defaultdict(set), 0
+            size += len(window)
+        owners[window].add(name)
     if owners:
-        found.make_automaton()
+        yield automaton(owners)
+
+
+def automaton(owners: dict[bytes, set[str]]) -> ahocorasick.Automaton:
+    """Automaton of windows with their items' ids; one character stands for one byte."""
+    found = ahocorasick.Automaton()
+    for window, names in owners.items():
+        found.add_word(window.decode("latin-1"), (window.count(b" ") - 1, names))
+    found.make_automaton()
     return found
 
 
-def scan(found: ahocorasick.Automaton, text: bytes) -> dict:
-    """Words, words inside any occurrence of a window, items that occur, and where in the text, in characters."""
-    words = normalise(text)
-    matches = list(found.iter(words)) if len(found) else []
-    if not matches:
-        return {"n_words": words.count(" ") - 1 if len(words) > 2 else 0, "n_hit": 0, "items": [], "passages": []}
-    blanks = np.flatnonzero(np.frombuffer(words.encode("latin-1"), np.uint8) == 32)
-    last = np.searchsorted(blanks, [end for end, _ in matches])
-    change = np.zeros(len(blanks), np.int64)
-    np.add.at(change, last - [n for _, (n, _) in matches], 1)
-    np.add.at(change, last, -1)
-    hit = change.cumsum()[:-1] > 0
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
-    places = [m.span() for m in _WORD.finditer(text.decode())]
-    return {"n_words": len(hit), "n_hit": int(hit.sum()), "items": sorted({x for _, (_, names) in matches for x in names}),
-            "passages": [{"start": places[a][0], "end": places[b - 1][1]} for a, b in edges.reshape(-1, 2)]}
+class Hits:
+    """Words of one text that stand in any window, and the items with such windows."""
+
+    def __init__(self, text: bytes) -> None:
+        self.text, words = text, normalise(text)
+        self.words = words.decode("latin-1")
+        self.blanks = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+        self.change = np.zeros(len(self.blanks), np.int64)
+        self.items = set()
+
+    def scan(self, found: ahocorasick.Automaton) -> None:
+        """Add every occurrence of the automaton's windows."""
+        matches = list(found.iter(self.words))
+        last = np.searchsorted(self.blanks, np.array([end for end, _ in matches], np.int64))
+        np.add.at(self.change, last - np.array([n for _, (n, _) in matches], np.int64), 1)
+        np.add.at(self.change, last, -1)
+        for names in {id(names): names for _, (_, names) in matches}.values():
+            self.items |= names
+
+    def result(self) -> dict:
+        """Words, words hit, items, and where the hit words stand in the text, in characters."""
+        hit = self.change.cumsum()[:-1] > 0
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
+        places = [m.span() for m in _WORD.finditer(self.text.decode())] if len(edges) else []
+        return {"n_words": len(hit), "n_hit": int(hit.sum()), "items": sorted(self.items),
+                "passages": [{"start": places[a][0], "end": places[b - 1][1]} for a, b in edges.reshape(-1, 2)]}
+
+
+def search_block(files: list[pa.Table], lengths: list[int], data: np.ndarray, bounds: np.ndarray) -> list[dict]:
+    """The result for each text that ``data`` holds end to end."""
+    w = find_words(data, bounds)
+    words = hash_words(w)
+    runs = [hash_runs(w, words, n) for n in lengths]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(h for h, _ in runs)])
+    text = np.concatenate([np.zeros(0, np.int64), *(w.text[at] for _, at in runs)])
+    hits = {}
+    for windows in files:
+        known = windows["hash"].chunk(0).to_numpy()
+        same = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
+        if not same.any():
+            continue
+        wanted = np.unique(hashes[same])
+        first, end = np.searchsorted(known, wanted), np.searchsorted(known, wanted, "right")
+        rows = np.repeat(end - np.cumsum(end - first), end - first) + np.arange((end - first).sum())
+        touched = np.unique(text[same]).tolist()
+        for found in automata(windows.take(rows)):
+            for i in touched:
+                if i not in hits:
+                    hits[i] = Hits(data[bounds[i]:bounds[i + 1]].tobytes())
+                hits[i].scan(found)
+    return [hits[i].result() if i in hits else {"n_words": n, "n_hit": 0, "items": [], "passages": []}
+            for i, n in enumerate(w.count.tolist())]
 
 
 def is_contaminated(found: Column) -> Column:
@@ -88,19 +186,14 @@ def contamination_of(items: DataFrame, item_key: str, item_text: str, text: str,
     words; items without an id or without words are left out.
     """
     usable = items.where(F.col(item_key).isNotNull() & F.col(item_text).isNotNull())
-    size = usable.agg(F.sum(F.size(F.split(item_text, r"\s+")))).first()[0] or 0
-    if size > MOST_ITEM_WORDS:
-        raise ValueError(f"the test items hold {size} words; at most {MOST_ITEM_WORDS} fit into one automaton")
-    rows = usable.select(F.col(item_key).cast("string"), F.col(item_text)).collect()
-    held = items.sparkSession.sparkContext.broadcast(tuple(sorted((r[0], r[1]) for r in rows)))
+    rows = usable.select(F.col(item_key).cast("string"), F.col(item_text)).toLocalIterator()
+    names, lengths = share_windows(items.sparkSession, rows, width)
 
     @text_udf(_FOUND_TYPE)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        found = automaton(held.value, width)
+        files = [pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).read_all() for name in names]
         for texts in batches:
-            data, bounds = utf8(texts)
-            whole = memoryview(data)
-            yield pa.array([scan(found, bytes(whole[a:b])) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())], _FOUND)
+            yield pa.array([r for data, bounds in blocks(texts) for r in search_block(files, lengths, data, bounds)], _FOUND)
 
     return search(F.col(text))
 
