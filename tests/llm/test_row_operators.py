@@ -21,7 +21,7 @@ def brute_contamination(items, text, width=13):
             window = own[i:i + width]
             for j in range(len(doc) - len(window) + 1):
                 if doc[j:j + len(window)] == window:
-                    found.add(str(name))
+                    found |= {str(name)} if name is not None else set()
                     hit.update(range(j, j + len(window)))
     return len(doc), len(hit), sorted(found)
 
@@ -35,7 +35,7 @@ def test_contamination_equals_brute_force(spark):
     got = found.select("doc_id", "text", "score.*").collect()
     assert len(got) == len(ODD) + len(more)
     for r in got:
-        assert (r.n_words, r.n_hit, r.items) == brute_contamination([i for i in items if i[0] and i[1]], r.text), r.doc_id
+        assert (r.n_words, r.n_hit, r.items) == brute_contamination(items, r.text), r.doc_id
     place = next(r for r in got if r.doc_id == 30)
     assert place.text[place.passages[0].start:place.passages[0].end] == item.upper()
 

@@ -44,7 +44,7 @@ def normalise(text: bytes) -> bytes:
     return b" %b " % b" ".join(text.translate(_NORMAL).split())
 
 
-def windows_of(items: Iterable[tuple[str, str]], width: int) -> Iterator[tuple[int, bytes, str]]:
+def windows_of(items: Iterable[tuple[str | None, str]], width: int) -> Iterator[tuple[int, bytes, str | None]]:
     """``(number of words, window, id)`` of all windows of ``(id, text)`` items."""
     for name, text in items:
         words = normalise(text.encode()).split()
@@ -53,7 +53,7 @@ def windows_of(items: Iterable[tuple[str, str]], width: int) -> Iterator[tuple[i
             yield len(window), b" %b " % b" ".join(window), name
 
 
-def window_table(windows: list[tuple[int, bytes, str]]) -> pa.Table:
+def window_table(windows: list[tuple[int, bytes, str | None]]) -> pa.Table:
     """``(hash, window, item)`` in the order of hashes."""
     parts = defaultdict(list)
     for n, window, name in windows:
@@ -69,7 +69,7 @@ def window_table(windows: list[tuple[int, bytes, str]]) -> pa.Table:
     return pa.concat_tables(tables).sort_by("hash").combine_chunks()
 
 
-def share_windows(spark: SparkSession, items: Iterable[tuple[str, str]], width: int) -> tuple[list[str], list[int]]:
+def share_windows(spark: SparkSession, items: Iterable[tuple[str | None, str]], width: int) -> tuple[list[str], list[int]]:
     """Hand all windows to the workers: names of the files that hold them, and the numbers of words they have."""
     folder = tempfile.TemporaryDirectory(prefix="windows-")
     _folders.append(folder)
@@ -108,7 +108,7 @@ def automata(windows: pa.Table) -> Iterator[ahocorasick.Automaton]:
         yield automaton(owners)
 
 
-def automaton(owners: dict[bytes, set[str]]) -> ahocorasick.Automaton:
+def automaton(owners: dict[bytes, set[str | None]]) -> ahocorasick.Automaton:
     """Automaton of windows with their items' ids; one character stands for one byte."""
     found = ahocorasick.Automaton()
     for window, names in owners.items():
@@ -141,7 +141,7 @@ class Hits:
         hit = self.change.cumsum()[:-1] > 0
         edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
         places = [m.span() for m in _WORD.finditer(self.text.decode())] if len(edges) else []
-        return {"n_words": len(hit), "n_hit": int(hit.sum()), "items": sorted(self.items),
+        return {"n_words": len(hit), "n_hit": int(hit.sum()), "items": sorted(self.items - {None}),
                 "passages": [{"start": places[a][0], "end": places[b - 1][1]} for a, b in edges.reshape(-1, 2)]}
 
 
@@ -183,9 +183,9 @@ def contamination_of(items: DataFrame, item_key: str, item_text: str, text: str,
     has fewer.  ``n_hit`` counts the document's words inside any window that
     occurs in it, ``items`` lists the ids of items with such windows, sorted as
     text, and ``passages`` where they stand, in characters.  A null text has no
-    words; items without an id or without words are left out.
+    words.  Words of items without an id are hit, too; only ``items`` can't name them.
     """
-    usable = items.where(F.col(item_key).isNotNull() & F.col(item_text).isNotNull())
+    usable = items.where(F.col(item_text).isNotNull())
     rows = usable.select(F.col(item_key).cast("string"), F.col(item_text)).toLocalIterator()
     names, lengths = share_windows(items.sparkSession, rows, width)
 
