@@ -120,6 +120,14 @@ def test_neighbours_of_odd_vectors(spark):
     assert set(found) == set(ids[ids % 20 == 0].tolist()) and right >= 0.9 * 20 * len(found)
 
 
+def test_copies_of_a_vector_leave_room_for_others():
+    ids = np.arange(1000)
+    x = np.where(ids[:, None] < 700, [1.0, 0.0], np.column_stack([np.full(1000, 2.0), ids]))
+    near = np.where(ids[:, None] < 700, [0, 1, 2], [2, 1, 0])
+    found = neighbours.search_block(ids, x, near, np.array([5]), x[5:6], near[5:6], 20)
+    assert [(i, score) for _, i, score in found] == [(i, 2.0) for i in range(700, 720)]
+
+
 def test_pipeline_keeps_columns_and_shrinks(spark, data_dir):
     root, docs = f"{data_dir}/sf0.001", None
     docs = spark.read.parquet(f"{root}/documents.parquet")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 PIVOTS = 256                # vectors drawn as pivots
 ORDER = 64                  # nearest pivots that represent a vector
-RERANKED = 0.3              # share of the vectors, nearest by footrule, that are ranked again
+RERANKED = 0.3              # so many different vectors, nearest by footrule, are ranked again, as a share of all rows
 LEAST_RERANKED = 400        # or so many, if more
 BLOCK = 8192                # indexed vectors searched in one task
 QUERY_BLOCK = 2048          # queries searched in one task
@@ -93,7 +93,10 @@ def search_block(ids: np.ndarray, x: np.ndarray, near: np.ndarray, query_ids: np
                  query_near: np.ndarray, k: int) -> list[tuple[int, int, float]]:
     """The ``k`` nearest vectors of each query in one block, as ``(query, vector, inner product)``."""
     order = np.argsort(ids, kind="stable")
-    ids, x, near = ids[order], x[order], near[order]
+    ids, x = ids[order], x[order]
+    # Equal vectors are compared by footrule once; ``value`` leads from each row to its vector's place in ``near``.
+    _, first, value = np.unique(x, axis=0, return_index=True, return_inverse=True)
+    near, value = near[order[first]], value.ravel()
     depth = near.shape[1]
     # The inverted file of pivot p: the vectors that have it in their order, and its rank there.
     by_pivot = np.argsort(near.ravel(), kind="stable")
@@ -103,15 +106,16 @@ def search_block(ids: np.ndarray, x: np.ndarray, near: np.ndarray, query_ids: np
     out = []
     for name, query, pivots in zip(query_ids, queries, query_near):
         # A pivot that only one of the two orders holds counts as ranked just behind the other order's end.
-        distance = np.zeros(len(ids), np.int32)
+        distance = np.zeros(len(near), np.int32)
         for r, p in enumerate(pivots):
             held = slice(begins[p], begins[p + 1])
             distance[listed[held]] += np.abs(rank[held] - r) - (depth - rank[held]) - (depth - r)
-        distance[ids == name] = np.iinfo(np.int32).max
         chosen = np.arange(len(ids))
-        if keep < len(ids):
-            limit = np.partition(distance, keep)[keep]
-            chosen = np.concatenate([np.flatnonzero(distance < limit), np.flatnonzero(distance == limit)])[:keep]
+        if keep < len(near) - 1:
+            # One more, as the query's own vector may be among them.
+            ranked = np.zeros(len(near), bool)
+            ranked[np.argpartition(distance, keep)[:keep + 1]] = True
+            chosen = np.flatnonzero(ranked[value])
         chosen = chosen[ids[chosen] != name]
         score = (x[chosen] * query).sum(1)
         best = np.lexsort((ids[chosen], -score))[:k]
