@@ -120,6 +120,15 @@ def test_neighbours_of_odd_vectors(spark):
     assert set(found) == set(ids[ids % 20 == 0].tolist()) and right >= 0.9 * 20 * len(found)
 
 
+def test_repeated_rows_have_different_neighbours(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).normal(size=(60, 8)))]
+    found = []
+    for table in (rows, rows + rows[:5] * 3):
+        index = neighbours.build_index(spark.createDataFrame(table, "id long, v array<double>"), "id", "v")
+        found.append(sorted((r.query_id, r.rank, r.id) for r in neighbours.search(index, F.col("id") < 3, 20).collect()))
+    assert found[0] == found[1] and len({(q, i) for q, _, i in found[1]}) == 60
+
+
 def test_copies_of_a_vector_leave_room_for_others():
     ids = np.arange(1000)
     x = np.where(ids[:, None] < 700, [1.0, 0.0], np.column_stack([np.full(1000, 2.0), ids]))

@@ -89,10 +89,21 @@ def build_index(vectors: DataFrame, key: str, vector: str) -> PermutationIndex |
     return PermutationIndex(rows.withColumn("near", near("vector")), pivots, longest, kind.size)
 
 
+def different_rows(ids: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Index of one row of each different id and vector, in the order of ids."""
+    order = np.argsort(ids, kind="stable")
+    if (np.diff(ids[order]) != 0).all():
+        return order
+    value = np.unique(x, axis=0, return_inverse=True)[1].ravel()
+    return np.unique(np.column_stack([ids, value]), axis=0, return_index=True)[1]
+
+
 def search_block(ids: np.ndarray, x: np.ndarray, near: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  query_near: np.ndarray, k: int) -> list[tuple[int, int, float]]:
-    """The ``k`` nearest vectors of each query in one block, as ``(query, vector, inner product)``."""
-    order = np.argsort(ids, kind="stable")
+    """The ``k`` nearest vectors of each query in one block, as ``(query, vector, inner product)``; repeated rows count once."""
+    asked = different_rows(query_ids, queries)
+    query_ids, queries, query_near = query_ids[asked], queries[asked], query_near[asked]
+    order = different_rows(ids, x)
     ids, x = ids[order], x[order]
     # Equal vectors are compared by footrule once; ``value`` leads from each row to its vector's place in ``near``.
     _, first, value = np.unique(x, axis=0, return_index=True, return_inverse=True)
@@ -129,7 +140,7 @@ def search(index: PermutationIndex, queries: Column, k: int) -> DataFrame:
     Queries and vectors are dealt into blocks by their keys' hashes, and every
     block of queries meets every block of vectors in one task, which hands on
     ``k`` rows for each query.  A query is never its own neighbour; ties go to
-    the smaller id.
+    the smaller id.  Rows that repeat an id with its vector count once.
     """
     asked = index.rows.where(queries).select("id", "vector")
     pivots = index.pivots
