@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traceframe.llm import (bpe, decontamination, language, licenses, near_duplicates, neighbours, quality, sharding,
-                            token_counts, toxicity)
+from traceframe.llm import (bpe, decontamination, language, licenses, manifest, near_duplicates, neighbours, quality,
+                            sharding, token_counts, toxicity)
 from traceframe.llm.sampling import in_fold
 from traceframe.sources.tables import read_table
 
@@ -112,3 +112,14 @@ def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
     if index is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     return neighbours.search(index, F.col("id") % 20 == 0, 20).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def manifest_check(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest of all documents by source, checked against a copy in which a fifth of the texts lost their capitals."""
+    docs = read_table(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    copy = manifest.row_digest(*map(F.col, fields), manifest.ascii_lower(F.col("text")))
+    found = manifest.manifest(docs, "doc_id", "source", manifest.row_digest(*map(F.col, [*fields, "text"])), F.when(changed, copy))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                        "folded_root", "verified")
