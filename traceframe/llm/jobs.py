@@ -7,14 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traceframe.llm import (bpe, decontamination, language, licenses, manifest, near_duplicates, neighbours, quality,
-                            sharding, token_counts, toxicity)
+from traceframe.llm import (bpe, decontamination, language, licenses, manifest, near_duplicates, neighbours, ngram_join,
+                            quality, sharding, token_counts, toxicity)
+from traceframe.llm import filter_audit as audit
 from traceframe.llm.sampling import in_fold
+from traceframe.llm.shingles import small_batches
+from traceframe.plans.stage import materialize
 from traceframe.sources.tables import read_table
 
 QUALITY_LEAST = 0.7         # documents that score less are of low quality
 TOXICITY_MOST = 0.3         # documents that score this or more are toxic
 CONTEXT_TOKENS = 2048       # documents with more tokens do not fit into one context
+SHORT_WORDS = 100           # documents with fewer words are short
 
 
 def language_id(spark: SparkSession, root: str) -> DataFrame:
@@ -123,3 +127,27 @@ def manifest_check(spark: SparkSession, root: str) -> DataFrame:
     found = manifest.manifest(docs, "doc_id", "source", manifest.row_digest(*map(F.col, [*fields, "text"])), F.when(changed, copy))
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
                         "folded_root", "verified")
+
+
+def ngram_components(spark: SparkSession, root: str) -> DataFrame:
+    """Documents connected by links of 80 % shared runs of five words, each with the least ``doc_id`` it is connected to."""
+    return ngram_join.join_by_ngrams(read_table(spark, root, "documents"), "doc_id", "text")
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five common filters remove of each language, in every order, and the good and toxic documents that go with it.
+
+    A: short texts.  B: repetitive ones.  C: many capitals.  D: code or markup
+    signs.  E: copies of an earlier document.
+    """
+    docs = read_table(spark, root, "documents")
+    with small_batches(spark):
+        facts = materialize(docs.select("doc_id", "lang", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("content"),
+                                        audit.text_facts("text").alias("f")).select("doc_id", "lang", "content", "f.*"))
+    labels = read_table(spark, root, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    rows = audit.repeats_earlier(facts, "doc_id", "content").join(labels, "doc_id", "left")
+    words, points = F.col("words"), F.col("points")
+    return audit.filter_audit(rows, "lang", {
+        "A": words < SHORT_WORDS, "B": 100 * F.col("distinct_words") < 80 * words, "C": 100 * F.col("capitals") > 10 * points,
+        "D": F.col("has_symbol"), "E": F.col("is_repeat"),
+    }, {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1})
