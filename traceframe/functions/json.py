@@ -8,13 +8,29 @@ fixed schema would merge "absent" and "null", so it is not used.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# JSON insignificant white space.
-_JWS = "[ \\t\\r\\n]*"
-_OBJECT_TEXT = f"(?s)^{_JWS}\\{{.*\\}}{_JWS}$"
-_VALUE_TEXT = (f"(?s)^{_JWS}(\\{{.*\\}}|\\[.*\\]|\".*\"|-?[0-9][0-9.eE+-]*|true|false|null){_JWS}$")
+_OBJECT_START = "^[ \\t\\r\\n]*\\{"
+
+#: Strings of any length are read; Spark's other parser stops at 20 million characters.
+_STRICT = {"maxStringLen": str(2**31 - 1), "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_END = "end of text \x01"
+
+# Numbers that lose digits when Spark copies JSON text: long decimals and exponents.
+_ROUNDED = r"[:\[,][ \t\r\n]*-?(?:[0-9][0-9.]{15,}|[0-9.]+[eE][+-]?[0-9])"
+# How each part of such a number is spelled in digits, as whole numbers are copied as they are: what the part looks
+# like, its digits, and the part itself.  Only the first digit is a 9, so the spelling can always be told apart.
+_SPELLING = [
+    (r"(?<=[0-9])\.(?=[0-9])", "9170264835017264", "."),
+    (r"(?<!\\u[0-9a-fA-F]{1,3})(?<=[0-9])e(?=[0-9+-])", "9280375146028375", "e"),
+    (r"(?<!\\u[0-9a-fA-F]{1,3})(?<=[0-9])E(?=[0-9+-])", "9310486257031486", "E"),
+    (r"(?<=9280375146028375|9310486257031486)\+", "9420517368042517", "+"),
+    (r"(?<=9280375146028375|9310486257031486)-", "9530628471053628", "-"),
+    (r"(?<=[:\[, \t\r\n-])(?=[0-9])", "9640731582064731", ""),
+]
 
 
 def _c(x: str | Column) -> Column:
@@ -24,15 +40,12 @@ def _c(x: str | Column) -> Column:
 def parse_json_strict(raw: str | Column) -> Column:
     """VARIANT of ``raw`` if it is one complete JSON value, else NULL.
 
-    Spark's parser stops after the first value and ignores trailing text.  The
-    text is therefore parsed as the only element of an array, so that a second
-    value glued to the first one is an error, and must also have the outer
-    shape of a single value.
+    Spark's parser stops after the first value and ignores what follows.  The
+    text is therefore read as the first element of an array with an end mark as
+    its second, which is only reached if nothing but ``raw`` stands before it.
     """
-    r = _c(raw)
-    whole = F.array(F.try_parse_json(F.concat(F.lit("["), r, F.lit("]"))))
-    only = F.transform(whole, lambda a: F.when(get(a, "$[1]").isNull(), get(a, "$[0]")))
-    return F.when(r.rlike(_VALUE_TEXT), only[0])
+    both = F.from_json(F.concat(F.lit("["), _c(raw), F.lit(f",{json.dumps(_END)}]")), "array<variant>", _STRICT)
+    return F.when((F.size(both) == 2) & (F.try_variant_get(both[1], "$", "string") == _END), both[0])
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -42,7 +55,7 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 
 def is_json_object_text(raw: str | Column, parsed: Column) -> Column:
     """True if ``raw`` (with VARIANT ``parsed``) is a JSON object."""
-    return parsed.isNotNull() & _c(raw).rlike(_OBJECT_TEXT)
+    return parsed.isNotNull() & _c(raw).rlike(_OBJECT_START)
 
 
 def get(v: Column, path: str) -> Column:
@@ -99,11 +112,17 @@ def json_text_at(raw: str | Column, path: str | Column, value_kind: Column | Non
 
     ``get_json_object`` returns a string value without its quotes; when
     ``value_kind`` (see :func:`kind`) says STRING, the value is quoted again so
-    that the result is always JSON text.
+    that the result is always JSON text.  Numbers keep all their digits.
     """
     r = _c(raw)
     p = F.lit(path) if isinstance(path, str) else path
-    val = F.call_function("get_json_object", r, p)
+    spelled = r
+    for pattern, digits, _ in _SPELLING:
+        spelled = F.regexp_replace(spelled, pattern, digits)
+    exact = F.call_function("get_json_object", spelled, p)
+    for _, digits, part in _SPELLING:
+        exact = F.replace(exact, F.lit(digits), F.lit(part))
+    val = F.when(r.rlike(_ROUNDED), exact).otherwise(F.call_function("get_json_object", r, p))
     if value_kind is None:
         return val
     return F.when(value_kind == "STRING", json_string_literal(val)).otherwise(val)

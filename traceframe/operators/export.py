@@ -7,8 +7,11 @@ except the media table (an explode) and the emission order (a ranked scan).
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
@@ -245,42 +248,45 @@ def replace_media(values: DataFrame, text_col: str = "text") -> DataFrame:
             .unionByName(plain.withColumn("is_media", F.lit(False))))
 
 
-def _cut_strings(value, n: int):
-    """Cut every string inside a parsed JSON value (keys untouched)."""
-    head, tail = config.TRUNCATION_MARKER_FMT.split("{n}")
-    if isinstance(value, str):
-        return value if len(value) <= n else f"{value[:n]}{head}{len(value) - n}{tail}"
-    if isinstance(value, list):
-        return [_cut_strings(v, n) for v in value]
-    if isinstance(value, dict):
-        return {k: _cut_strings(v, n) for k, v in value.items()}
-    return value
+_LITERAL = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"', re.DOTALL)
+_KEY_END = re.compile(r"[ \t\r\n]*:")
+# An escape stands for one character, also a pair of surrogates.
+_ESCAPE = re.compile(r"\\(?:u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|.)", re.DOTALL)
 
 
-def truncate_json_strings(json_text: str | Column, n: int = config.MAX_TEXT_CHARS) -> Column:
-    """JSON text with every string value, at any depth, cut to ``n`` code points.
+def cut_json_strings(text: str, n: int) -> str:
+    """``text`` with every string value over ``n`` characters cut in place; all else stays as it is written.
 
-    A JSON text of at most ``n`` characters cannot hold a longer string, so
-    it is returned as it is without leaving the JVM; only longer texts are
-    rewritten, in Arrow batches, by a small Python helper.
+    The text is searched for string literals, not parsed, so numbers, escapes
+    and white space elsewhere keep every byte.
     """
-    import json
+    def cut(literal: re.Match) -> str:
+        if literal.end() - literal.start() - 2 <= n or _KEY_END.match(text, literal.end()):
+            return literal[0]
+        body = literal[0][1:-1]
+        more = len(body) - sum(len(e[0]) - 1 for e in _ESCAPE.finditer(body)) - n
+        if more <= 0:
+            return literal[0]
+        end = n
+        for escape in _ESCAPE.finditer(body):
+            if escape.start() >= end:
+                break
+            end += len(escape[0]) - 1
+        marker = json.dumps(config.TRUNCATION_MARKER_FMT.format(n=more))[1:-1]
+        return f'"{body[:end]}{marker}"'
+
+    return _LITERAL.sub(cut, text)
 
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
 
-    def _rewrite(texts):
-        def one(t):
-            if t is None:
-                return None
-            try:
-                return json.dumps(_cut_strings(json.loads(t), n), ensure_ascii=False, separators=(",", ":"))
-            except ValueError:
-                return t
-        return texts.map(one)
+def truncate_json_strings(json_text: str | Column, n: int = config.MAX_TEXT_CHARS) -> Column:
+    """JSON text with every string value, at any depth, cut to ``n`` code points; see :func:`cut_json_strings`.
 
-    _rewrite.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    _rewrite = pandas_udf(_rewrite, "string")
+    A JSON text of at most ``n`` characters cannot hold a longer string.  Spark
+    runs a Python function on every row, so such texts are handed over as null.
+    """
+    @F.arrow_udf("string")
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else cut_json_strings(t, n) for t in texts.to_pylist()], pa.string())
 
     t = F.col(json_text) if isinstance(json_text, str) else json_text
-    return F.when(F.char_length(t) <= F.lit(n), t).otherwise(_rewrite(t))
+    return F.coalesce(compute(F.when(F.char_length(t) > F.lit(n), t)), t)

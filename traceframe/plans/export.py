@@ -184,17 +184,9 @@ def tool_usage_summary(spark: SparkSession, root: str, accuracy: int = 10_000) -
 
 def truncate_nested(spark: SparkSession, root: str, n: int = config.MAX_TEXT_CHARS) -> DataFrame:
     """Post-tool input and response JSON with every string value cut to ``n`` code points."""
-    e = (EventModel.load(spark, root).events.filter(F.col("hook_event_name") == "PostToolUse")
-         .select("event_id", "tool_input", "tool_response"))
-    # Spark evaluates a Python function on every row of its input, so only
-    # events with a text long enough to hold a string over ``n`` reach it.
-    long = F.coalesce(F.char_length("tool_input"), F.lit(0)) + F.coalesce(F.char_length("tool_response"), F.lit(0)) \
-        > F.lit(n)
-    short = e.filter(~long).select("event_id", F.col("tool_input").alias("tool_input_out"),
-                                   F.col("tool_response").alias("tool_response_out"))
-    cut = e.filter(long).select("event_id", X.truncate_json_strings("tool_input", n).alias("tool_input_out"),
-                                X.truncate_json_strings("tool_response", n).alias("tool_response_out"))
-    return short.unionByName(cut)
+    events = EventModel.load(spark, root).events.filter(F.col("hook_event_name") == "PostToolUse")
+    return events.select("event_id", X.truncate_json_strings("tool_input", n).alias("tool_input_out"),
+                         X.truncate_json_strings("tool_response", n).alias("tool_response_out"))
 
 
 # Reference SQL (DuckDB, input tables as views under their names) stating
