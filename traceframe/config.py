@@ -22,6 +22,9 @@ MASK_FAILED_MARKER = "<fully masked due to failed mask function>"
 DEFAULT_PREFIX = "Agent"
 DEFAULT_NAMESPACE = "tracing"
 
+# Model of responses that name none, under the older rules.
+DEFAULT_MODEL = "agent"
+
 # Score names.
 TURN_SCORE = "turn_feedback"
 SESSION_SCORE = "session_feedback"

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from traceframe import config
 from traceframe.functions import json as J
 from traceframe.functions import text as T
-from traceframe.operators.messages import CONTENT, content_blocks
+from traceframe.operators.export import truncate_json_strings
+from traceframe.operators.messages import CONTENT, classify_legacy, content_blocks
 from traceframe.operators.ordered import carry_last, row_number_chunked, value_chunk
 
 BLOCK_TYPE = ("array<struct<btype:string,text:string,thinking:string,"
@@ -232,44 +233,84 @@ def tool_calls(bounded: DataFrame, gens: DataFrame) -> DataFrame:
                     F.coalesce(F.col("r.is_error"), F.lit(False)).alias("is_error"))
 
 
-def legacy_turns(parsed: DataFrame, chunk_lines: int = config.LINE_CHUNK_LINES) -> DataFrame:
-    """Turns under the older rules.
+def legacy_lines(parsed: DataFrame, chunk_lines: int = config.LINE_CHUNK_LINES) -> DataFrame:
+    """Lines under the older rules, with the turn and the group of chunks they belong to.
 
-    Every non-tool user line opens a turn; assistant chunks without a message
-    id join the latest group of the turn; for several results of one tool id
-    the last wins; text is every text part joined by ``\\n`` (empties dropped,
-    a bare-string content counts as text); the model is the last chunk's, raw,
-    ``claude`` by default; usage keeps every positive top-level integer.
+    Every human line opens a turn; ``turn_key`` is its line number.  ``group``
+    is the line on which an assistant line's group begins: lines of a turn with
+    one message id are a group, and a line without an id joins the group that
+    began last before it, or begins the first.  ``content`` is the line's
+    content and ``content_path`` its place in the line.
     """
-    from traceframe.operators.messages import classify_legacy
-
-    c = classify_legacy(parsed)
-    chunk = value_chunk("line_no", chunk_lines)
-    c = c.withColumn("is_opener", F.col("kind") == "human")
-    c = carry_last(c, ["file_path"], ["line_no"], chunk, {"turn_key": F.when(F.col("is_opener"), F.col("line_no"))})
-    v = F.col("v")
-    a = c.filter((F.col("kind") == "assistant") & F.col("turn_key").isNotNull())
-    a = a.withColumn("msg_id", J.text_at(v, "$.message.id"))
-    a = carry_last(a, ["file_path", "turn_key"], ["line_no"], chunk, {"group_id": F.col("msg_id")})
-    a = a.withColumn("group_id", F.coalesce("group_id", F.lit("_noid_0")))
-    texts = F.when(J.kind(v, CONTENT) == "STRING", F.array(J.text_at(v, CONTENT))).otherwise(
-        F.transform(F.filter(J.array_at(v, CONTENT),
-                             lambda b: F.try_variant_get(b, "$.type", "string") == F.lit("text")),
-                    lambda b: J.text_at(b, "$.text")))
-    a = a.withColumn("texts", texts).withColumn("model", J.text_at(v, "$.message.model"))
-    g = (a.groupBy("session_id", "agent_id", "file_path", "turn_key", "group_id")
-         .agg(F.min("line_no").alias("first_line"),
-              F.max_by("model", "line_no").alias("model"),
-              F.array_sort(F.collect_list(F.struct("line_no", "texts"))).alias("parts")))
-    g = g.withColumn("text", F.array_join(F.filter(F.flatten(F.transform("parts", lambda p: p["texts"])),
-                                                   lambda x: F.coalesce(x, F.lit("")) != ""), "\n"))
-    per_turn = g.groupBy("file_path", "turn_key").agg(
-        F.count(F.lit(1)).cast("int").alias("n_calls"),
-        F.max_by("text", "first_line").alias("final_text"),
-        F.max_by(F.coalesce("model", F.lit("claude")), "first_line").alias("model"))
-    op = c.filter("is_opener").select("session_id", "agent_id", "file_path", F.col("line_no").alias("turn_key"),
-                                      F.col("ts").alias("user_ts"))
-    t = op.join(per_turn, ["file_path", "turn_key"], "inner")
+    v, c = F.col("v"), classify_legacy(parsed)
+    inner = J.get(v, CONTENT)
+    in_message = inner.isNotNull() & ~F.is_variant_null(inner)
+    c = c.select("file_path", "session_id", "agent_id", "line_no", "raw", "kind", "ts", "v",
+                 F.when(in_message, inner).otherwise(J.get(v, "$.content")).alias("content"),
+                 F.when(in_message, F.lit(CONTENT)).otherwise(F.lit("$.content")).alias("content_path"),
+                 F.when(F.col("kind") == "assistant", F.nullif(J.string_at(v, "$.message.id"), F.lit(""))).alias("msg_id"))
+    c = carry_last(c, ["file_path"], ["line_no"], value_chunk("line_no", chunk_lines),
+                   {"turn_key": F.when(F.col("kind") == "human", F.col("line_no"))}).filter(F.col("turn_key").isNotNull())
+    turn = Window.partitionBy("file_path", "turn_key")
+    first = F.min(F.when(F.col("kind") == "assistant", F.col("line_no")))
+    begins = F.when(F.col("msg_id").isNotNull(), first.over(Window.partitionBy("file_path", "turn_key", "msg_id")))
+    return (c.withColumn("begins", begins)
+            .withColumn("group", F.when(F.col("kind") == "assistant", F.coalesce("begins", F.max("begins").over(turn.orderBy("line_no")), first.over(turn))))
+            .drop("begins"))
+
+
+def legacy_groups(lines: DataFrame, model: str = config.DEFAULT_MODEL, n: int = config.MAX_TEXT_CHARS) -> DataFrame:
+    """One row per group of assistant lines (see :func:`legacy_lines`), numbered within its turn.
+
+    Text is every text part, bare strings included, joined by line ends without
+    the empty ones; model, tokens and the rest are the last line's, unchanged,
+    ``model`` where it names none.  ``blocks`` are the group's tool uses.
+    """
+    v, content = F.col("v"), F.col("content")
+    parts = F.when(J.kind(content) == "STRING", F.array(content)).otherwise(J.array_at(content, "$"))
+    texts = F.transform(parts, lambda b: F.when(J.string_at(b, "$.type") == "text", J.text_at(b, "$.text")).otherwise(J.string_at(b, "$")))
+    tools = F.filter(F.transform(J.array_at(content, "$"), lambda b: F.struct(
+        (J.string_at(b, "$.type") == "tool_use").alias("is_tool"), J.text_at(b, "$.name").alias("name"), J.text_at(b, "$.id").alias("tool_use_id"))),
+        lambda b: b["is_tool"])
+    tokens = ["input_tokens", "output_tokens", "cache_read_input_tokens", "cache_creation_input_tokens"]
+    used = [F.when(J.number_at(v, f"$.message.usage.{t}") > 0, J.number_at(v, f"$.message.usage.{t}")).alias(t) for t in tokens]
+    none = F.array().cast("array<string>")
+    chunks = lines.filter(F.col("kind") == "assistant").select(
+        "session_id", "agent_id", "file_path", "turn_key", "group", "line_no", F.coalesce(texts, none).alias("texts"),
+        F.coalesce(tools, F.array().cast("array<struct<is_tool:boolean,name:string,tool_use_id:string>>")).alias("tools"),
+        F.struct(F.coalesce(F.nullif(J.text_at(v, "$.message.model"), F.lit("")), F.lit(model)).alias("model"), *used).alias("last"))
+    g = chunks.groupBy("file_path", "turn_key", "group").agg(
+        F.min("session_id").alias("session_id"), F.min("agent_id").alias("agent_id"), F.max_by("last", "line_no").alias("last"),
+        F.array_sort(F.collect_list(F.struct("line_no", "texts", "tools"))).alias("parts"))
+    every = F.filter(F.flatten(F.col("parts.texts")), lambda t: t != "")
+    return g.select("session_id", "agent_id", "file_path", "turn_key",
+                    F.row_number().over(Window.partitionBy("file_path", "turn_key").orderBy("group")).alias("call_index"),
+                    T.truncate(F.array_join(every, "\n"), n).alias("text"), "last.*", F.flatten(F.col("parts.tools")).alias("tools"))
+
+
+def legacy_tool_results(lines: DataFrame, n: int = config.MAX_TEXT_CHARS) -> DataFrame:
+    """The turn's last result of each tool use id: ``result_ts, duration_ms`` and its content as ``output``.
+
+    A text is cut as a whole; of an array, kept as JSON text, each string is cut.
+    """
+    blocks = (lines.filter(F.col("kind") == "tool_result").select("*", F.posexplode(J.array_at(F.col("content"), "$")).alias("at", "b"))
+              .withColumn("tool_use_id", F.when(J.string_at(F.col("b"), "$.type") == "tool_result", J.text_at(F.col("b"), "$.tool_use_id")))
+              .filter(F.col("tool_use_id").isNotNull()))
+    path = F.concat("content_path", F.lit("["), F.col("at").cast("string"), F.lit("].content"))
+    output = F.when(J.kind(F.col("b"), "$.content") == "STRING", F.struct(J.text_at(F.col("b"), "$.content").alias("text"), F.lit(None).cast("string").alias("json"))).otherwise(
+        F.struct(F.lit(None).cast("string").alias("text"), J.json_text_at("raw", path).alias("json")))
+    last = blocks.groupBy("file_path", "turn_key", "tool_use_id").agg(F.max_by(F.struct(
+        F.col("ts").alias("result_ts"), J.long_at(F.col("v"), "$.toolUseResult.durationMs").alias("duration_ms"), output.alias("output")),
+        F.struct("line_no", "at")).alias("r"))
+    return last.select("file_path", "turn_key", "tool_use_id", "r.result_ts", "r.duration_ms",
+                       F.coalesce(T.truncate("r.output.text", n), truncate_json_strings("r.output.json", n)).alias("output"))
+
+
+def legacy_turns(groups: DataFrame, openers: DataFrame, chunk_lines: int = config.LINE_CHUNK_LINES) -> DataFrame:
+    """One row per answered turn of :func:`legacy_groups`, with its number, last text and last model."""
+    per_turn = groups.groupBy("file_path", "turn_key").agg(
+        F.count(F.lit(1)).cast("int").alias("n_calls"), F.max_by(F.struct("text", "model"), "call_index").alias("last"))
+    t = openers.join(per_turn, ["file_path", "turn_key"])
     t = row_number_chunked(t, ["file_path"], ["turn_key"], value_chunk("turn_key", chunk_lines), "turn_number")
-    return t.select("session_id", "agent_id", "file_path", "turn_key", F.col("turn_number").cast("int"),
-                    "user_ts", "n_calls", T.truncate("final_text").alias("final_text"), "model")
+    return t.select("session_id", "agent_id", "file_path", "turn_key", F.col("turn_number").cast("int").alias("turn_number"),
+                    "user_ts", "n_calls", F.col("last.text").alias("final_text"), F.col("last.model").alias("model"))

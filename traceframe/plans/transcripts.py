@@ -235,12 +235,6 @@ def subagent_tree(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce("n_tool_calls", F.lit(0)).cast("bigint").alias("n_tool_calls"))
 
 
-def turns_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """Turns under the older grouping rules (every non-tool user line opens a turn)."""
-    m = TranscriptModel.load(spark, root)
-    return turn_ops.legacy_turns(m.parsed, m.chunk_lines)
-
-
 def transcript_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Whole ingest: repeats dropped, usable lines numbered per file and parsed, with a validity flag."""
     m = TranscriptModel.load(spark, root)
