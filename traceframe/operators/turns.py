@@ -169,6 +169,44 @@ def openers(bounded: DataFrame) -> DataFrame:
                     F.col("ts").alias("user_ts")))
 
 
+def answers(gens: DataFrame) -> DataFrame:
+    """Per turn its number of model calls, the last one's text, and what their stop reasons say."""
+    return gens.groupBy("file_path", "turn_key").agg(
+        F.count(F.lit(1)).cast("int").alias("n_calls"), F.max_by("text", "call_index").alias("final_raw"),
+        F.bool_or("any_end_turn").alias("any_end"), F.bool_or("any_stop_key").alias("any_key"))
+
+
+def opened_turns(indexed: DataFrame, bounded: DataFrame, gens: DataFrame) -> DataFrame:
+    """One row per turn that lines open, answered or not, placed by position in the file instead of line number.
+
+    ``start`` is the byte position of the opening line and ``n_lines`` the
+    number of counted lines up to the next turn.  Lines before the first turn
+    are a row of their own with ``start`` -1.  Rows of consecutive pieces of a
+    file can be put together by :func:`joined_turns`.
+    """
+    places = bounded.filter("is_opener").select("file_path", F.col("line_no").alias("turn_key"), F.col("byte_pos").alias("start"))
+    ends = indexed.groupBy("file_path").agg((F.max("line_no") + 1).alias("end_line"))
+    next_turn = F.lead("turn_key").over(Window.partitionBy("file_path").orderBy("turn_key"))
+    spans = places.withColumn("next", next_turn).join(ends, "file_path").select(
+        "file_path", "turn_key", "start", (F.coalesce("next", "end_line") - F.col("turn_key")).alias("n_lines"))
+    heads = ends.join(places.groupBy("file_path").agg(F.min("turn_key").alias("first")), "file_path", "left").select(
+        "file_path", F.lit(-1).cast("bigint").alias("start"), F.coalesce("first", "end_line").alias("n_lines"))
+    opened = (openers(bounded).join(spans, ["file_path", "turn_key"]).join(answers(gens), ["file_path", "turn_key"], "left")
+              .withColumn("final_text", T.truncate("final_raw")).drop("final_raw", "turn_key"))
+    return opened.unionByName(heads, allowMissingColumns=True)
+
+
+def joined_turns(opened: DataFrame) -> DataFrame:
+    """The table of :func:`turns` from rows of :func:`opened_turns` that cover whole files."""
+    file = Window.partitionBy("file_path")
+    before = file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    t = opened.withColumns({"turn_key": F.coalesce(F.sum("n_lines").over(before), F.lit(0)), "last_start": F.max("start").over(file)})
+    t = t.filter("n_calls is not null").withColumn("turn_number", F.row_number().over(file.orderBy("start")))
+    complete = F.col("any_end") | ((F.col("start") != F.col("last_start")) & ~F.col("any_key"))
+    return t.select("session_id", "agent_id", "file_path", "turn_key", "turn_number", "user_text", "user_ts", "n_calls", "final_text",
+                    complete.alias("is_complete"), "prompt_text", "is_string")
+
+
 def turns(bounded: DataFrame, gens: DataFrame, chunk_lines: int = config.LINE_CHUNK_LINES) -> DataFrame:
     """One row per answered turn.
 
@@ -180,12 +218,7 @@ def turns(bounded: DataFrame, gens: DataFrame, chunk_lines: int = config.LINE_CH
     """
     op = openers(bounded)
     last_open = op.groupBy("file_path").agg(F.max("turn_key").alias("last_opener"))
-    per_turn = gens.groupBy("file_path", "turn_key").agg(
-        F.count(F.lit(1)).cast("int").alias("n_calls"),
-        F.max_by("text", "call_index").alias("final_raw"),
-        F.bool_or("any_end_turn").alias("any_end"),
-        F.bool_or("any_stop_key").alias("any_key"))
-    t = op.join(per_turn, ["file_path", "turn_key"], "inner").join(last_open, "file_path", "left")
+    t = op.join(answers(gens), ["file_path", "turn_key"], "inner").join(last_open, "file_path", "left")
     complete = F.col("any_end") | ((F.col("turn_key") != F.col("last_opener")) & ~F.col("any_key"))
     t = t.withColumn("is_complete", complete).withColumn("final_text", T.truncate("final_raw"))
     t = row_number_chunked(t, ["file_path"], ["turn_key"], value_chunk("turn_key", chunk_lines), "turn_number")
