@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
-from traceframe.plans import events
-from traceframe.plans.model import TranscriptModel
-from traceframe.streaming import jobs, replay, turns
+from traceframe.operators import lifecycle as L
+from traceframe.plans import transcripts
+from traceframe.plans.model import EventModel, TranscriptModel
+from traceframe.streaming import events as streamed_events
+from traceframe.streaming import export, jobs, replay, turns
 
 T0 = dt.datetime(2026, 1, 1)
 TURNS = ["file_path", "session_id", "agent_id", "turn_key", "turn_number", "user_text", "user_ts", "n_calls", "final_text", "is_complete"]
@@ -66,7 +68,77 @@ def test_what_a_batch_reads_does_not_grow_with_history(spark, tmp_path):
     assert turns.current_turns(spark, out).filter(F.col("is_complete")).count() == 40
 
 
-@pytest.mark.parametrize("stream_job,batch_job", [(replay.streaming_session_state, events.session_state)])
+def hook(i, minutes, name, session="s1", late=0, **payload):
+    at = T0 + dt.timedelta(minutes=minutes)
+    raw = {"session_id": session, "hook_event_name": name, "cwd": "/w", "transcript_path": "/t", **payload}
+    return i, at, at + dt.timedelta(minutes=late), json.dumps(raw)
+
+
+def event_batches(spark, tmp_path, batches, name="events"):
+    out, source = str(tmp_path / name), str(tmp_path / f"{name}-source")
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, jobs.EVENT_SCHEMA).coalesce(1).write.parquet(f"{source}/part={i}")
+        stream = jobs.read_stream(spark, f"{source}/*/*.parquet", jobs.EVENT_SCHEMA)
+        streamed_events.event_stream(stream, out, str(tmp_path / f"{name}-checkpoint"), 4).awaitTermination()
+    return out
+
+
+def test_late_events_change_their_hour_only(spark, tmp_path):
+    r = random.Random(9)
+    kinds = [("UserPromptSubmit", {"prompt": "do it"}), ("UserPromptSubmit", {"prompt": "/feedback up"}), ("Stop", {}), ("StopFailure", {"error": "e"}),
+             ("SubagentStop", {"agent_id": "a", "agent_transcript_path": "/a"}), ("SessionEnd", {}), ("PreToolUse", {"tool_use_id": "t1"}),
+             ("PostToolUse", {"tool_use_id": "t1"}), ("PreToolUse", {"tool_use_id": "t2"}), ("PreToolUse", {}), ("PostToolUse", {"tool_use_id": "t2"})]
+    every = [hook(i, 17 * i // 2, name, r.choice(["s1", "s1", "s2", "s3"]), **more) for i in range(160) for name, more in [r.choice(kinds)]]
+    every += [(1000, T0, T0, "{broken"), (1000, T0, T0, "{broken")]
+    arrival = sorted(every, key=lambda e: e[0] + r.choice([0, 0, 0, 90]))
+    batches = [arrival[:60] + arrival[:5], arrival[60:110] + arrival[:5], arrival[110:]]
+    out = event_batches(spark, tmp_path, batches)
+    m = EventModel(spark.createDataFrame(sum(batches, []), jobs.EVENT_SCHEMA))
+    assert rows(streamed_events.current_lifecycle(spark, out), m.lifecycle.columns) == rows(m.lifecycle)
+    state = L.session_state(m.flagged, m.lifecycle)
+    assert rows(streamed_events.current_state(spark, out), state.columns) == rows(state)
+    assert jobs.read_batches(spark, f"{out}/events").count() == 160 and jobs.read_batches(spark, f"{out}/quarantine").count() == 1
+
+
+def test_idle_sessions_become_final_after_the_longest_delay(spark, tmp_path):
+    out = event_batches(spark, tmp_path, [
+        [hook(1, 0, "Stop", "idle"), hook(2, 0, "Stop", "slow", late=180)], [hook(3, 60, "Stop", "busy")], [hook(4, 200, "Stop", "busy")]])
+    final = lambda hours: {r.session_id: r.final for r in streamed_events.current_state(spark, out, hours).collect()}
+    assert final(1) == {"idle": True, "slow": True, "busy": False}
+    assert final(24) == {"idle": False, "slow": False, "busy": False}
+
+
+def test_export_follows_events_and_settings(spark, tmp_path):
+    say = lambda i, kind, text: {"type": kind, "timestamp": (T0 + dt.timedelta(minutes=i)).isoformat() + "Z",
+                                 "message": {"id": f"m{i}", "content": [{"type": "text", "text": text}], "stop_reason": "end_turn"}}
+    lines = [("s1", "/p/s1.jsonl", i, json.dumps(say(i, "assistant" if i % 2 else "user", f"text {i}")), T0) for i in range(4)]
+    source, out = str(tmp_path / "lines-source"), str(tmp_path / "tree")
+    runs = spark.createDataFrame([(1, T0 + dt.timedelta(minutes=9), "feedback", "/w", "up")],
+                                 "invocation_id long, invoked_at timestamp, command string, cwd string, args string")
+    seen = []
+    for part, (new_lines, new_events, switch) in enumerate([
+            (lines[:2], [hook(1, 0, "UserPromptSubmit", prompt="text 0")], "true"),
+            (lines[2:], [hook(2, 1, "Stop"), hook(3, 2, "UserPromptSubmit", prompt="text 2")], "true"),
+            ([], [hook(4, 4, "StopFailure", error="broke")], "true"),
+            ([], [hook(5, 5, "SessionEnd")], "false")]):
+        settings = spark.createDataFrame([("/w", switch, None, T0)], "cwd string, trace_override string, user_default string, updated_at timestamp")
+        spark.createDataFrame(new_events, jobs.EVENT_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/hooks/part={part}")
+        stream = jobs.read_stream(spark, f"{tmp_path}/hooks/*/*.parquet", jobs.EVENT_SCHEMA)
+        streamed_events.event_stream(stream, f"{tmp_path}/events", f"{tmp_path}/c1", 4).awaitTermination()
+        if new_lines:
+            spark.createDataFrame(new_lines, jobs.LINE_SCHEMA).coalesce(1).write.parquet(f"{source}/part={part}")
+        stream = jobs.read_stream(spark, f"{source}/*/*.parquet", jobs.LINE_SCHEMA)
+        export.trace_export_stream(stream, out, f"{tmp_path}/c2", f"{tmp_path}/events", runs, settings, 4).awaitTermination()
+        tree = export.current_observations(spark, out).filter("kind = 'trace'").orderBy("name").collect()
+        seen.append([(t["name"], t["level"], t["status_message"]) for t in tree])
+        if part == 1:
+            score = export.latest_scores(spark, out).first()
+            assert score.target_id == tree[0]["id"] and score.value == 1
+    first, second = ("Agent - Turn 1", None, None), ("Agent - Turn 2", None, None)
+    assert seen == [[first], [first, second], [first, ("Agent - Turn 2", "error", "broke")], []]
+
+
+@pytest.mark.parametrize("stream_job,batch_job", [(replay.incremental_turns, transcripts.turns)])
 def test_stream_equals_one_shot(spark, data_dir, stream_job, batch_job):
     root = f"{data_dir}/sf0.001"
     stream = stream_job(spark, root)

@@ -59,6 +59,11 @@ def with_flags(events: DataFrame, namespace: str = config.DEFAULT_NAMESPACE) ->
     return d.withColumn("lc_kind", kind)
 
 
+def status_of(closer_kind: str) -> Column:
+    """Outcome of a prompt by the kind of the lifecycle event that follows it."""
+    return F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in STATUS_BY_CLOSER.items() for x in kv]), F.col(closer_kind)), F.lit("open"))
+
+
 def turn_lifecycle(flagged: DataFrame, chunk_seconds: int = config.EVENT_CHUNK_SECONDS) -> DataFrame:
     """One row per real prompt with its outcome.
 
@@ -80,9 +85,7 @@ def turn_lifecycle(flagged: DataFrame, chunk_seconds: int = config.EVENT_CHUNK_S
     prompts = row_number_chunked(prompts, ["session_id"], ORDER, _chunk(chunk_seconds), "prompt_no")
     prompts = prompts.select(F.col("event_id").alias("prompt_event_id"), "session_id", "prompt_no",
                              F.col("received_at").alias("opened_at"), "prompt", "cwd")
-    status = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in STATUS_BY_CLOSER.items() for x in kv]),
-                                     F.col("closer_kind")), F.lit("open"))
-    out = prompts.join(closers, "prompt_event_id", "left").withColumn("status", status)
+    out = prompts.join(closers, "prompt_event_id", "left").withColumn("status", status_of("closer_kind"))
     return out.drop("closer_kind")
 
 
@@ -194,6 +197,15 @@ def subagent_spans(turned: DataFrame) -> DataFrame:
                     F.coalesce("pre_ts", "m.post_ts").alias("start_ts"), F.col("m.post_ts").alias("end_ts"))
 
 
+def prompt_state(lifecycle: DataFrame) -> DataFrame:
+    """Per session its number of real prompts, the open one, and the one that feedback may score."""
+    counts = lifecycle.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n_real_prompts"),
+        F.max(F.when(F.col("status") == "open", F.col("prompt_event_id"))).alias("open_prompt_event_id"))
+    return counts.join(last_substantive(lifecycle).select(
+        "session_id", F.col("prompt_event_id").alias("last_substantive_prompt_event_id")), "session_id", "left")
+
+
 def session_state(flagged: DataFrame, lifecycle: DataFrame) -> DataFrame:
     """Final per-session tracer state folded from the whole event log."""
     name = F.col("hook_event_name")
@@ -202,11 +214,6 @@ def session_state(flagged: DataFrame, lifecycle: DataFrame) -> DataFrame:
         F.max("received_at").alias("updated"),
         F.bool_or(name == "SessionEnd").alias("ended"),
         F.max(F.when(F.col("is_valid_stop"), pos)).alias("last_stop"))
-    lc = lifecycle.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("n_real_prompts"),
-        F.max(F.when(F.col("status") == "open", F.col("prompt_event_id"))).alias("open_prompt_event_id"))
-    ls = last_substantive(lifecycle).select("session_id",
-                                            F.col("prompt_event_id").alias("last_substantive_prompt_event_id"))
     last_post = (flagged.filter((name == "PostToolUse") & F.col("tool_use_id").isNotNull())
                  .groupBy("session_id", "tool_use_id").agg(F.max(pos).alias("post_pos")))
     pre = flagged.filter(name == "PreToolUse").select("session_id", "tool_use_id", pos.alias("pre_pos"))
@@ -218,7 +225,7 @@ def session_state(flagged: DataFrame, lifecycle: DataFrame) -> DataFrame:
             .join(base.select("session_id", "last_stop"), "session_id", "left")
             .filter(F.col("last_stop").isNull() | (F.col("sub_pos") > F.col("last_stop")))
             .groupBy("session_id").agg(F.count(F.lit(1)).alias("pending_subagents")))
-    out = (base.join(lc, "session_id", "left").join(ls, "session_id", "left")
+    out = (base.join(prompt_state(lifecycle), "session_id", "left")
            .join(pend, "session_id", "left").join(subs, "session_id", "left"))
     return out.select("session_id", F.coalesce("n_real_prompts", F.lit(0)).cast("bigint").alias("n_real_prompts"),
                       "open_prompt_event_id", "last_substantive_prompt_event_id",

@@ -54,16 +54,21 @@ def feedback_scoring(spark: SparkSession, root: str) -> DataFrame:
                       F.col("invoked_at").alias("scored_at"), "n_writes")
 
 
-def score_table(spark: SparkSession, root: str) -> DataFrame:
-    """Current scores keyed by their deterministic score id; a turn's score names the trace it scores."""
-    m = EventModel.load(spark, root)
-    traces = traces_of(TranscriptModel.load(spark, root, main_only=True), m).filter(F.col("prompt_event_id").isNotNull())
-    scores = current_scores_of(tables.feedback_invocations(spark, root), m.flagged, m.lifecycle)
-    cur = S.with_score_ids(scores.join(traces.select("prompt_event_id", "turn_key"), "prompt_event_id", "left"))
+def trace_scores(scores: DataFrame, traces: DataFrame) -> DataFrame:
+    """Current ``scores`` keyed by their deterministic id; a turn's score names its trace among ``traces``."""
+    answered = traces.filter(F.col("prompt_event_id").isNotNull()).select("prompt_event_id", "turn_key")
+    cur = S.with_score_ids(scores.join(answered, "prompt_event_id", "left"))
     return cur.select("score_id", "name", "target_id", "session_id", "prompt_event_id", "value", "comment",
                       F.col("invoked_at").alias("scored_at"), "n_writes")
 
 
+def score_table(spark: SparkSession, root: str) -> DataFrame:
+    """Current scores of a store; see :func:`trace_scores`."""
+    m = EventModel.load(spark, root)
+    traces = traces_of(TranscriptModel.load(spark, root, main_only=True), m)
+    return trace_scores(current_scores_of(tables.feedback_invocations(spark, root), m.flagged, m.lifecycle), traces)
+
+
 def scored_turns(spark: SparkSession, root: str) -> DataFrame:
     """Every current turn score with the prompt, final answer, model and tool use of the turn it scores.
 

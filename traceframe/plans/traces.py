@@ -190,7 +190,7 @@ def _placed(spans: DataFrame, trace: Column, turn: Column, above: Column) -> Dat
 
 
 def observations_of(tm: TranscriptModel, em: EventModel, traced: DataFrame | None = None,
-                    prefix: str = config.DEFAULT_PREFIX) -> DataFrame:
+                    prefix: str = config.DEFAULT_PREFIX, traces: DataFrame | None = None) -> DataFrame:
     """Traces with their generations, tool calls, subagent runs and context compactions (columns ``TREE``).
 
     Generations hang below their trace and tools below their generation.  A
@@ -198,8 +198,9 @@ def observations_of(tm: TranscriptModel, em: EventModel, traced: DataFrame | Non
     turns, generations and tools below; a run or compaction that belongs to
     no trace begins one of its own.  Every parent is a row of the result, and
     ids depend on the data alone, so a rerun writes the same records.
+    ``traces`` are those of :func:`traces_of`, if the caller has them.
     """
-    traces = traces_of(tm, em, traced)
+    traces = traces_of(tm, em, traced) if traces is None else traces
     tid, none = T.trace_id("session_id", "turn_key"), F.lit(None).cast("string")
     spans = materialize(turn_spans(tm, em, prefix))
     closing = materialize(closing_generations(tm, em))
