@@ -111,15 +111,18 @@ def test_idle_sessions_become_final_after_the_longest_delay(spark, tmp_path):
 def test_export_follows_events_and_settings(spark, tmp_path):
     say = lambda i, kind, text: {"type": kind, "timestamp": (T0 + dt.timedelta(minutes=i)).isoformat() + "Z",
                                  "message": {"id": f"m{i}", "content": [{"type": "text", "text": text}], "stop_reason": "end_turn"}}
-    lines = [("s1", "/p/s1.jsonl", i, json.dumps(say(i, "assistant" if i % 2 else "user", f"text {i}")), T0) for i in range(4)]
+    messages = [say(i, "assistant" if i % 2 else "user", f"text {i}") for i in range(4)]
+    for i in (0, 2):
+        messages[i]["message"]["content"] = f"text {i}"
+    lines = [("s1", "/p/s1.jsonl", i, json.dumps(m), T0) for i, m in enumerate(messages)]
     source, out = str(tmp_path / "lines-source"), str(tmp_path / "tree")
     runs = spark.createDataFrame([(1, T0 + dt.timedelta(minutes=9), "feedback", "/w", "up")],
                                  "invocation_id long, invoked_at timestamp, command string, cwd string, args string")
-    seen = []
+    seen, live = [], []
     for part, (new_lines, new_events, switch) in enumerate([
             (lines[:2], [hook(1, 0, "UserPromptSubmit", prompt="text 0")], "true"),
-            (lines[2:], [hook(2, 1, "Stop"), hook(3, 2, "UserPromptSubmit", prompt="text 2")], "true"),
-            ([], [hook(4, 4, "StopFailure", error="broke")], "true"),
+            ([], [hook(2, 1, "Stop"), hook(3, 2, "UserPromptSubmit", prompt="text 2")], "true"),
+            (lines[2:], [hook(4, 4, "StopFailure", error="broke")], "true"),
             ([], [hook(5, 5, "SessionEnd")], "false")]):
         settings = spark.createDataFrame([("/w", switch, None, T0)], "cwd string, trace_override string, user_default string, updated_at timestamp")
         spark.createDataFrame(new_events, jobs.EVENT_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/hooks/part={part}")
@@ -131,11 +134,17 @@ def test_export_follows_events_and_settings(spark, tmp_path):
         export.trace_export_stream(stream, out, f"{tmp_path}/c2", f"{tmp_path}/events", runs, settings, 4).awaitTermination()
         tree = export.current_observations(spark, out).filter("kind = 'trace'").orderBy("name").collect()
         seen.append([(t["name"], t["level"], t["status_message"]) for t in tree])
+        stream = jobs.read_stream(spark, f"{source}/*/*.parquet", jobs.LINE_SCHEMA)
+        export.live_trace_stream(stream, f"{tmp_path}/live", f"{tmp_path}/c3", f"{tmp_path}/events", settings, 4).awaitTermination()
+        live.append(rows(export.current_live_traces(spark, f"{tmp_path}/live"), ["turn_key", "prompt_event_id", "status", "input", "output", "n_generations"]))
         if part == 1:
             score = export.latest_scores(spark, out).first()
             assert score.target_id == tree[0]["id"] and score.value == 1
-    first, second = ("Agent - Turn 1", None, None), ("Agent - Turn 2", None, None)
-    assert seen == [[first], [first, second], [first, ("Agent - Turn 2", "error", "broke")], []]
+    first = ("Agent - Turn 1", None, None)
+    assert seen == [[first], [first], [first, ("Agent - Turn 2", "error", "broke")], []]
+    done = (0, 1, "completed", "text 0", "text 1", 1)
+    assert live == [[(0, 1, "open", "text 0", "text 1", 1)], [done, (None, 3, "open", "text 2", None, None)],
+                    [done, (2, 3, "failed", "text 2", "text 3", 1)], []]
 
 
 @pytest.mark.parametrize("stream_job,batch_job", [(replay.incremental_turns, transcripts.turns)])

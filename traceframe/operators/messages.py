@@ -21,13 +21,13 @@ def _has_block_type(blocks: Column, block_type: str) -> Column:
 
 
 def classify(parsed: DataFrame) -> DataFrame:
-    """Valid lines with ``kind`` (human, tool_result, assistant, other) and message fields.
+    """Parsed lines with ``kind`` (human, tool_result, assistant, other) and message fields.
 
     Adds ``content_kind`` (JSON kind of ``message.content``), ``prompt_id``
     (NULL when absent or JSON null) and ``msg_id``.
     """
     v = F.col("v")
-    d = parsed.filter(F.col("valid")).withColumn("content_kind", J.kind(v, CONTENT))
+    d = parsed.withColumn("content_kind", J.kind(v, CONTENT))
     blocks = J.array_at(v, CONTENT)
     user_kind = (F.when(F.col("content_kind") == "STRING", F.lit("human"))
                  .when(F.col("content_kind") == "ARRAY",

@@ -27,23 +27,40 @@ from traceframe.operators.export import truncate_json_strings
 from traceframe.operators.messages import CONTENT, classify_legacy, content_blocks
 from traceframe.operators.ordered import carry_last, row_number_chunked, value_chunk
 
+SPAN = 1024                 # lines that look for their turn in one short list
+
 BLOCK_TYPE = ("array<struct<btype:string,text:string,thinking:string,"
               "tool_id:string,tool_name:string,input:string>>")
 
 
-def turn_boundaries(classified: DataFrame, chunk_lines: int = config.LINE_CHUNK_LINES) -> DataFrame:
-    """Add ``is_opener`` and ``turn_key`` to classified (valid) lines."""
-    chunk = value_chunk("line_no", chunk_lines)
-    humans = classified.filter(F.col("kind") == "human")
-    others = classified.filter(F.col("kind") != "human")
-    prev = carry_last(humans, ["file_path"], ["line_no"], chunk,
+def turn_spans(classified: DataFrame, chunk_lines: int = config.LINE_CHUNK_LINES) -> DataFrame:
+    """``(file_path, span, turns)``: the turns, by their first line, that lines of each ``SPAN`` of a file can belong to.
+
+    Only the prompt ids of human lines are scanned in order; the result has a
+    row per span of lines, so lines can be given their turns by one plain join.
+    """
+    humans = classified.filter(F.col("kind") == "human").select("file_path", "line_no", "prompt_id")
+    prev = carry_last(humans, ["file_path"], ["line_no"], value_chunk("line_no", chunk_lines),
                       {"__prev": F.struct(F.col("prompt_id").alias("pid"))}, inclusive=False)
     pid, ppid = F.col("prompt_id"), F.col("__prev.pid")
-    opener = F.col("__prev").isNull() | pid.isNull() | ppid.isNull() | (pid != ppid)
-    humans = prev.withColumn("is_opener", opener).drop("__prev")
-    marked = humans.unionByName(others.withColumn("is_opener", F.lit(False)))
-    return carry_last(marked, ["file_path"], ["line_no"], chunk,
-                      {"turn_key": F.when(F.col("is_opener"), F.col("line_no"))})
+    openers = prev.filter(F.col("__prev").isNull() | pid.isNull() | ppid.isNull() | (pid != ppid))
+    held = openers.groupBy("file_path", value_chunk("line_no", SPAN).alias("span")).agg(F.sort_array(F.collect_list("line_no")).alias("own"))
+    ends = classified.groupBy("file_path").agg(value_chunk(F.max("line_no"), SPAN).alias("end"))
+    file, last = Window.partitionBy("file_path").orderBy("span"), F.element_at("own", -1)
+    held = held.withColumns({"before": F.lag(last).over(file), "next": F.lead("span").over(file), "last": last}).join(ends, "file_path")
+    first = F.struct("span", F.array_compact(F.concat(F.array("before"), "own")).alias("turns"))
+    # Spans in which no turn begins go on with the last one before them.
+    until = F.coalesce(F.col("next") - 1, "end")
+    after = F.when(until > F.col("span"), F.transform(F.sequence(F.col("span") + 1, until), lambda i: F.struct(i.alias("span"), F.array("last").alias("turns"))))
+    rows = F.when(after.isNull(), F.array(first)).otherwise(F.concat(F.array(first), after))
+    return held.select("file_path", F.explode(rows).alias("row")).select("file_path", "row.*")
+
+
+def turn_boundaries(classified: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add ``is_opener`` and ``turn_key`` to classified (valid) lines; ``spans`` are those of :func:`turn_spans`."""
+    d = classified.withColumn("span", value_chunk("line_no", SPAN)).join(spans, ["file_path", "span"], "left")
+    turn = F.array_max(F.filter("turns", lambda t: t <= F.col("line_no")))
+    return d.withColumn("turn_key", turn).withColumn("is_opener", F.coalesce(F.col("turn_key") == F.col("line_no"), F.lit(False))).drop("span", "turns")
 
 
 def _line_blocks() -> Column:

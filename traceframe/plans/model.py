@@ -36,17 +36,23 @@ class TranscriptModel:
     def indexed(self) -> DataFrame:
         return transcripts.index_lines(self.lines, self.chunk_bytes)
 
+    @cached_property
+    def read_once(self) -> DataFrame:
+        """Numbered and parsed lines for jobs that pass over them once; nothing is staged."""
+        return transcripts.parse_lines(self.indexed)
+
     @cached_property
     def parsed(self) -> DataFrame:
-        return materialize(transcripts.parse_lines(self.indexed))
+        """Numbered, parsed and classified lines, staged for all that read them."""
+        return materialize(messages.classify(self.read_once))
 
     @cached_property
     def classified(self) -> DataFrame:
-        return messages.classify(self.parsed)
+        return self.parsed.filter("valid")
 
     @cached_property
     def bounded(self) -> DataFrame:
-        return materialize(turns.turn_boundaries(self.classified, self.chunk_lines))
+        return turns.turn_boundaries(self.classified, materialize(turns.turn_spans(self.classified, self.chunk_lines)))
 
     @cached_property
     def generations(self) -> DataFrame:

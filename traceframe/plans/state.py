@@ -30,7 +30,7 @@ def incremental_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of each main transcript above the tracer's checkpoint."""
     m = TranscriptModel.load(spark, root, main_only=True)
     cps = C.checkpoints(tables.state_entries(spark, root))
-    lines = C.with_checkpoint(m.parsed, cps)
+    lines = C.with_checkpoint(m.indexed, cps)
     return (lines.filter(F.col("line_no") > F.col("last_line"))
             .select("session_id", "line_no", "raw", F.col("last_line").alias("checkpoint")))
 
@@ -38,7 +38,7 @@ def incremental_lines(spark: SparkSession, root: str) -> DataFrame:
 def skip_to_end(spark: SparkSession, root: str) -> DataFrame:
     """Start position of each main transcript; never-seen sessions skip to the end."""
     m = TranscriptModel.load(spark, root, main_only=True)
-    ends = S.end_lines(m.lines, m.parsed).select("session_id", "end_line")
+    ends = S.end_lines(m.lines, m.read_once).select("session_id", "end_line")
     cps = C.checkpoints(tables.state_entries(spark, root))
     j = C.with_checkpoint(ends, cps)
     start = F.when((F.col("last_line") == -1) & (F.col("end_line") > 0), F.col("end_line")).otherwise(F.col("last_line"))

@@ -61,10 +61,8 @@ def trace_outputs(tm: TranscriptModel, closing: DataFrame) -> DataFrame:
         *TURN, F.coalesce("closing_text", "final_text").alias("output"), "is_complete")
 
 
-def trace_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """One row per exported trace: outcome, final answer, models and token usage, launched subagents included."""
-    tm, em = TranscriptModel.load(spark, root).staged(), EventModel.load(spark, root)
-    traces = traces_of(tm, em, traced_sessions_of(em.events, tables.project_settings(spark, root)))
+def ledger_of(tm: TranscriptModel, em: EventModel, traces: DataFrame) -> DataFrame:
+    """``traces`` (see :func:`traces_of`) with final answer, models and token usage, launched subagents included."""
     closing = materialize(closing_generations(tm, em))
     subagents = (subagent_files(tm).join(launching_calls(tm), ["session_id", "agent_id"])
                  .select(F.col("file_path").alias("subagent_file"), F.col("p.file_path").alias("file_path"), F.col("p.turn_key").alias("turn_key")))
@@ -83,9 +81,36 @@ def trace_ledger(spark: SparkSession, root: str) -> DataFrame:
         total(F.when(F.col("in_subagent"), both)).alias("subagent_tokens"))
     launched = subagents.groupBy(*TURN).agg(F.count(F.lit(1)).alias("n_subagents"))
     return (traces.join(usage, TURN, "left").join(launched, TURN, "left").join(trace_outputs(tm, closing), TURN, "left")
-            .select("session_id", "turn_key", "turn_number", "user_ts", "status", "status_message", "output",
-                    F.coalesce("n_subagents", F.lit(0)).cast("bigint").alias("n_subagents"), "n_generations", "models",
-                    "input_tokens", "output_tokens", "cache_read_tokens", "cache_creation_tokens", "subagent_tokens"))
+            .withColumn("n_subagents", F.coalesce("n_subagents", F.lit(0)).cast("bigint")))
+
+
+def trace_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """One row per exported trace: outcome, final answer, models and token usage, launched subagents included."""
+    tm, em = TranscriptModel.load(spark, root).staged(), EventModel.load(spark, root)
+    traces = traces_of(tm, em, traced_sessions_of(em.events, tables.project_settings(spark, root)))
+    return ledger_of(tm, em, traces).select(
+        "session_id", "turn_key", "turn_number", "user_ts", "status", "status_message", "output", "n_subagents", "n_generations", "models",
+        "input_tokens", "output_tokens", "cache_read_tokens", "cache_creation_tokens", "subagent_tokens")
+
+
+def live_traces_of(tm: TranscriptModel, em: EventModel, traced: DataFrame) -> DataFrame:
+    """Every trace of the ledger, and every real prompt of a traced session that no transcript line answers yet.
+
+    A prompt has its row as soon as its event is there, with the outcome and the
+    answer that the closing event tells; once its turn appears in a transcript,
+    the turn's row takes its place.
+    """
+    traces = traces_of(tm, em, traced)
+    closed = em.lifecycle.select("prompt_event_id", "closed_at")
+    answered = (ledger_of(tm, em, traces).join(closed, "prompt_event_id", "left")
+                .join(tm.main_turns.select(*TURN, F.col("user_text").alias("input")), TURN))
+    waiting = (em.lifecycle.join(traced.filter("traced").select("session_id"), "session_id", "left_semi")
+               .join(traces.select("prompt_event_id"), "prompt_event_id", "left_anti")
+               .select("session_id", "prompt_event_id", "status", status_message().alias("status_message"), "closed_at",
+                       F.col("prompt").alias("input"), F.when(F.col("status") == "completed", F.col("closer_message")).alias("output")))
+    columns = ["session_id", "turn_key", "prompt_event_id", "turn_number", "status", "status_message", "closed_at", "input", "output",
+               "n_generations", "input_tokens", "output_tokens"]
+    return answered.select(*columns).unionByName(waiting, allowMissingColumns=True).select(*columns)
 
 
 def trace_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -23,25 +23,25 @@ GEN_KEY = ["session_id", "agent_id", "turn_key", "call_index"]
 def transcript_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Numbered lines that are not JSON objects, with reason malformed / not_object."""
     m = TranscriptModel.load(spark, root)
-    return transcripts.quarantine(m.parsed)
+    return transcripts.quarantine(m.read_once)
 
 
 def transcript_end_line(spark: SparkSession, root: str) -> DataFrame:
     """Per file: last line index (-1 if none counted), line count, invalid count."""
     m = TranscriptModel.load(spark, root)
-    return transcripts.end_lines(m.lines, m.parsed)
+    return transcripts.end_lines(m.lines, m.read_once)
 
 
 def message_classification(spark: SparkSession, root: str) -> DataFrame:
     """Kind of every valid line: human, tool_result, assistant or other."""
     m = TranscriptModel.load(spark, root)
-    return m.classified.select("file_path", "line_no", "session_id", "kind")
+    return messages.classify(m.read_once).filter("valid").select("file_path", "line_no", "session_id", "kind")
 
 
 def classify_messages_legacy(spark: SparkSession, root: str) -> DataFrame:
     """Kind of every valid line under the older role/content fallback rule."""
     m = TranscriptModel.load(spark, root)
-    return messages.classify_legacy(m.parsed).select("file_path", "line_no", "role", "kind")
+    return messages.classify_legacy(m.read_once).select("file_path", "line_no", "role", "kind")
 
 
 def turn_boundaries(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +101,7 @@ def user_text(spark: SparkSession, root: str) -> DataFrame:
 def tool_result_text(spark: SparkSession, root: str) -> DataFrame:
     """Every tool result block flattened to text."""
     m = TranscriptModel.load(spark, root)
-    res = messages.content_blocks(m.classified.filter(F.col("kind") == "tool_result"))
+    res = messages.content_blocks(messages.classify(m.read_once).filter("valid and kind = 'tool_result'"))
     return (res.filter(F.col("btype") == "tool_result")
             .select("file_path", "line_no", F.col("block_pos").cast("int").alias("block_pos"), "tool_use_id",
                     F.col("result_text").alias("text")))
@@ -117,7 +117,7 @@ def truncate_text(spark: SparkSession, root: str, n: int = config.MAX_TEXT_CHARS
 def strip_model_suffix(spark: SparkSession, root: str) -> DataFrame:
     """Distinct raw model names of assistant chunks with the date suffix removed."""
     m = TranscriptModel.load(spark, root)
-    a = (m.classified.filter(F.col("kind") == "assistant")
+    a = (messages.classify(m.read_once).filter("valid and kind = 'assistant'")
          .select(J.string_at(F.col("v"), "$.message.model").alias("model_raw"))
          .filter(F.col("model_raw").isNotNull()))
     return (a.groupBy("model_raw").agg(F.count(F.lit(1)).alias("n_chunks"))
@@ -179,7 +179,7 @@ def model_usage_daily(spark: SparkSession, root: str) -> DataFrame:
 def safe_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Per main transcript: last line safe to consume, and how many trailing lines are held back."""
     m = TranscriptModel.load(spark, root, main_only=True)
-    p = m.parsed
+    p = m.read_once
     s = p.groupBy("session_id").agg(
         F.max(F.when(F.col("valid"), F.col("line_no"))).alias("wm"), F.max("line_no").alias("end"))
     files = m.lines.select("session_id").distinct()
@@ -238,7 +238,7 @@ def subagent_tree(spark: SparkSession, root: str) -> DataFrame:
 def transcript_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Whole ingest: repeats dropped, usable lines numbered per file and parsed, with a validity flag."""
     m = TranscriptModel.load(spark, root)
-    return m.parsed.select("session_id", "agent_id", "file_path", "line_no", "raw", "valid", "msg_type", "ts")
+    return m.read_once.select("session_id", "agent_id", "file_path", "line_no", "raw", "valid", "msg_type", "ts")
 
 
 # Reference SQL (DuckDB, input tables as views under their names) stating

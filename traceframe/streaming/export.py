@@ -1,16 +1,21 @@
-"""The trace tree and the scores, kept current as transcript lines and hook events arrive.
-
-Tables in the job's folder, written per micro-batch:
-
-``lines/``         every arrival
-``observations/``  the span trees of the buckets of sessions that the batch built
-``traces/``        the traces among them, with the prompt each answers
-``built/``         those buckets, also the ones in which nothing is traced any more
-``scores/``        all current scores
+"""Traces kept current as transcript lines and hook events arrive.
+
+:func:`trace_export_stream` keeps the whole span tree and the scores,
+:func:`live_trace_stream` one row per trace, from the moment its prompt is sent.
+Both build the sessions anew that a micro-batch touches.  Tables in a job's
+folder, written per batch:
+
+``lines/``                      every arrival
+``built/``                      the sessions that the batch built, also those that are no longer traced
+``observations/``, ``traces/``  their span trees, and the prompt that each trace answers
+``live/``                       their rows of live traces
+``scores/``                     all current scores
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,9 +29,9 @@ from traceframe.streaming import events, jobs
 
 
 def _current(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """Rows of each bucket from the last batch that built it."""
-    newest = jobs.read_batches(spark, f"{out}/built").groupBy("bucket").agg(F.max("batch").alias("batch"))
-    return jobs.read_batches(spark, f"{out}/{table}").join(newest, ["bucket", "batch"], "left_semi").drop("bucket", "batch")
+    """Rows of each session from the last batch that built it."""
+    newest = jobs.read_batches(spark, f"{out}/built").groupBy("session_id").agg(F.max("batch").alias("batch"))
+    return jobs.read_batches(spark, f"{out}/{table}").join(newest, ["session_id", "batch"], "left_semi").drop("bucket", "batch")
 
 
 def current_observations(spark: SparkSession, out: str) -> DataFrame:
@@ -40,39 +45,69 @@ def latest_scores(spark: SparkSession, out: str) -> DataFrame:
     return every.filter(F.col("batch") == every.agg(F.max("batch")).first()[0]).drop("batch")
 
 
-def trace_export_stream(lines: DataFrame, out: str, checkpoint: str, events_out: str, invocations: DataFrame,
-                        settings: DataFrame | None = None, n_buckets: int = jobs.N_BUCKETS, available_now: bool = True) -> StreamingQuery:
-    """Rebuild the trace trees of sessions with new transcript ``lines`` or hook events, and all scores.
+def current_live_traces(spark: SparkSession, out: str) -> DataFrame:
+    """Rows of :func:`live_trace_stream` for the lines and events read so far."""
+    return _current(spark, out, "live")
 
-    Events are those that ``event_stream`` stores in ``events_out``; its
-    arrivals start a batch like lines do, with the same ``n_buckets``.  Feedback
-    runs come from ``invocations``; ``settings``, if given, decide which
-    projects are traced.  A directory can pass between any two sessions, so
-    scores are resolved over the claims of all sessions, which are narrow.
-    """
-    spark = lines.sparkSession
-    stored = spark.readStream.schema("session_id string").parquet(f"{events_out}/events").select("session_id")
+
+def _session_stream(lines: DataFrame, out: str, checkpoint: str, events_out: str, n_buckets: int, available_now: bool,
+                    build: Callable[[TranscriptModel, EventModel], dict[str, DataFrame]],
+                    after: Callable[[int], None] = lambda batch_id: None) -> StreamingQuery:
+    """Write the tables that ``build`` gives for all sessions with new lines, or new events in ``events_out``."""
+    stored = lines.sparkSession.readStream.schema("session_id string").parquet(f"{events_out}/events").select("session_id")
     arrivals = lines.unionByName(stored, allowMissingColumns=True)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         rows = materialize(df.withColumn("bucket", jobs.bucket("session_id", n_buckets)))
-        built = materialize(rows.select("bucket").distinct())
-        touched = [r[0] for r in built.collect()]
+        sessions = materialize(rows.select("session_id", "bucket").distinct())
+        touched = [r[0] for r in sessions.select("bucket").distinct().collect()]
         if not touched:
             return
         jobs.write_batch(rows.filter("raw is not null"), f"{out}/lines", batch_id)
-        tm = TranscriptModel(jobs.read_batches(spark, f"{out}/lines", touched).drop("bucket", "batch")).staged()
-        em = EventModel.from_events(jobs.read_batches(spark, f"{events_out}/events", touched).drop("bucket", "batch", "hour", "ingested_at"))
+        of_sessions = lambda path: jobs.read_batches(spark, path, touched).join(sessions.select("session_id"), "session_id", "left_semi").drop("bucket", "batch")
+        tm = TranscriptModel(of_sessions(f"{out}/lines")).staged()
+        em = EventModel.from_events(of_sessions(f"{events_out}/events").drop("hour", "ingested_at"))
+        for table, part in build(tm, em).items():
+            jobs.write_batch(part.withColumn("bucket", jobs.bucket("session_id", n_buckets)), f"{out}/{table}", batch_id)
+        jobs.write_batch(sessions.select("session_id"), f"{out}/built", batch_id, None)
+        after(batch_id)
+
+    return jobs.start(arrivals, batch, checkpoint, available_now)
+
+
+def live_trace_stream(lines: DataFrame, out: str, checkpoint: str, events_out: str, settings: DataFrame,
+                      n_buckets: int = jobs.N_BUCKETS, available_now: bool = True) -> StreamingQuery:
+    """Keep one row per trace: it appears with its prompt's event and is completed by the event that ends the turn.
+
+    See :func:`traceframe.plans.traces.live_traces_of`; events are those that
+    ``event_stream`` stores in ``events_out``.
+    """
+    def build(tm: TranscriptModel, em: EventModel) -> dict[str, DataFrame]:
+        return {"live": traces.live_traces_of(tm, em, traced_sessions_of(em.events, settings))}
+
+    return _session_stream(lines, out, checkpoint, events_out, n_buckets, available_now, build)
+
+
+def trace_export_stream(lines: DataFrame, out: str, checkpoint: str, events_out: str, invocations: DataFrame,
+                        settings: DataFrame | None = None, n_buckets: int = jobs.N_BUCKETS, available_now: bool = True) -> StreamingQuery:
+    """Keep the trace trees of all sessions and all scores.
+
+    Events are those that ``event_stream`` stores in ``events_out``.  Feedback
+    runs come from ``invocations``; ``settings``, if given, decide which
+    projects are traced.  A directory can pass between any two sessions, so
+    scores are resolved over the claims of all sessions, which are narrow.
+    """
+    spark = lines.sparkSession
+
+    def build(tm: TranscriptModel, em: EventModel) -> dict[str, DataFrame]:
         traced = None if settings is None else traced_sessions_of(em.events, settings)
         found = traces.traces_of(tm, em, traced)
-        tree = traces.observations_of(tm, em, traced, traces=found)
-        for table, part in (("observations", tree), ("traces", found.select("session_id", "turn_key", "prompt_event_id"))):
-            jobs.write_batch(part.withColumn("bucket", jobs.bucket("session_id", n_buckets)), f"{out}/{table}", batch_id)
-        jobs.write_batch(built, f"{out}/built", batch_id, None)
+        return {"observations": traces.observations_of(tm, em, traced, traces=found), "traces": found.select("session_id", "turn_key", "prompt_event_id")}
 
+    def score(batch_id: int) -> None:
         claims = L.with_flags(jobs.read_batches(spark, f"{events_out}/events"))
         scores = scoring.current_scores_of(invocations, claims, events.current_lifecycle(spark, events_out))
         jobs.write_batch(scoring.trace_scores(scores, _current(spark, out, "traces")), f"{out}/scores", batch_id, None)
 
-    return jobs.start(arrivals, batch, checkpoint, available_now)
+    return _session_stream(lines, out, checkpoint, events_out, n_buckets, available_now, build, score)
