@@ -1,7 +1,9 @@
 """Operators that look at each document on its own, against plain Python and the tokenizers' library."""
 
 import hashlib
+import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +95,28 @@ def test_license_phrases_and_notices(spark):
     assert sorted(r.n_words for r in got if r.doc_id is None) == [0, 2]
 
 
+APACHE, GPL = "Apache License, Version 2", "GNU General Public License, Version 3"
+GRANT = "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+
+
+@pytest.mark.parametrize("text,labels", [
+    (f"{APACHE} / {GPL}", {"apache-2", "gpl-3"}), (f"{GPL} / {APACHE}", {"apache-2", "gpl-3"}),
+    (GRANT, {"bsd"}), (GRANT.replace("binary", "any binary"), {"bsd"}),
+    (" ".join(" ".join(GRANT.split()[i:i + 4]) for i in range(16, -1, -4)), set())])
+def test_notices_stand_in_their_own_order(spark, text, labels):
+    got = licenses.license_spans(spark.createDataFrame([(1, text)], "doc_id long, text string"), "doc_id").first()
+    assert {s.label for s in got.spans} == labels
+
+
+def test_longest_rising_part(spark):
+    r = random.Random(5)
+    lists = [[r.randrange(8) for _ in range(r.randrange(8))] for _ in range(60)]
+    rises = lambda part: all(a < b for a, b in zip(part, part[1:]))
+    want = [max(n for n in range(len(x) + 1) if any(map(rises, itertools.combinations(x, n)))) for x in lists]
+    got = spark.createDataFrame(list(enumerate(lists)), "i int, x array<int>").select("i", licenses.rising(F.col("x"))).collect()
+    assert [n for _, n in sorted(got)] == want
+
+
 def test_bpe_and_counts_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)

@@ -5,7 +5,7 @@ in known notices.  Runs of one copied notice all lie on one diagonal (place in
 the document minus place in the notice), so each hit votes for its diagonal;
 where words were added or left out the copy goes on along a neighbouring
 diagonal, and such neighbours are merged into one span.  A span counts if
-enough of the notice stands in it.
+enough of the notice stands in it in the notice's own order.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ class Notice:
     """Words that name a license, and the part of their runs that has to stand in a document.
 
     A ``phrase`` counts only where all its words stand consecutively, and every
-    such place counts.
+    such place counts.  A notice with a share of 1 has to stand consecutively too.
     """
 
     label: str
@@ -95,6 +95,18 @@ def notice_places(spark: SparkSession, notices: tuple[Notice, ...]) -> DataFrame
                                        "phrase boolean, least_share double")
 
 
+def rising(places: Column) -> Column:
+    """Length of the longest part of a list, gaps allowed, in which each number is larger than the one before.
+
+    Of all rising parts of a length only the least last number matters; the
+    next number takes the place of the first that is not smaller.
+    """
+    def add(ends: Column, p: Column) -> Column:
+        return F.concat(F.filter(ends, lambda e: e < p), F.array(p), F.slice(F.filter(ends, lambda e: e >= p), F.lit(2), F.size(ends) + 1))
+
+    return F.size(F.aggregate(places, F.array().cast("array<int>"), add))
+
+
 def license_spans(docs: DataFrame, key: str, text: str = "text", notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """One row per row of ``docs``: ``key``, ``n_words`` and ``spans`` of the whole text.
 
@@ -109,6 +121,7 @@ def license_spans(docs: DataFrame, key: str, text: str = "text", notices: tuple[
             .select("key", "text_id", "found.n_words", F.posexplode_outer(
                 F.concat(F.array(F.lit(None).cast("long")), "found.runs")).alias("at", "run")))
     about = ["runs", "label", "phrase", "least_share"]
+    whole = F.col("phrase") | (F.col("least_share") >= 1)
     places = notice_places(docs.sparkSession, notices)
     marks = places.limit(0).unionByName(docs.sparkSession.createDataFrame([(None,) * 7], places.schema))
     hits = (runs.join(F.broadcast(places.union(marks)), runs["run"].eqNullSafe(places["run"]))
@@ -119,13 +132,14 @@ def license_spans(docs: DataFrame, key: str, text: str = "text", notices: tuple[
     votes = hits.groupBy(*row, "notice", *about, "diagonal").agg(
         F.count("*").alias("copies"), F.collect_set("place").alias("places"))
     along = Window.partitionBy("key", "text_id", "notice").orderBy("diagonal")
-    apart = F.coalesce(F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT), F.lit(True))
+    apart = F.coalesce(whole | (F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT), F.lit(True))
     spans = (votes.withColumn("span", F.sum(apart.cast("int")).over(along))
              .groupBy(*row, "notice", *about, "span")
-             .agg(F.max("copies").alias("copies"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+             .agg(F.max("copies").alias("copies"), F.flatten(F.collect_list(F.transform("places", lambda p: F.struct(
+                 (F.col("diagonal") + p).alias("at"), (-p).alias("back"))))).alias("met"),
                   F.min(F.col("diagonal") + F.array_min("places")).alias("first_word"),
                   F.max(F.col("diagonal") + F.array_max("places") + RUN - 1).alias("last_word"))
-             .withColumn("share", F.size("places") / F.col("runs")))
+             .withColumn("share", rising(F.transform(F.array_sort("met"), lambda m: -m["back"])) / F.col("runs")))
     counts = F.col("share") >= F.col("least_share")
     span = F.struct("first_word", "last_word", "label", "phrase", "share")
     found = spans.groupBy(*row).agg(
