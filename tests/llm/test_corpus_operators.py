@@ -129,6 +129,14 @@ def test_repeated_rows_have_different_neighbours(spark):
     assert found[0] == found[1] and len({(q, i) for q, _, i in found[1]}) == 60
 
 
+def test_vectors_are_searched_among_those_of_their_length(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.normal(size=3 + i % 2).tolist()) for i in range(50)] + [(99, [1.0])]
+    index = neighbours.build_index(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
+    got = neighbours.search(index, F.col("id") >= 0, 60).collect()
+    assert {(r.query_id, r.id) for r in got} == {(a, b) for a in range(50) for b in range(50) if a != b and a % 2 == b % 2}
+
+
 def test_copies_of_a_vector_leave_room_for_others():
     ids = np.arange(1000)
     x = np.where(ids[:, None] < 700, [1.0, 0.0], np.column_stack([np.full(1000, 2.0), ids]))

@@ -113,7 +113,7 @@ def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product, among all others."""
     index = neighbours.build_index(read_table(spark, root, "embeddings"), "vec_id", "embedding")
-    if index is None:
+    if not index:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     return neighbours.search(index, F.col("id") % 20 == 0, 20).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,23 +62,27 @@ def nearest_pivots(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.take_along_axis(chosen, order, 1)
 
 
-def build_index(vectors: DataFrame, key: str, vector: str) -> PermutationIndex | None:
-    """Index every usable vector of the commonest length; None without any.
+def build_index(vectors: DataFrame, key: str, vector: str) -> list[PermutationIndex]:
+    """Index every usable vector among those of its length; an empty list without any.
 
-    Pivots are ``PIVOTS`` vectors drawn by the hash of their key, each vector
-    value once.
+    Vectors of one length are comparable and have an index of their own, as
+    most tables hold one length.
     """
     rows = vectors.where(F.col(key).isNotNull() & usable(vector)).select(
         F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     kinds = rows.groupBy(F.size("vector").alias("length")).agg(
         F.count("*").alias("size"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).alias("longest"))
-    kind = kinds.orderBy(F.desc("size"), "length").first()
-    if kind is None:
-        return None
-    rows = rows.where(F.size("vector") == kind.length)
+    return [_index_of(rows.where(F.size("vector") == kind.length), kind.size, kind.longest) for kind in kinds.orderBy("length").collect()]
+
+
+def _index_of(rows: DataFrame, size: int, longest: float) -> PermutationIndex:
+    """Index of vectors of one length.
+
+    Pivots are ``PIVOTS`` vectors drawn by the hash of their key, each vector
+    value once.
+    """
     drawn = rows.orderBy(F.xxhash64("id"), "id").limit(4 * PIVOTS).select("vector").collect()
-    pivots = longer(np.array(list(dict.fromkeys(tuple(r.vector) for r in drawn))[:PIVOTS]), kind.longest)
-    longest = kind.longest
+    pivots = longer(np.array(list(dict.fromkeys(tuple(r.vector) for r in drawn))[:PIVOTS]), longest)
 
     @F.arrow_udf("array<smallint>")
     def near(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,7 +91,7 @@ def build_index(vectors: DataFrame, key: str, vector: str) -> PermutationIndex |
             ends = pa.array(np.arange(len(batch) + 1) * order.shape[1], pa.int32())
             yield pa.ListArray.from_arrays(ends, pa.array(order.ravel(), pa.int16()))
 
-    return PermutationIndex(rows.withColumn("near", near("vector")), pivots, longest, kind.size)
+    return PermutationIndex(rows.withColumn("near", near("vector")), pivots, longest, size)
 
 
 def different_rows(ids: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -134,14 +139,22 @@ def search_block(ids: np.ndarray, x: np.ndarray, near: np.ndarray, query_ids: np
     return out
 
 
-def search(index: PermutationIndex, queries: Column, k: int) -> DataFrame:
-    """``(query_id, rank, id, score)``: the ``k`` nearest vectors found for each indexed row that ``queries`` selects.
+def search(indexes: list[PermutationIndex], queries: Column, k: int) -> DataFrame:
+    """``(query_id, rank, id, score)``: the ``k`` nearest vectors of its length found for each indexed row that ``queries`` selects.
 
     Queries and vectors are dealt into blocks by their keys' hashes, and every
     block of queries meets every block of vectors in one task, which hands on
     ``k`` rows for each query.  A query is never its own neighbour; ties go to
     the smaller id.  Rows that repeat an id with its vector count once.
     """
+    found = [_found(index, queries, k) for index in indexes]
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return (reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "id", "score"))
+
+
+def _found(index: PermutationIndex, queries: Column, k: int) -> DataFrame:
+    """``(query_id, id, score)`` with ``k`` rows from each block of vectors."""
     asked = index.rows.where(queries).select("id", "vector")
     pivots = index.pivots
     blocks, query_blocks = -(-index.size // BLOCK), max(1, -(-asked.count() // QUERY_BLOCK))
@@ -161,7 +174,5 @@ def search(index: PermutationIndex, queries: Column, k: int) -> DataFrame:
         a, b, score = zip(*found) if found else ((), (), ())
         return pa.table({"query_id": pa.array(a, pa.int64()), "id": pa.array(b, pa.int64()), "score": pa.array(score, pa.float64())})
 
-    found = (left.groupBy("block", "query_block").cogroup(right.groupBy("block", "query_block"))
-             .applyInArrow(compare, "query_id long, id long, score double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return (left.groupBy("block", "query_block").cogroup(right.groupBy("block", "query_block"))
+            .applyInArrow(compare, "query_id long, id long, score double"))
