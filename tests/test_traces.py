@@ -6,7 +6,7 @@ import json
 import pytest
 
 from conftest import rows
-from traceframe.plans import scoring, traces
+from traceframe.plans import export, scoring, traces
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 MAIN, AGENT = "/p/s1.jsonl", "/p/agent-a1.jsonl"
@@ -30,10 +30,25 @@ def text(t):
     return {"type": "text", "text": t}
 
 
+# Tool inputs as agents write them: a text cut inside an emoji, and numbers that a double cannot hold.
+ODD = r'"cut":"a \ud83d","n":[12345678901234567890.123456789,1e400]'
+SHORT, LONG = "{" + ODD + "}", "{" + ODD + ',"long":"' + "x" * 50_001 + '"}'
+CUT = LONG[:-3] + r"\n\n[...truncated, 1 more chars]" + '"}'
+
+
+def written(x):
+    """JSON text of a made-up line or event, with the odd inputs in place of their names."""
+    return json.dumps(x).replace('"SHORT"', SHORT).replace('"LONG"', LONG)
+
+
+def exact(text):
+    return json.loads(text, parse_float=str)
+
+
 LINES = {
     MAIN: [
         user(0, "first"),
-        answer(2, "m1", "atlas-1", (10, 5), "tool_use", text("let me ask"), {"type": "tool_use", "id": "t1", "name": "Agent", "input": {}}),
+        answer(2, "m1", "atlas-1", (10, 5), "tool_use", text("let me ask"), {"type": "tool_use", "id": "t1", "name": "Agent", "input": "LONG"}),
         user(10, [{"type": "tool_result", "tool_use_id": "t1", "content": "data:text/plain;base64,aGk="}], toolUseResult={"agentId": "a1"}),
         user(20, [text("/feedback up")]),
         answer(21, "m2", "atlas-1", (1, 1), "end_turn", text("noted")),
@@ -45,7 +60,7 @@ LINES = {
 EVENTS = [
     (-1, {"hook_event_name": "UserPromptSubmit", "prompt": "first"}),
     (5, {"hook_event_name": "SubagentStop", "agent_id": "a1", "agent_type": "Explore", "agent_transcript_path": AGENT}),
-    (10, {"hook_event_name": "PostToolUse", "tool_use_id": "t1", "tool_name": "Agent"}),
+    (10, {"hook_event_name": "PostToolUse", "tool_use_id": "t1", "tool_name": "Agent", "tool_input": "SHORT", "tool_response": "LONG"}),
     (12, {"hook_event_name": "Stop", "transcript_path": MAIN, "last_assistant_message": "done"}),
     (29, {"hook_event_name": "UserPromptSubmit", "prompt": "second"}),
     (32, {"hook_event_name": "StopFailure", "error": "boom"}),
@@ -55,8 +70,8 @@ EVENTS = [
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("store"))
-    lines = [("s1", path, i * 10, json.dumps(x), T0) for path, xs in LINES.items() for i, x in enumerate(xs)]
-    events = [(i + 1, at(ts), at(ts), json.dumps({"session_id": "s1", "cwd": "/w", **e})) for i, (ts, e) in enumerate(EVENTS)]
+    lines = [("s1", path, i * 10, written(x), T0) for path, xs in LINES.items() for i, x in enumerate(xs)]
+    events = [(i + 1, at(ts), at(ts), written({"session_id": "s1", "cwd": "/w", **e})) for i, (ts, e) in enumerate(EVENTS)]
     for name, data, schema in [
         ("transcript_lines", lines, "session_id string, file_path string, byte_pos bigint, raw string, ingested_at timestamp"),
         ("hook_events", events, "event_id bigint, received_at timestamp, ingested_at timestamp, payload string"),
@@ -79,6 +94,11 @@ def test_both_sides_know_everything(spark, store):
     assert rows(traces.trace_gaps(spark, store)) == []
 
 
+def test_long_values_are_cut_and_others_kept_exactly(spark, store):
+    got = export.truncate_nested(spark, store).first()
+    assert (exact(got.tool_input_out), exact(got.tool_response_out)) == (exact(SHORT), exact(CUT))
+
+
 def test_scored_turn(spark, store):
     got = rows(scoring.scored_turns(spark, store).drop("scored_at"))
     assert got == [("s1", 1, 1, None, "first", "completed", 0, "done", "atlas-1", 1, False)]
@@ -94,5 +114,6 @@ def test_tree_hangs_together_and_scores_name_its_traces(spark, store):
     assert all(r["trace_id"] in tree for r in tree.values())
     assert {r["name"]: r["level"] for r in tree.values() if r["kind"] == "trace"} == {"Agent - Turn 1": None, "Agent - Turn 2": "error"}
     assert next(r["output"] for r in tree.values() if r["kind"] == "tool").startswith("[media text/plain sha256=")
+    assert next(exact(r["input"]) for r in tree.values() if r["kind"] == "tool") == exact(CUT)
     score = scoring.score_table(spark, store).first()
     assert name(score["target_id"]) == "Agent - Turn 1"
