@@ -10,18 +10,20 @@ from the written rows and survive lost executors.
 Parquet rather than ``Dataset.checkpoint``: RDD checkpoints store whole rows
 uncompressed, while a zstd-compressed columnar stage is smaller, and later
 steps read only the columns they use, with filters pushed into the scan.
-Without a checkpoint folder the stage stays lazy and Spark recomputes it.
+A session on one machine gets a temporary folder where none is set; on a cluster
+without a checkpoint folder the stage stays lazy and Spark recomputes it.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder, or None when none is set."""
+    """The session's checkpoint folder, or None on a cluster that names none."""
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if d:
@@ -30,6 +32,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir()
+    if sc.master == "local" or sc.master.startswith("local["):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc.getCheckpointDir()
     return None
 
 
