@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from conftest import norm
-from traceframe.plans import events, export, scoring, sessions, state, transcripts
+from traceframe.plans import events, export, reports, scoring, sessions, state, transcripts
 
 CASES = [
     ("hook_event_counts", events.hook_event_counts, events.HOOK_EVENT_COUNTS_SQL),
@@ -73,6 +73,10 @@ CASES = [
     ("subagent_spans", events.subagent_spans, events.SUBAGENT_SPANS_SQL),
     ("turn_latency", transcripts.turn_latency, transcripts.TURN_LATENCY_SQL),
     ("model_usage_daily", transcripts.model_usage_daily, transcripts.MODEL_USAGE_DAILY_SQL),
+    ("turn_time_split", reports.turn_time_split, reports.TURN_TIME_SPLIT_SQL),
+    ("compaction_effect", reports.compaction_effect, reports.COMPACTION_EFFECT_SQL),
+    ("feedback_audit", reports.feedback_audit, reports.FEEDBACK_AUDIT_SQL),
+    ("feedback_breakdown", reports.feedback_breakdown, reports.FEEDBACK_BREAKDOWN_SQL),
 ]
 TABLES = ("transcript_lines", "hook_events", "feedback_invocations", "project_settings", "state_entries")
 

@@ -4,9 +4,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import rows
-from traceframe.plans import export, scoring, traces
+from traceframe.plans import export, reports, scoring, traces
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 MAIN, AGENT = "/p/s1.jsonl", "/p/agent-a1.jsonl"
@@ -104,6 +105,16 @@ def test_scored_turn(spark, store):
     assert got == [("s1", 1, 1, None, "first", "completed", 0, "done", "atlas-1", 1, False)]
 
 
+def test_weekly_report_counts_every_trace_and_replaces_only_its_weeks(spark, store, tmp_path):
+    report = reports.project_report(spark, store)
+    monday = dt.date(2025, 12, 29)
+    assert rows(report) == [("/w", True, monday, 1, 2, 1, 1, 0, 18, 9, 10, 1, 1)]
+    out, other = str(tmp_path / "report"), report.withColumn("week", F.lit(dt.date(2025, 12, 22)))
+    for part in (report, other, report):
+        reports.write_project_report(part, out)
+    assert rows(spark.read.parquet(out), ["week", "n_turns"]) == [(dt.date(2025, 12, 22), 2), (monday, 2)]
+
+
 def test_tree_hangs_together_and_scores_name_its_traces(spark, store):
     tree = {r["id"]: r for r in traces.observations(spark, store).collect()}
     name = lambda i: i and tree[i]["name"]
