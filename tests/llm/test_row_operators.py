@@ -144,3 +144,22 @@ def test_empty_tables(spark):
     none = odd_documents(spark).where("false")
     assert bpe.with_round_trip(none, path).count() == token_counts.with_token_count(none, path).count() == 0
     assert licenses.license_spans(none, "doc_id").where(F.size("spans") > 0).count() == 0
+
+
+def test_long_texts_without_blanks_are_counted_in_linear_time():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        counter = token_counts.TokenCounter(f.read())
+    encoded = []
+    encode = counter.tokenizer.encode_batch_fast
+
+    class Watched:
+        """The tokenizer, with a record of how many characters it was given."""
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.append(sum(map(len, texts)))
+            return encode(texts, **options)
+
+    text = "".join(random.Random(5).choices("abcdefgh", k=400_000))
+    library, counter.tokenizer = counter.tokenizer, Watched()
+    assert counter.count(text + " and more words") == len(library.encode(text + " and more words", add_special_tokens=False))
+    assert sum(encoded) < 4 * len(text) and sum(map(len, counter.known)) < 1000

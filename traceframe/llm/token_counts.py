@@ -25,8 +25,8 @@ from traceframe.llm.words import text_udf
 CHUNK = 16_384              # characters encoded at once
 OVERLAP = 512               # characters that neighbouring chunks share at first
 AGREEING = 3                # words in a row that have to begin alike in both chunks
-#: A worker keeps counts of pieces of text, and starts anew when it knows so many.
-MOST_KNOWN = 400_000
+#: A worker keeps counts of pieces of text up to this length, and starts anew when it knows so many.
+KNOWN_CHARS, MOST_KNOWN = 64, 400_000
 
 
 class TokenCounter:
@@ -58,12 +58,14 @@ class TokenCounter:
 
     def counts(self, pieces: list[str]) -> list[int]:
         """Number of tokens of each piece."""
+        if len(self.known) > MOST_KNOWN:
+            self.known.clear()
+        long = {}
         if new := [p for p in set(pieces) if p not in self.known]:
-            if len(self.known) > MOST_KNOWN:
-                self.known.clear()
-                new = list(set(pieces))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, map(len, found)))
+            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                (self.known if len(piece) <= KNOWN_CHARS else long)[piece] = len(found)
+        if long:
+            return [long[p] if p in long else self.known[p] for p in pieces]
         return list(map(self.known.__getitem__, pieces))
 
     def count(self, text: str) -> int:
@@ -77,13 +79,13 @@ class TokenCounter:
         starts, tokens = self.words(text[:end])
         while end < len(text):
             overlap, place = self.overlap, None
-            while place is None and overlap < end - begin:
+            while place is None and overlap < end - begin and len(starts) > AGREEING + 1:
                 after = end - overlap
                 more, more_tokens = self.words(text[after:after + self.chunk + overlap])
                 place = common_start(starts, tokens, more + after, more_tokens)
                 overlap *= 2
-            if place is None:               # not even the whole chunk aligns: encode it again with what follows
-                end = min(len(text), end + self.chunk)
+            if place is None:               # not even the whole chunk aligns: encode it again with as much again
+                end = min(len(text), 2 * end - begin)
                 starts, tokens = self.words(text[begin:end])
                 starts = starts + begin
                 continue
