@@ -70,3 +70,13 @@ def test_segments_are_the_maximal_ones():
         want = best_first(scores.tolist(), 0)
         assert [g[:2] for g in got] == [w[:2] for w in want]
         assert np.allclose([g[2] for g in got], [w[2] for w in want])
+
+
+def test_words_are_counted_with_their_neighbours(spark):
+    texts = [None, "", "One", "one two", "two one TWO", "one", "..."]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string").coalesce(1)
+    got = {r.doc_id: r.found for r in docs.select("doc_id", toxicity.words_in_context("text").alias("found")).collect()}
+    assert [len(got[i]) for i in range(len(texts))] == [0, 0, 1, 2, 3, 1, 0]
+    one, two = (f.word for f in got[3])
+    assert [f.word for f in got[4]] == [two, one, two] and got[2] == got[5]
+    assert len({f.context for i in (2, 3, 4) for f in got[i]}) == 5     # "one two" ends two of the texts

@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traceframe.llm.sampling import collected, labelled_sample
-from traceframe.llm.words import blocks, find_words, hash_runs, hash_words, text_udf
+from traceframe.llm.words import blocks, find_words, hash_words, mix, text_udf
 
 TRAINING_TEXTS = 12_000     # most texts to train on
-TERMS = 20_000              # most words that may carry a score
 PRIOR_SHARE = 0.05          # weight of the prior, as a share of the counted words
 LEAST_Z = 3.0               # log-odds count if so many standard errors above zero,
 LEAST_LOG_ODDS = 1.0        # and at least this high
@@ -104,7 +103,7 @@ def log_odds(counts: DataFrame) -> DataFrame:
 
 
 def words_in_context(text: str) -> Column:
-    """Hashes of every word that stands between two others, and of the three together, as an array of structs."""
+    """Hashes of every word, and of it with its neighbours, as an array of structs; 0 stands beyond both ends of a text."""
 
     @text_udf("array<struct<word: bigint, context: bigint>>")
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -113,10 +112,12 @@ def words_in_context(text: str) -> Column:
             for data, bounds in blocks(texts):
                 w = find_words(data, bounds)
                 hashes = hash_words(w)
-                runs, at = hash_runs(w, hashes, 3)
-                counts.append(np.maximum(w.count - 2, 0))
-                words.append(hashes[at + 1].view(np.int64))
-                contexts.append(runs.view(np.int64))
+                before, after, filled = np.roll(hashes, 1), np.roll(hashes, -1), w.count > 0
+                before[w.first[:-1][filled]] = 0
+                after[w.first[1:][filled] - 1] = 0
+                counts.append(w.count)
+                words.append(hashes.view(np.int64))
+                contexts.append(mix(mix(mix(before) + hashes) + after).view(np.int64))
             both = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (words, contexts)], ["word", "context"])
             yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), both)
 
@@ -128,8 +129,8 @@ def train_toxicity_model(docs: DataFrame, labelled: DataFrame, key: str, text: s
     """Fit a model on at most ``size`` documents that ``labelled`` names by ``key`` and labels 0 or 1.
 
     Words are counted by Spark, once for each pair of neighbours, so that
-    copied texts don't count again and again; at most ``TERMS`` of them reach
-    the model.  None if no document is labelled.
+    copied texts don't count again and again; those that toxic texts clearly
+    prefer reach the model.  None if no document is labelled.
     """
     usable = labelled.where(F.col(label).isin(0, 1))
     shares = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
@@ -138,7 +139,7 @@ def train_toxicity_model(docs: DataFrame, labelled: DataFrame, key: str, text: s
         return None
     counts = (sample.select("_label", F.inline(words_in_context("text"))).distinct().groupBy("word")
               .agg(F.sum("_label").cast("double").alias("toxic"), F.sum(1 - F.col("_label")).cast("double").alias("clean")))
-    terms = log_odds(counts).where((F.col("z") >= LEAST_Z) & (F.col("delta") >= LEAST_LOG_ODDS)).orderBy(F.desc("z"), "word").limit(TERMS).collect()
+    terms = log_odds(counts).where((F.col("z") >= LEAST_Z) & (F.col("delta") >= LEAST_LOG_ODDS)).select("word", "delta", "share_toxic", "share_clean").collect()
     hashes = np.array([r.word for r in terms], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     rest = lambda name: 1 - min(0.99, sum(r[name] for r in terms))
