@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traceframe.llm.sampling import collected, labelled_sample
+from traceframe.llm.sampling import labelled_sample
 from traceframe.llm.words import LOWER, blocks, text_udf, utf8
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8                 # of each width
 TRAINING_TEXTS = 4000       # most texts to train on
-TRAINING_CHARS = 2048       # taken from each of them, at a pseudo-random place
+TRAINING_PIECES = 6000      # most pieces to train on, drawn from all over these texts
+PIECE_CHARS = 2048
 WINDOWS_AT_ONCE = 128
 UNDETERMINED = "und"
 
@@ -144,12 +145,16 @@ def train_language_model(docs: DataFrame, labelled: DataFrame, key: str, text: s
                          size: int = TRAINING_TEXTS) -> LanguageModel | None:
     """Fit a model on the texts of at most ``size`` rows of ``labelled``, which names documents by ``key``.
 
-    None if none of these texts has a letter.
+    The whole texts are cut into pieces, of which a pseudo-random choice is
+    learned if they are more than ``TRAINING_PIECES``.  None if no piece has a letter.
     """
-    place = F.pmod(F.xxhash64("_key"), F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0)) + 1).cast("int") + 1
-    usable = labelled_sample(docs, labelled, key, text, language, size).where(F.col("text").rlike(r"\p{L}"))
-    rows = collected(usable, F.substring(F.col("text"), place, F.lit(TRAINING_CHARS)).alias("piece"))
-    return fit([r.piece for r in rows], [str(r.label) for r in rows]) if rows else None
+    usable = labelled_sample(docs, labelled, key, text, language, size)
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(PIECE_CHARS))
+    pieces = (usable.select("_key", F.col("_label").cast("string").alias("label"), "text", F.explode(starts).alias("start"))
+              .select("_key", "label", "start", F.substring("text", F.col("start"), F.lit(PIECE_CHARS)).alias("piece"))
+              .where(F.col("piece").rlike(r"\p{L}")).distinct())
+    rows = pieces.orderBy(F.xxhash64("_key", "start"), "label", "piece").limit(TRAINING_PIECES).collect()
+    return fit([r.piece for r in rows], [r.label for r in rows]) if rows else None
 
 
 def language_of(model: LanguageModel | None, text: str) -> Column:
