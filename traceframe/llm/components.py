@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traceframe.plans.stage import materialize
+from traceframe.plans.stage import checkpoint_dir, materialize
 
 
 def _linked_to_least(links: DataFrame, only_smaller: bool) -> DataFrame:
@@ -30,8 +30,11 @@ def components(links: DataFrame) -> DataFrame:
     Links are turned towards the least node of each neighbourhood until every
     node points straight at its component's least one.  Their number never
     grows, and a long chain takes a number of rounds that grows with the
-    logarithm of its length.  Each round is written to the checkpoint folder.
+    logarithm of its length.  Each round is written to the checkpoint folder;
+    a cluster has to name one, as every round would repeat all before it otherwise.
     """
+    if checkpoint_dir(links.sparkSession) is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     links = materialize(links.where("a <> b"))
     seen = None
     while True:
