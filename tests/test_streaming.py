@@ -108,6 +108,13 @@ def test_idle_sessions_become_final_after_the_longest_delay(spark, tmp_path):
     assert final(24) == {"idle": False, "slow": False, "busy": False}
 
 
+def test_a_part_of_a_history_is_one_batch_however_many_files_it_has(spark):
+    events = spark.createDataFrame([hook(i, i, "Stop", f"s{i % 3}") for i in range(80)], jobs.EVENT_SCHEMA).repartition(8)
+    out = replay._replay(spark, events, jobs.EVENT_SCHEMA, streamed_events.event_stream)
+    assert jobs.read_batches(spark, f"{out}/clock").count() == replay.N_PARTS
+    assert jobs.read_batches(spark, f"{out}/events").count() == 80
+
+
 def test_export_follows_events_and_settings(spark, tmp_path):
     say = lambda i, kind, text: {"type": kind, "timestamp": (T0 + dt.timedelta(minutes=i)).isoformat() + "Z",
                                  "message": {"id": f"m{i}", "content": [{"type": "text", "text": text}], "stop_reason": "end_turn"}}
