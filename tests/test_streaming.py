@@ -115,6 +115,12 @@ def test_a_part_of_a_history_is_one_batch_however_many_files_it_has(spark):
     assert jobs.read_batches(spark, f"{out}/events").count() == 80
 
 
+def test_a_batch_writes_one_file_per_bucket(spark, tmp_path):
+    rows_of_all_buckets = spark.range(400).withColumn("bucket", (F.col("id") % 4).cast("int")).repartition(8)
+    jobs.write_batch(rows_of_all_buckets, str(tmp_path), 0)
+    assert sorted(f.parent.name for f in tmp_path.rglob("*.parquet")) == [f"bucket={i}" for i in range(4)]
+
+
 def test_export_follows_events_and_settings(spark, tmp_path):
     say = lambda i, kind, text: {"type": kind, "timestamp": (T0 + dt.timedelta(minutes=i)).isoformat() + "Z",
                                  "message": {"id": f"m{i}", "content": [{"type": "text", "text": text}], "stop_reason": "end_turn"}}
