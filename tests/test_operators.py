@@ -5,6 +5,7 @@ import datetime as dt
 import hashlib
 import json
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from traceframe.functions import text as T
 from traceframe.operators import export as X
 from traceframe.operators.asof import asof_match
 from traceframe.operators.ordered import carry_last, row_number_chunked, value_chunk
-from traceframe.plans.model import TranscriptModel
+from traceframe.plans.model import EventModel, TranscriptModel
 from traceframe.sources import transcripts
 
 TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -61,6 +62,24 @@ def test_carry_last_matches_scan(spark):
     assert rows(out, ["o", "c"]) == sorted(want, key=repr)
 
 
+def times_shuffled(df, column, capsys):
+    """How many shuffles move ``column`` where no table is small enough to be broadcast."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df.explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out, re.M)
+    return sum(bool(re.search(rf"\b{column}#", columns)) for columns in moved)
+
+
+def test_ordered_scans_shuffle_rows_once(spark, capsys):
+    df = spark.range(40).select((F.col("id") % 3).alias("k"), "id", F.md5(F.col("id").cast("string")).alias("payload"))
+    assert times_shuffled(row_number_chunked(df, ["k"], ["id"], value_chunk("id", 5), "n"), "payload", capsys) == 1
+    assert times_shuffled(carry_last(df, ["k"], ["id"], value_chunk("id", 5), {"c": F.col("id")}), "payload", capsys) == 1
+
+
 def test_index_lines_blank_repeat_and_cut(spark):
     # Made-up transcript rows: a blank line, a repeated line and a cut line
     # that was finished later at the same byte position.
