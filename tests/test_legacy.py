@@ -6,7 +6,9 @@ import json
 import pytest
 
 from conftest import rows
+from traceframe.operators import turns as O
 from traceframe.plans import legacy
+from traceframe.plans.model import TranscriptModel
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -98,3 +100,8 @@ def test_old_traces_find_their_successors(spark, store):
     assert rows(legacy.legacy_trace_map(spark, store)) == [
         (MAIN, 1, "s1", 1, 1, 1, "merged"), (MAIN, 2, "s1", 9, 1, 1, "merged"), (MAIN, 3, "s1", 12, 12, None, "feedback"),
         (MAIN, 4, "s1", 14, 14, 2, "same")]
+
+
+def test_lines_keep_only_what_the_rules_take(spark, store):
+    lines = O.legacy_lines(TranscriptModel.load(spark, store).read_once)
+    assert not {"raw", "v", "content"} & set(lines.columns)

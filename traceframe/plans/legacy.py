@@ -20,17 +20,17 @@ from traceframe.plans.stage import materialize
 TOKENS = ["input_tokens", "output_tokens", "cache_read_input_tokens", "cache_creation_input_tokens"]
 
 
-def _lines_and_turns(m: TranscriptModel, model: str = config.DEFAULT_MODEL) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Lines, groups of model output, and numbered turns."""
-    lines = materialize(O.legacy_lines(m.parsed, m.chunk_lines))
-    groups = materialize(O.legacy_groups(lines, model))
-    openers = lines.filter(F.col("kind") == "human").select("session_id", "agent_id", "file_path", "turn_key", F.col("ts").alias("user_ts"))
-    return lines, groups, O.legacy_turns(groups, openers, m.chunk_lines)
+def _turns(m: TranscriptModel, turned: DataFrame, groups: DataFrame) -> DataFrame:
+    openers = turned.filter(F.col("kind") == "human").select("session_id", "agent_id", "file_path", "turn_key", F.col("ts").alias("user_ts"))
+    return O.legacy_turns(groups, openers, m.chunk_lines)
 
 
 def turns_legacy(spark: SparkSession, root: str) -> DataFrame:
     """Answered turns of every transcript under the older rules."""
-    return _lines_and_turns(TranscriptModel.load(spark, root))[2]
+    m = TranscriptModel.load(spark, root)
+    lines = materialize(O.legacy_lines(m.read_once).drop("duration_ms", "results"))
+    turned = O.in_legacy_turns(lines, m.chunk_lines)
+    return _turns(m, turned, O.legacy_groups(turned))
 
 
 def legacy_export(spark: SparkSession, root: str, model: str = config.DEFAULT_MODEL) -> DataFrame:
@@ -39,12 +39,15 @@ def legacy_export(spark: SparkSession, root: str, model: str = config.DEFAULT_MO
     Responses have text, model and tokens; tool uses have the turn's last
     result of their id.  ``model`` stands for responses that name none.
     """
-    lines, groups, turns = _lines_and_turns(TranscriptModel.load(spark, root), model)
+    m = TranscriptModel.load(spark, root)
+    turned = O.in_legacy_turns(materialize(O.legacy_lines(m.read_once, model)), m.chunk_lines)
+    groups = materialize(O.legacy_groups(turned))
+    turns = _turns(m, turned, groups)
     groups = groups.join(turns.select("file_path", "turn_key", "turn_number"), ["file_path", "turn_key"])
     responses = groups.select("file_path", "turn_number", "call_index", F.lit(None).cast("int").alias("pos"), "text", "model", *TOKENS)
     uses = groups.select("file_path", "turn_key", "turn_number", "call_index", F.posexplode("tools").alias("pos", "tool"))
     tools = (uses.select("file_path", "turn_key", "turn_number", "call_index", "pos", F.coalesce("tool.name", F.lit("unknown")).alias("name"),
-                         "tool.tool_use_id").join(O.legacy_tool_results(lines), ["file_path", "turn_key", "tool_use_id"], "left"))
+                         "tool.tool_use_id").join(O.legacy_tool_results(turned), ["file_path", "turn_key", "tool_use_id"], "left"))
     return responses.unionByName(tools.drop("turn_key"), allowMissingColumns=True).select(
         "file_path", "turn_number", "call_index", "pos", "text", "model", *TOKENS, "name", "tool_use_id", "result_ts", "duration_ms", "output")
 
@@ -57,7 +60,8 @@ def legacy_trace_map(spark: SparkSession, root: str) -> DataFrame:
     more), ``merged`` (other old traces went into the same turn) or ``same``.
     """
     m = TranscriptModel.load(spark, root, main_only=True)
-    old = _lines_and_turns(m)[2].select("file_path", F.col("turn_number").alias("old_turn_number"), "session_id", F.col("turn_key").alias("opener_line"))
+    turned = O.in_legacy_turns(materialize(O.legacy_lines(m.parsed)), m.chunk_lines)
+    old = _turns(m, turned, O.legacy_groups(turned)).select("file_path", F.col("turn_number").alias("old_turn_number"), "session_id", F.col("turn_key").alias("opener_line"))
     now = m.main_turns.select("session_id", "file_path", "turn_key", T.is_feedback_command("prompt_text").alias("is_feedback"))
     numbered = row_number_chunked(now.filter("not is_feedback"), ["session_id"], ["turn_key"], value_chunk("turn_key", m.chunk_lines), "turn_number")
     turns = now.join(numbered.select("file_path", "turn_key", "turn_number"), ["file_path", "turn_key"], "left").drop("session_id")
