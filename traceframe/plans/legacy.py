@@ -60,7 +60,7 @@ def legacy_trace_map(spark: SparkSession, root: str) -> DataFrame:
     more), ``merged`` (other old traces went into the same turn) or ``same``.
     """
     m = TranscriptModel.load(spark, root, main_only=True)
-    turned = O.in_legacy_turns(materialize(O.legacy_lines(m.parsed)), m.chunk_lines)
+    turned = O.in_legacy_turns(O.legacy_lines(m.parsed), m.chunk_lines)
     old = _turns(m, turned, O.legacy_groups(turned)).select("file_path", F.col("turn_number").alias("old_turn_number"), "session_id", F.col("turn_key").alias("opener_line"))
     now = m.main_turns.select("session_id", "file_path", "turn_key", T.is_feedback_command("prompt_text").alias("is_feedback"))
     numbered = row_number_chunked(now.filter("not is_feedback"), ["session_id"], ["turn_key"], value_chunk("turn_key", m.chunk_lines), "turn_number")
