@@ -15,7 +15,7 @@ from traceframe.functions import text as T
 from traceframe.operators import export as X
 from traceframe.operators.asof import asof_match
 from traceframe.operators.ordered import carry_last, row_number_chunked, value_chunk
-from traceframe.plans.model import EventModel, TranscriptModel
+from traceframe.plans.model import TranscriptModel
 from traceframe.sources import transcripts
 
 TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -80,6 +80,11 @@ def test_ordered_scans_shuffle_rows_once(spark, capsys):
     assert times_shuffled(carry_last(df, ["k"], ["id"], value_chunk("id", 5), {"c": F.col("id")}), "payload", capsys) == 1
 
 
+def test_whole_lines_are_not_shuffled_for_their_turns(spark, capsys):
+    m = TranscriptModel(lines_df(spark, [line("user", "question", 0), line("assistant", [{"type": "text", "text": "answer"}], 1)]))
+    assert [times_shuffled(df, "raw", capsys) for df in (m.generations, m.turns, m.tool_calls)] == [0, 0, 0]
+
+
 def test_index_lines_blank_repeat_and_cut(spark):
     # Made-up transcript rows: a blank line, a repeated line and a cut line
     # that was finished later at the same byte position.

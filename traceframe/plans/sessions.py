@@ -148,7 +148,7 @@ def closing_generations(tm: TranscriptModel, em: EventModel) -> DataFrame:
     gens = tm.main_generations
     last_gen = gens.groupBy("file_path", "turn_key").agg(
         F.max_by(F.struct("call_total", "n_tool_uses", "model", "end_ts"), "call_index").alias("g"))
-    res_ts = (turn_ops.tool_results(b).groupBy("file_path", "turn_key").agg(F.max("ts").alias("result_ts")))
+    res_ts = (turn_ops.tool_results(tm.classified.filter(F.col("agent_id").isNull()), tm.spans).filter(F.col("turn_key").isNotNull()).groupBy("file_path", "turn_key").agg(F.max("ts").alias("result_ts")))
     t = (tm.main_turns.select("session_id", "file_path", "turn_key", "user_ts")
          .join(last_line, ["file_path", "turn_key"], "left").join(last_gen, ["file_path", "turn_key"], "inner")
          .join(res_ts, ["file_path", "turn_key"], "left"))
