@@ -15,7 +15,7 @@ from traceframe.functions import text as T
 from traceframe.operators import export as X
 from traceframe.operators.asof import asof_match
 from traceframe.operators.ordered import carry_last, row_number_chunked, value_chunk
-from traceframe.plans.model import TranscriptModel
+from traceframe.plans.model import EventModel, TranscriptModel
 from traceframe.sources import transcripts
 
 TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -85,6 +85,13 @@ def test_whole_lines_are_not_shuffled_for_their_turns(spark, capsys):
     assert [times_shuffled(df, "raw", capsys) for df in (m.generations, m.turns, m.tool_calls)] == [0, 0, 0]
 
 
+def test_staged_events_are_parsed_once(spark, capsys):
+    event = (1, TS, TS, '{"session_id": "s", "hook_event_name": "Stop"}')
+    em = EventModel(spark.createDataFrame([event, event], "event_id long, received_at timestamp, ingested_at timestamp, payload string")).staged()
+    em.events.explain()
+    assert "from_json" not in capsys.readouterr().out and rows(em.events, ["session_id", "hook_event_name"]) == [("s", "Stop")]
+
+
 def test_index_lines_blank_repeat_and_cut(spark):
     # Made-up transcript rows: a blank line, a repeated line and a cut line
     # that was finished later at the same byte position.
