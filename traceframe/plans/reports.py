@@ -155,7 +155,7 @@ def feedback_breakdown(spark: SparkSession, root: str) -> DataFrame:
     Turns of all sessions count, traced or not, once in each row.  A turn
     without tools counts under the tool NULL.
     """
-    tm, em = TranscriptModel.load(spark, root, main_only=True).staged(), EventModel.load(spark, root)
+    tm, em = TranscriptModel.load(spark, root, main_only=True).staged(), EventModel.load(spark, root).staged()
     turns = materialize(with_scores(spark, root, em, traces_of(tm, em)).select(*TURN, "status", "score"))
     models = tm.generations.groupBy(*TURN).agg(F.max_by("model", "call_index").alias("value"))
     tools = tm.tool_calls.select(*TURN, F.col("name").alias("value")).distinct()
@@ -173,7 +173,7 @@ def project_report(spark: SparkSession, root: str) -> DataFrame:
 
     Projects that don't allow tracing have their rows, too.  Every turn counts in exactly one row.
     """
-    tm, em = TranscriptModel.load(spark, root).staged(), EventModel.load(spark, root)
+    tm, em = TranscriptModel.load(spark, root).staged(), EventModel.load(spark, root).staged()
     projects = traced_sessions_of(em.events, tables.project_settings(spark, root))
     turns = with_scores(spark, root, em, ledger_of(tm, em, traces_of(tm, em))).join(projects, "session_id", "left")
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
