@@ -115,6 +115,20 @@ def test_a_part_of_a_history_is_one_batch_however_many_files_it_has(spark):
     assert jobs.read_batches(spark, f"{out}/events").count() == 80
 
 
+def test_lines_follow_their_part_of_the_events(spark, tmp_path):
+    spark.createDataFrame([hook(i, i, "Stop") for i in range(40)], jobs.EVENT_SCHEMA).write.parquet(f"{tmp_path}/hook_events.parquet")
+    lines = [("s1", "/p/s1.jsonl", i, "{}", T0 + dt.timedelta(minutes=i)) for i in range(40)]
+    spark.createDataFrame(lines, jobs.LINE_SCHEMA).write.parquet(f"{tmp_path}/transcript_lines.parquet")
+    parts = []
+
+    def start(stream, out, checkpoint, events_out):
+        parts.append(jobs.read_batches(spark, f"{events_out}/events").agg(F.max("batch")).first()[0])
+        return jobs.start(stream, lambda df, batch_id: None, checkpoint, True)
+
+    replay._replay_with_events(spark, str(tmp_path), start)
+    assert len(parts) == replay.N_PARTS and parts[0] < parts[-1] == replay.N_PARTS - 1
+
+
 def test_a_batch_writes_one_file_per_bucket(spark, tmp_path):
     rows_of_all_buckets = spark.range(400).withColumn("bucket", (F.col("id") % 4).cast("int")).repartition(8)
     jobs.write_batch(rows_of_all_buckets, str(tmp_path), 0)

@@ -15,6 +15,9 @@ from traceframe.functions import text as T
 from traceframe.operators import lifecycle as L
 
 HOUR = ["session_id", "hour"]
+#: Columns of ``with_flags`` that the summaries read.
+FLAGGED = [*HOUR, *L.ORDER, "hook_event_name", "lc_kind", "is_real_prompt", "is_valid_stop", "prompt", "cwd", "tool_use_id",
+           "agent_transcript_path", "last_assistant_message", "error", "error_details"]
 
 
 def _after(events: Column, last: Column) -> Column:

@@ -21,7 +21,7 @@ from traceframe.plans.export import GENERATION_METADATA_SQL, TOOL_SPANS_SQL
 from traceframe.plans.model import EventModel, TranscriptModel
 from traceframe.plans.scoring import FEEDBACK_SCORING_SQL, FEEDBACK_TARGETS_SQL, current_scores_of, feedback_targets
 from traceframe.plans.stage import materialize
-from traceframe.plans.traces import TURN, ledger_of, traces_of
+from traceframe.plans.traces import TURN, ledger_of, traces_and_closing, traces_of
 from traceframe.plans.transcripts import (_GENERATIONS_BY_FILE_SQL, _TURNS_BY_FILE_SQL, BOUNDED_LINES_SQL, GENERATIONS_SQL,
                                           TOOL_CALLS_SQL)
 from traceframe.sources import tables
@@ -175,7 +175,7 @@ def project_report(spark: SparkSession, root: str) -> DataFrame:
     """
     tm, em = TranscriptModel.load(spark, root).staged(), EventModel.load(spark, root).staged()
     projects = traced_sessions_of(em.events, tables.project_settings(spark, root))
-    turns = with_scores(spark, root, em, ledger_of(tm, em, traces_of(tm, em))).join(projects, "session_id", "left")
+    turns = with_scores(spark, root, em, ledger_of(tm, em, *traces_and_closing(tm, em))).join(projects, "session_id", "left")
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
     status = F.col("status")
     return turns.groupBy("cwd", F.coalesce("traced", F.lit(False)).alias("traced"), F.date_trunc("week", "user_ts").cast("date").alias("week")).agg(

@@ -22,6 +22,9 @@ TYPED_COLUMNS = ("event_id", "received_at", "session_id", "hook_event_name", "cw
                  "agent_type", "prompt", "tool_name", "tool_use_id", "tool_input", "tool_response",
                  "stop_hook_active", "last_assistant_message", "agent_transcript_path", "error", "error_details",
                  "trigger", "compact_summary", "reason")
+_TYPES = {"event_id": "bigint", "received_at": "timestamp", "stop_hook_active": "boolean"}
+#: Schema of the table of :func:`typed`.
+TYPED_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in (*TYPED_COLUMNS, "response_agent_id"))
 
 
 def dedupe(events: DataFrame) -> DataFrame:

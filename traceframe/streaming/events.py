@@ -8,11 +8,12 @@ replaces its own rows:
 ``hours/``       summaries of the sessions' hours that the batch touched
 ``prompts/``     real prompts of those hours
 ``tools/``       tool starts and ends of those hours
-``clock/``       newest arrival and longest delay of the batch
+``clock/``       newest arrival and longest delay of the batch, and the hours of its events
 
 A batch reads its own events and those stored for the same hours.  The newest
 summary of an hour counts; :func:`current_lifecycle` and :func:`current_state`
-merge them.
+merge them.  A batch writes its events last, so that streams which follow them find all
+that belongs to them.
 """
 
 from __future__ import annotations
@@ -25,14 +26,18 @@ from traceframe import config
 from traceframe.operators import hourly
 from traceframe.operators import lifecycle as L
 from traceframe.operators.ordered import time_chunk
-from traceframe.plans.stage import materialize
+from traceframe.plans.stage import materialize, together
 from traceframe.sources import hook_events as H
 from traceframe.streaming import jobs
 
 
-def _stored(spark: SparkSession, path: str, hours: list[int], batch_id: int) -> DataFrame:
+#: Schema of ``events/``.
+STORED = f"{H.TYPED_SCHEMA}, ingested_at timestamp, hour bigint, bucket int"
+
+
+def _stored(spark: SparkSession, path: str, hours: list[int], batch_id: int, schema: str = "event_id bigint, hour bigint") -> DataFrame:
     """Rows of earlier batches of the given hours; a batch's files cover little time, so most are skipped."""
-    return jobs.read_batches(spark, path).filter((F.col("batch") < batch_id) & F.col("hour").isin(hours))
+    return jobs.read_batches(spark, path, schema=schema).filter((F.col("batch") < batch_id) & F.col("hour").isin(hours))
 
 
 def event_stream(raw: DataFrame, out: str, checkpoint: str, n_buckets: int = jobs.N_BUCKETS, available_now: bool = True) -> StreamingQuery:
@@ -43,28 +48,34 @@ def event_stream(raw: DataFrame, out: str, checkpoint: str, n_buckets: int = job
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        new = materialize(df.dropDuplicates(["event_id"]).withColumn("hour", time_chunk("received_at", config.EVENT_CHUNK_SECONDS)))
-        hours = [r[0] for r in new.select("hour").distinct().collect()]
+        arrived = df.withColumn("hour", time_chunk("received_at", config.EVENT_CHUNK_SECONDS))
+        delay = F.max(F.unix_micros("ingested_at") - F.unix_micros("received_at"))
+        clock = arrived.agg(F.max("ingested_at").alias("seen"), delay.alias("delay"), F.collect_set("hour").alias("hours"))
+        jobs.write_batch(clock, f"{out}/clock", batch_id, None)
+        hours = spark.read.schema("hours array<bigint>").parquet(f"{out}/clock/batch={batch_id}").first().hours
         if not hours:
             return
-        delay = F.max(F.unix_micros("ingested_at") - F.unix_micros("received_at"))
-        jobs.write_batch(new.agg(F.max("ingested_at").alias("seen"), delay.alias("delay")), f"{out}/clock", batch_id, None)
+        new = arrived.dropDuplicates(["event_id"])
         if batch_id:
-            for table in ("events", "quarantine"):
-                new = new.join(_stored(spark, f"{out}/{table}", hours, batch_id).select("event_id"), "event_id", "left_anti")
-        parsed = materialize(H.parse(new, distinct=False).drop("v").withColumn("bucket", jobs.bucket("session_id", n_buckets)))
-        usable = parsed.filter("reject_reason is null").select(*H.TYPED_COLUMNS, "response_agent_id", "ingested_at", "hour", "bucket")
-        jobs.write_batch(usable, f"{out}/events", batch_id)
-        rejected = parsed.filter("reject_reason is not null")
-        jobs.write_batch(rejected.select("event_id", "received_at", "payload", F.col("reject_reason").alias("reason"), "hour"), f"{out}/quarantine", batch_id, None)
+            known = [_stored(spark, f"{out}/{table}", hours, batch_id).select("event_id") for table in ("events", "quarantine")]
+            new = new.join(known[0].union(known[1]), "event_id", "left_anti")
+        # Only rejected events need their payload again.
+        parsed = materialize(H.parse(new, distinct=False).select(
+            *H.TYPED_COLUMNS, "response_agent_id", "ingested_at", "hour", jobs.bucket("session_id", n_buckets).alias("bucket"),
+            "reject_reason", F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("payload")))
+        usable, rejected = parsed.filter("reject_reason is null").drop("reject_reason", "payload"), parsed.filter("reject_reason is not null")
 
         touched = usable.select(*hourly.HOUR).distinct()
         events = usable
         if batch_id:
-            events = events.unionByName(_stored(spark, f"{out}/events", hours, batch_id).drop("batch").join(touched, hourly.HOUR, "left_semi"))
-        flagged = materialize(L.with_flags(events))
-        for table, summarise in (("hours", hourly.hour_summaries), ("prompts", hourly.hour_prompts), ("tools", hourly.hour_tools)):
-            jobs.write_batch(summarise(flagged), f"{out}/{table}", batch_id, None)
+            events = events.unionByName(_stored(spark, f"{out}/events", hours, batch_id, STORED).drop("batch").join(touched, hourly.HOUR, "left_semi"))
+        flagged = materialize(L.with_flags(events).select(*hourly.FLAGGED))
+        together(spark,
+                 lambda: jobs.write_batch(rejected.select("event_id", "received_at", "payload", F.col("reject_reason").alias("reason"), "hour"), f"{out}/quarantine", batch_id, None),
+                 lambda: jobs.write_batch(hourly.hour_summaries(flagged), f"{out}/hours", batch_id, None),
+                 lambda: jobs.write_batch(hourly.hour_prompts(flagged), f"{out}/prompts", batch_id, None),
+                 lambda: jobs.write_batch(hourly.hour_tools(flagged), f"{out}/tools", batch_id, None))
+        jobs.write_batch(usable, f"{out}/events", batch_id)
 
     return jobs.start(raw, batch, checkpoint, available_now)
 

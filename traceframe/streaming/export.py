@@ -15,6 +15,7 @@ folder, written per batch:
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from traceframe.operators import lifecycle as L
 from traceframe.plans import scoring, traces
 from traceframe.plans.events import traced_sessions_of
 from traceframe.plans.model import EventModel, TranscriptModel
-from traceframe.plans.stage import materialize
+from traceframe.plans.stage import materialize, together
+from traceframe.sources import hook_events as H
 from traceframe.streaming import events, jobs
 
 
@@ -52,26 +54,40 @@ def current_live_traces(spark: SparkSession, out: str) -> DataFrame:
 
 def _session_stream(lines: DataFrame, out: str, checkpoint: str, events_out: str, n_buckets: int, available_now: bool,
                     build: Callable[[TranscriptModel, EventModel], dict[str, DataFrame]],
-                    after: Callable[[int], None] = lambda batch_id: None) -> StreamingQuery:
-    """Write the tables that ``build`` gives for all sessions with new lines, or new events in ``events_out``."""
+                    score: Callable[[], DataFrame] | None = None) -> StreamingQuery:
+    """Write the tables that ``build`` gives for all sessions with new lines, or new events in ``events_out``.
+
+    ``score``, if given, resolves the current scores of all sessions meanwhile.
+    """
     stored = lines.sparkSession.readStream.schema("session_id string").parquet(f"{events_out}/events").select("session_id")
     arrivals = lines.unionByName(stored, allowMissingColumns=True)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        rows = materialize(df.withColumn("bucket", jobs.bucket("session_id", n_buckets)))
-        sessions = materialize(rows.select("session_id", "bucket").distinct())
+        rows = df.withColumn("bucket", jobs.bucket("session_id", n_buckets))
+        sessions, _ = together(spark, lambda: materialize(rows.select("session_id", "bucket").distinct()),
+                               lambda: jobs.write_batch(rows.filter("raw is not null"), f"{out}/lines", batch_id))
         touched = [r[0] for r in sessions.select("bucket").distinct().collect()]
         if not touched:
             return
-        jobs.write_batch(rows.filter("raw is not null"), f"{out}/lines", batch_id)
-        of_sessions = lambda path: jobs.read_batches(spark, path, touched).join(sessions.select("session_id"), "session_id", "left_semi").drop("bucket", "batch")
-        tm = TranscriptModel(of_sessions(f"{out}/lines")).staged()
-        em = EventModel.from_events(of_sessions(f"{events_out}/events").drop("hour", "ingested_at"))
-        for table, part in build(tm, em).items():
-            jobs.write_batch(part.withColumn("bucket", jobs.bucket("session_id", n_buckets)), f"{out}/{table}", batch_id)
-        jobs.write_batch(sessions.select("session_id"), f"{out}/built", batch_id, None)
-        after(batch_id)
+
+        def of_sessions(path: str, schema: str) -> DataFrame:
+            rows = jobs.read_batches(spark, path, touched, f"{schema}, bucket int")
+            return rows.join(sessions.select("session_id"), "session_id", "left_semi").drop("bucket", "batch")
+
+        def write_sessions() -> None:
+            tm = TranscriptModel(of_sessions(f"{out}/lines", jobs.LINE_SCHEMA))
+            em = EventModel.from_events(of_sessions(f"{events_out}/events", H.TYPED_SCHEMA))
+            together(spark, tm.staged, lambda: em.lifecycle)
+            write = lambda table, rows: jobs.write_batch(rows.withColumn("bucket", jobs.bucket("session_id", n_buckets)), f"{out}/{table}", batch_id)
+            together(spark, *[partial(write, table, rows) for table, rows in build(tm, em).items()])
+            jobs.write_batch(sessions.select("session_id"), f"{out}/built", batch_id, None)
+
+        if score is None:
+            write_sessions()
+        else:
+            scores = together(spark, score, write_sessions)[0]
+            jobs.write_batch(scoring.trace_scores(scores, _current(spark, out, "traces")), f"{out}/scores", batch_id, None)
 
     return jobs.start(arrivals, batch, checkpoint, available_now)
 
@@ -102,12 +118,11 @@ def trace_export_stream(lines: DataFrame, out: str, checkpoint: str, events_out:
 
     def build(tm: TranscriptModel, em: EventModel) -> dict[str, DataFrame]:
         traced = None if settings is None else traced_sessions_of(em.events, settings)
-        found = traces.traces_of(tm, em, traced)
-        return {"observations": traces.observations_of(tm, em, traced, traces=found), "traces": found.select("session_id", "turn_key", "prompt_event_id")}
+        found = traces.traces_and_closing(tm, em, traced)
+        return {"observations": traces.observations_of(tm, em, traced, found=found), "traces": found[0].select("session_id", "turn_key", "prompt_event_id")}
 
-    def score(batch_id: int) -> None:
-        claims = L.with_flags(jobs.read_batches(spark, f"{events_out}/events"))
-        scores = scoring.current_scores_of(invocations, claims, events.current_lifecycle(spark, events_out))
-        jobs.write_batch(scoring.trace_scores(scores, _current(spark, out, "traces")), f"{out}/scores", batch_id, None)
+    def score() -> DataFrame:
+        claims = L.with_flags(jobs.read_batches(spark, f"{events_out}/events", schema=H.TYPED_SCHEMA))
+        return materialize(scoring.current_scores_of(invocations, claims, events.current_lifecycle(spark, events_out)))
 
     return _session_stream(lines, out, checkpoint, events_out, n_buckets, available_now, build, score)
