@@ -3,13 +3,14 @@
 import datetime as dt
 import json
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows
 from traceframe.operators import lifecycle as L
-from traceframe.plans import transcripts
+from traceframe.plans import traces, transcripts
 from traceframe.plans.model import EventModel, TranscriptModel
 from traceframe.streaming import events as streamed_events
 from traceframe.streaming import export, jobs, replay, turns
@@ -129,6 +130,13 @@ def test_lines_follow_their_part_of_the_events(spark, tmp_path):
     assert len(parts) == replay.N_PARTS and parts[0] < parts[-1] == replay.N_PARTS - 1
 
 
+def test_parts_of_the_span_tree_are_staged_at_the_same_time(spark, monkeypatch):
+    met = threading.Barrier(3, timeout=60)
+    for name in ("traces_of", "closing_generations", "turn_spans"):
+        monkeypatch.setattr(traces, name, lambda *_: met.wait() >= 0 and spark.range(1))
+    assert len(traces.tree_parts(TranscriptModel(spark.range(1)), None)) == 3
+
+
 def test_a_batch_writes_one_file_per_bucket(spark, tmp_path):
     rows_of_all_buckets = spark.range(400).withColumn("bucket", (F.col("id") % 4).cast("int")).repartition(8)
     jobs.write_batch(rows_of_all_buckets, str(tmp_path), 0)

@@ -118,8 +118,8 @@ def trace_export_stream(lines: DataFrame, out: str, checkpoint: str, events_out:
 
     def build(tm: TranscriptModel, em: EventModel) -> dict[str, DataFrame]:
         traced = None if settings is None else traced_sessions_of(em.events, settings)
-        found = traces.traces_and_closing(tm, em, traced)
-        return {"observations": traces.observations_of(tm, em, traced, found=found), "traces": found[0].select("session_id", "turn_key", "prompt_event_id")}
+        parts = traces.tree_parts(tm, em, traced)
+        return {"observations": traces.observations_of(tm, em, traced, parts=parts), "traces": parts[0].select("session_id", "turn_key", "prompt_event_id")}
 
     def score() -> DataFrame:
         claims = L.with_flags(jobs.read_batches(spark, f"{events_out}/events", schema=H.TYPED_SCHEMA))
